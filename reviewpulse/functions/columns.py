@@ -56,8 +56,8 @@ def is_json(text: str | Column) -> Column:
 
 def to_whole(text: Column) -> Column:
     """A JSON number or numeric string as a whole number, else null."""
-    as_double = F.try_cast(text, "double")
+    as_double = text.try_cast("double")
     return F.coalesce(
-        F.try_cast(text, "bigint"),
-        F.when(as_double == F.floor(as_double), F.try_cast(as_double, "bigint")),
+        text.try_cast("bigint"),
+        F.when(as_double == F.floor(as_double), as_double.try_cast("bigint")),
     )
