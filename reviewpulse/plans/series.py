@@ -93,3 +93,70 @@ def current_values_sorted(spark: SparkSession, tables_dir: str,
                           metric: str = "kafka_log_size") -> DataFrame:
     """Current value of every series of a metric, ranked from largest to smallest."""
     return S.current(samples(spark, tables_dir), metric)
+
+
+# Reference SQL (DuckDB) for the same results, used by the test suite.  Series
+# are keyed by their sorted label text; the grid end is the table's last sample.
+_KEYED_SAMPLES = r"""
+  SELECT metric, labels, array_to_string(list_sort(list_transform(map_entries(labels),
+           lambda e: e.key || '=' || e.value)), ',') AS sid, epoch_us(ts) AS us, value
+  FROM metric_samples
+"""
+
+RESAMPLED_SQL = r"""
+WITH s AS (""" + _KEYED_SAMPLES + r"""),
+e AS (SELECT (max(us) // 15000000) * 15000000 AS e FROM s),
+ser AS (SELECT metric, sid, any_value(labels) AS labels, min(us) AS first_us FROM s GROUP BY ALL),
+g AS (SELECT metric, sid, labels, unnest(generate_series(((first_us + 14999999) // 15000000) * 15000000,
+             (SELECT e FROM e), 15000000)) AS t FROM ser),
+j AS (SELECT g.metric, g.sid, g.labels, g.t, max(s.us) AS newest FROM g JOIN s
+      ON s.metric = g.metric AND s.sid = g.sid AND s.us > g.t - 300000000 AND s.us <= g.t
+      GROUP BY ALL)
+SELECT j.metric, j.labels, make_timestamp(j.t) AS ts, max(s.value) AS value
+FROM j JOIN s ON s.metric = j.metric AND s.sid = j.sid AND s.us = j.newest
+GROUP BY j.metric, j.sid, j.labels, j.t
+"""
+
+COUNTER_RATE_SQL = r"""
+WITH s0 AS (""" + _KEYED_SAMPLES + r""" WHERE metric = 'node_cpu_seconds_total'),
+e AS (SELECT (max(epoch_us(ts)) // 15000000) * 15000000 AS e FROM metric_samples),
+s AS (SELECT metric, sid, any_value(labels) AS labels, us, max(value) AS value
+      FROM s0 WHERE value::VARCHAR NOT ILIKE '%nan' GROUP BY metric, sid, us),
+i AS (SELECT *, CASE WHEN lag(value) OVER w IS NULL THEN 0
+                     WHEN value < lag(value) OVER w THEN value
+                     ELSE value - lag(value) OVER w END AS inc
+      FROM s WINDOW w AS (PARTITION BY metric, sid ORDER BY us)),
+ser AS (SELECT metric, sid, any_value(labels) AS labels, min(us) AS first_us FROM s GROUP BY ALL),
+g AS (SELECT metric, sid, labels, unnest(generate_series(((first_us + 14999999) // 15000000) * 15000000,
+             (SELECT e FROM e), 15000000)) AS t FROM ser),
+w AS (SELECT g.metric, g.sid, g.labels, g.t, count(*) AS n, sum(i.inc) - arg_min(i.inc, i.us) AS d,
+             max(i.us) - min(i.us) AS span
+      FROM g JOIN i ON i.metric = g.metric AND i.sid = g.sid AND i.us > g.t - 300000000 AND i.us <= g.t
+      GROUP BY ALL)
+SELECT metric, labels, make_timestamp(t) AS ts, d / (span / 1e6) AS value FROM w WHERE n >= 2
+"""
+
+LABEL_VALUES_SQL = r"""
+SELECT v AS value, CAST(row_number() OVER (ORDER BY v) AS INTEGER) AS position
+FROM (SELECT DISTINCT labels['topic'] AS v FROM metric_samples
+      WHERE metric = 'kafka_log_size' AND labels['topic'] IS NOT NULL)
+"""
+
+CURRENT_VALUES_SQL = r"""
+WITH s AS (""" + _KEYED_SAMPLES + r""" WHERE metric = 'kafka_log_size'),
+a AS (SELECT max(us) AS at FROM s),
+n AS (SELECT sid, any_value(labels) AS labels, max(us) AS us FROM s, a
+      WHERE us > a.at - 300000000 AND us <= a.at GROUP BY sid),
+v AS (SELECT n.sid, n.labels, n.us, max(s.value) AS value FROM n JOIN s ON s.sid = n.sid AND s.us = n.us
+      GROUP BY ALL)
+SELECT labels, make_timestamp(us) AS ts, value,
+       CAST(row_number() OVER (ORDER BY value::VARCHAR ILIKE '%nan', value DESC, sid) AS INTEGER) AS rank FROM v
+"""
+
+SUM_BY_TOPIC_SQL = r"""
+WITH r AS (""" + RESAMPLED_SQL + r""")
+SELECT CASE WHEN coalesce(labels['topic'], '') = '' THEN MAP {}::MAP(VARCHAR, VARCHAR)
+            ELSE MAP {'topic': labels['topic']} END AS "group",
+       ts, count(*) AS series, sum(value) AS value
+FROM r WHERE metric = 'kafka_log_size' GROUP BY coalesce(labels['topic'], ''), ts, 1
+"""
