@@ -13,16 +13,19 @@ LABELLED_SCHEMA = T.StructType([
 ])
 
 # Quoting that survives quotes, commas, newlines, carriage returns and edge spaces.
-_CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "true",
+_CSV_WRITE = {"header": "true", "quote": '"', "escape": '"',
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
               "nullValue": None, "emptyValue": '""', "encoding": "UTF-8"}
+# On read, an unquoted empty field is null and a quoted one the empty string;
+# the null marker is set to a character that cannot occur in a field.
 _CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+             "nullValue": "\u0000", "emptyValue": "",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
              "encoding": "UTF-8", "mode": "FAILFAST", "enforceSchema": "true"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """UTF-8 CSV with a header; every field quoted, nulls written as empty fields."""
+    """UTF-8 CSV with a header; an empty string is written quoted, a null as nothing."""
     w = df.write.mode(mode)
     for k, v in _CSV_WRITE.items():
         if v is not None:
