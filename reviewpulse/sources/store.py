@@ -36,7 +36,10 @@ def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
 
 def content_key(df: DataFrame) -> str:
     """A key that depends only on the rows of ``df`` (order-independent)."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    from pyspark.sql import types as T
+    cols = [F.array_sort(F.map_entries(c.name)) if isinstance(c.dataType, T.MapType) else F.col(c.name)
+            for c in df.schema.fields]
+    row_hash = F.xxhash64(*cols)
     r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash.cast("decimal(38,0)")).alias("s")).first()
     return f"{r['n']:x}-{int(r['s'] or 0) % (1 << 64):016x}"
 
