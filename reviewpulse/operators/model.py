@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, VectorSlicer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,19 +27,30 @@ class ModelNotLoaded(RuntimeError):
     """Raised when scoring is asked of a model that was never fitted or loaded."""
 
 
-def build_pipeline(text_col: str = "review", label_col: str = "label",
-                   params: ModelParams = ModelParams()) -> Pipeline:
-    """Tokenize, drop stop words, hash, weight by IDF, then multinomial logistic regression."""
-    stages = [
+def feature_pipeline(text_col: str = "review",
+                     params: ModelParams = ModelParams()) -> Pipeline:
+    """Tokenize, drop stop words, hash into buckets and weight by IDF."""
+    return Pipeline(stages=[
         tokenizer(text_col, "tokens"),
         stop_word_remover("tokens", "tokens_clean"),
         HashingTF(inputCol="tokens_clean", outputCol="tf", numFeatures=params.num_features),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol=label_col,
-                           maxIter=params.max_iter, regParam=params.reg,
-                           elasticNetParam=params.l1_ratio),
-    ]
-    return Pipeline(stages=stages)
+    ])
+
+
+def classifier(label_col: str = "label", params: ModelParams = ModelParams(),
+               features_col: str = "features") -> LogisticRegression:
+    """Elastic-net logistic regression; multinomial when there are more than two classes."""
+    return LogisticRegression(featuresCol=features_col, labelCol=label_col,
+                              maxIter=params.max_iter, regParam=params.reg,
+                              elasticNetParam=params.l1_ratio)
+
+
+def build_pipeline(text_col: str = "review", label_col: str = "label",
+                   params: ModelParams = ModelParams()) -> Pipeline:
+    """The full pipeline over all buckets, as one estimator."""
+    return Pipeline(stages=[*feature_pipeline(text_col, params).getStages(),
+                            classifier(label_col, params)])
 
 
 # Training rows per partition.  Each optimizer step ships one dense gradient of
@@ -56,7 +67,17 @@ def train(df: DataFrame, text_col: str = "review", label_col: str = "rating",
     n = data.count()
     parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
     data = data.repartition(parts) if parts > 1 else data.coalesce(1)
-    return build_pipeline(text_col, "label", params).fit(data)
+    features = feature_pipeline(text_col, params).fit(data)
+    # Buckets that no training review uses have zero variance, so the regression
+    # gives them zero weight anyway; fitting over the used buckets only solves the
+    # same problem with vocabulary-sized instead of bucket-sized gradients.  The
+    # list comes from the fitted IDF (one count per bucket, already on the driver).
+    doc_freq = features.stages[-1].docFreq
+    used = [i for i, d in enumerate(doc_freq) if d > 0] or [0]
+    slicer = VectorSlicer(inputCol="features", outputCol="used_features", indices=used)
+    lr = classifier("label", params, features_col="used_features").fit(
+        slicer.transform(features.transform(data)))
+    return PipelineModel(stages=[*features.stages, slicer, lr])
 
 
 def score(model: PipelineModel | None, df: DataFrame, text_col: str = "review",

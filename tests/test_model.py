@@ -74,3 +74,17 @@ def test_trained_model_beats_majority_on_held_out_rows(spark, tables):
     batch = R.score_reviews_batch(spark, tables)
     per_text = batch.groupBy("review").agg(F.countDistinct("prediction").alias("n"))
     assert per_text.where("n > 1").count() == 0
+
+
+def test_used_bucket_fit_predicts_like_full_fit(spark, tables):
+    params = MD.ModelParams(max_iter=15, num_features=1 << 12)
+    rows = R.training_rows(spark, tables)
+    compact = MD.train(rows, params=params)
+    data = rows.where("review IS NOT NULL").select("review", F.col("rating").cast("double").alias("label"))
+    full = MD.build_pipeline(params=params).fit(data)
+    test = R.held_out_rows(spark, tables)
+    a = MD.score(compact, test, keep=["review_id"]).withColumnRenamed("prediction", "a")
+    b = MD.score(full, test, keep=["review_id"]).withColumnRenamed("prediction", "b")
+    j = a.join(b, "review_id")
+    assert j.count() == test.count()
+    assert j.where(F.col("a") != F.col("b")).count() <= max(1, test.count() // 50)
