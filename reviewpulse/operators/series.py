@@ -188,18 +188,26 @@ def rate(samples: DataFrame, range_s: int = LOOKBACK_S, step_s: int = STEP_S,
                          bucket_s * _US, "C")
     big = F.lit(2 ** 62)
     last_stop = F.least(F.coalesce(F.col("next_ts_us"), big), F.col("ts_us") + F.lit(range_us))
-    lasts = d.select("metric", "sid", F.col("ts_us").alias("ts_last"), F.col("C").alias("c_last"),
-                     F.explode(_grid(F.col("ts_us"), last_stop, end_us, step_us)).alias("t"))
     first_start = F.greatest(F.col("ts_us"),
                              F.coalesce(F.col("prev_ts_us") + F.lit(range_us), F.lit(0)))
-    firsts = d.select("metric", "sid", F.col("ts_us").alias("ts_first"),
-                      F.col("C").alias("c_first"),
-                      F.explode(_grid(first_start, F.col("ts_us") + F.lit(range_us),
-                                      end_us, step_us)).alias("t"))
-    j = lasts.join(firsts, ["metric", "sid", "t"], "inner").where(
-        F.col("ts_last") > F.col("ts_first"))
-    value = (F.col("c_last") - F.col("c_first")) / ((F.col("ts_last") - F.col("ts_first")) / _US)
-    return j.select("metric", F.map_from_entries("sid").alias("labels"),
+    empty = F.array().cast("array<bigint>")
+    # Each sample is the last of the windows ending in [ts, next ts) and the first of
+    # those starting after its predecessor left the range; one expansion carries both
+    # roles, so a single shuffle on (series, instant) pairs them.
+    roles = F.concat(
+        F.transform(F.coalesce(_grid(F.col("ts_us"), last_stop, end_us, step_us), empty),
+                    lambda t: F.struct(t.alias("t"), F.lit(True).alias("is_last"))),
+        F.transform(F.coalesce(_grid(first_start, F.col("ts_us") + F.lit(range_us), end_us,
+                                     step_us), empty),
+                    lambda t: F.struct(t.alias("t"), F.lit(False).alias("is_last"))))
+    e = d.select("metric", "sid", "ts_us", "C", F.explode(roles).alias("e"))
+    point = F.struct(F.col("ts_us").alias("ts"), F.col("C").alias("c"))
+    g = e.groupBy("metric", "sid", F.col("e.t").alias("t")).agg(
+        F.max(F.when(F.col("e.is_last"), point)).alias("last"),
+        F.max(F.when(~F.col("e.is_last"), point)).alias("first"))
+    g = g.where(F.col("last.ts") > F.col("first.ts"))
+    value = (F.col("last.c") - F.col("first.c")) / ((F.col("last.ts") - F.col("first.ts")) / _US)
+    return g.select("metric", F.map_from_entries("sid").alias("labels"),
                     F.timestamp_micros("t").alias("ts"), value.alias("value"))
 
 
