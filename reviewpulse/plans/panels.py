@@ -40,7 +40,11 @@ REVIEW_PANELS = {
 
 def review_dashboard_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average scoring latency in seconds, average predicted rating and average length."""
-    r = resampled(spark, tables_dir, list(REVIEW_PANELS.values()))
+    return review_panels(resampled(spark, tables_dir, list(REVIEW_PANELS.values())))
+
+
+def review_panels(r: DataFrame) -> DataFrame:
+    """The review dashboard from resampled gauge series."""
     frames = []
     for panel, metric in REVIEW_PANELS.items():
         v = F.col("value") / 1000 if panel == "latency_s" else F.col("value")

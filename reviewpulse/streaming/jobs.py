@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewpulse.operators import gauges as G
 from reviewpulse.operators import messages as M
@@ -50,7 +51,13 @@ def review_window_statistics_stream(spark: SparkSession, tables_dir: str,
     """
     out, ckpt = _paths(spark, "window_statistics", out_dir, checkpoint)
     src = stream_table(spark, tables_dir, "rating_messages", max_files)
-    stats = W.window_stats(M.decode_ratings(src))
+    return window_statistics_from(spark, src, out, ckpt, topic)
+
+
+def window_statistics_from(spark: SparkSession, envelopes: DataFrame, out: str, ckpt: str,
+                           topic: FolderTopic | None = None) -> DataFrame:
+    """Run the complete-mode window statistics over a stream of rated envelopes."""
+    stats = W.window_stats(M.decode_ratings(envelopes))
     write = folder_per_batch(out)
 
     def emit(df: DataFrame, batch_id: int) -> None:
@@ -61,8 +68,7 @@ def review_window_statistics_stream(spark: SparkSession, tables_dir: str,
             topic.append(msgs, batch=batch_id)
 
     run_until_caught_up(_start(stats, "window_statistics", ckpt, emit, "complete"))
-    schema = W.window_stats(M.decode_ratings(read_table(spark, tables_dir, "rating_messages"))).schema
-    return latest_batch(spark, out, schema)
+    return latest_batch(spark, out, STATISTICS_SCHEMA)
 
 
 def window_statistics_watermarked(spark: SparkSession, tables_dir: str,
@@ -84,6 +90,15 @@ def window_statistics_watermarked(spark: SparkSession, tables_dir: str,
     return spark.read.schema(stats.schema).parquet(out)
 
 
+STATISTICS_SCHEMA = T.StructType(
+    [T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+     T.StructField("count", T.LongType())]
+    + [T.StructField(f"{s}_{m}", t) for m, ts in (
+        ("review_length", (T.IntegerType(), T.IntegerType(), T.DoubleType(), T.DoubleType())),
+        ("rating", (T.DoubleType(),) * 4),
+        ("time_diff_ms", (T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType())))
+       for s, t in zip(("min", "max", "avg", "stddev"), ts)])
+
 RATED_SCHEMA = ("partition int, offset bigint, review string, sensor_time timestamp, "
                 "rating double, key string, value string")
 

@@ -102,3 +102,20 @@ def test_window_table_merge_is_idempotent(spark, tables, scratch):
     assert rows_of(table.read(spark)) == first
     want = PS.upsert_window_statistics(spark, tables)
     assert first == rows_of(want.select(*table.read(spark).columns))
+
+
+def test_alert_stream_equals_batch(spark, tables, scratch):
+    from reviewpulse.plans import alerts as PA
+    from reviewpulse.streaming import alerts as SA
+    parts = split_table(spark, tables, "metric_samples", scratch, 1)
+    os.makedirs(f"{scratch}/t")
+    copy_config(tables, f"{scratch}/t", ["alert_rules"])
+    publish(spark, parts, f"{scratch}/t/metric_samples.parquet")
+    s = SA.evaluate_alerts_stream(spark, f"{scratch}/t")
+    assert rows_of(s) == rows_of(PA.evaluate_alerts(spark, tables).select(*s.columns))
+
+
+def test_end_to_end_chain_draws_review_panels(spark, tables):
+    from reviewpulse.streaming import monitoring
+    panels = {r["panel"] for r in monitoring.end_to_end_review_monitoring(spark, tables).collect()}
+    assert panels == {"latency_s", "avg_rating", "avg_length"}
