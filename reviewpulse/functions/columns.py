@@ -61,3 +61,10 @@ def to_whole(text: Column) -> Column:
         text.try_cast("bigint"),
         F.when(as_double == F.floor(as_double), as_double.try_cast("bigint")),
     )
+
+
+def floor_time(c: str | Column, seconds: int) -> Column:
+    """The instant floored to a multiple of ``seconds`` since the epoch, in any session time zone."""
+    step = seconds * 1_000_000
+    us = F.unix_micros(col_of(c))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(step)))

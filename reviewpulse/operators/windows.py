@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewpulse.functions.columns import floor_time
+
 # Measures whose minimum, maximum, mean and sample standard deviation are reported.
 MEASURES = ("review_length", "rating", "time_diff_ms")
 
@@ -61,6 +63,6 @@ def latency_quantiles(df: DataFrame, time_col: str = "processing_time",
 def distinct_reviews_per_hour(df: DataFrame, time_col: str = "processing_time",
                               rsd: float = 0.01) -> DataFrame:
     """Rows and an HyperLogLog++ estimate of distinct review texts per UTC hour."""
-    hour = F.date_trunc("hour", F.col(time_col)).alias("hour_start")
+    hour = floor_time(time_col, 3600).alias("hour_start")
     return df.groupBy(hour).agg(F.count(F.lit(1)).alias("messages"),
                                 F.approx_count_distinct("review", rsd).alias("distinct_reviews"))

@@ -227,3 +227,37 @@ def weighted_classification_metrics(spark: SparkSession, tables_dir: str) -> Dat
     pairs = rows.select(F.col("rating").alias("label"),
                         (F.lit(1) + F.pmod("review_id", F.lit(5))).alias("prediction"))
     return MD.weighted_metrics(pairs)
+
+
+def term_frequency_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per star rating and cleaned token: reviews containing it, occurrences and the share of
+    that rating's reviews that contain it, over valid rows; the words that mark each class."""
+    valid = D.validate(reviews(spark, tables_dir)).where("status = 'valid'")
+    tokens = TX.remove_stop_words(TX.tokenize(valid), "tokens")
+    per_doc = (tokens.select("review_id", "rating", F.explode("tokens").alias("token"))
+               .groupBy("review_id", "rating", "token").agg(F.count(F.lit(1)).alias("n")))
+    counts = per_doc.groupBy("rating", "token").agg(F.count(F.lit(1)).alias("docs"),
+                                                    F.sum("n").alias("occurrences"))
+    per_rating = valid.groupBy("rating").agg(F.count(F.lit(1)).alias("_reviews"))
+    # At most one row per rating value: a bounded broadcast.
+    return counts.join(F.broadcast(per_rating), "rating").select(
+        "rating", "token", "docs", "occurrences",
+        (F.col("docs") / F.col("_reviews")).alias("doc_share"))
+
+
+def repeated_review_texts(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Review texts submitted more than once, compared after trimming spaces and lower-casing.
+
+    Per repeated text: copies, distinct raw spellings, distinct ratings, copies on each side
+    of the split, and whether the text sits on both sides (train/test leakage).
+    """
+    sides = split_review_dataset(spark, tables_dir, seed).where(F.col("review").isNotNull())
+    key = F.lower(F.trim(F.col("review"))).alias("text_key")
+    g = sides.groupBy(key).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.countDistinct("review").alias("spellings"),
+        F.countDistinct("rating").alias("ratings"),
+        F.sum(F.when(F.col("side") == "train", 1).otherwise(0)).cast("long").alias("train_copies"),
+        F.sum(F.when(F.col("side") == "test", 1).otherwise(0)).cast("long").alias("test_copies"))
+    return g.where(F.col("copies") > 1).withColumn(
+        "on_both_sides", (F.col("train_copies") > 0) & (F.col("test_copies") > 0))

@@ -67,3 +67,27 @@ def test_feed_messages_parse_back(spark, tables):
     assert len(feed) == len(test)
     for r in feed:
         assert json.loads(r["value"]) == {"review": test[r["review_id"]]}
+
+
+def test_repeated_review_texts_brute_force(spark, tables):
+    from collections import defaultdict
+    sides = {r["review_id"]: r["side"] for r in R.split_review_dataset(spark, tables).collect()}
+    groups = defaultdict(list)
+    for r in spark.read.parquet(f"{tables}/hotel_reviews.parquet").collect():
+        if r["review"] is not None:
+            groups[r["review"].strip(" ").lower()].append(r)
+    want = {k: (len(v), len({x["review"] for x in v}), len({x["rating"] for x in v if x["rating"] is not None}),
+                sum(sides[x["review_id"]] == "train" for x in v), sum(sides[x["review_id"]] == "test" for x in v))
+            for k, v in groups.items() if len(v) > 1}
+    got = {r["text_key"]: (r["copies"], r["spellings"], r["ratings"], r["train_copies"], r["test_copies"])
+           for r in R.repeated_review_texts(spark, tables).collect()}
+    assert got == want
+
+
+def test_term_frequency_by_rating_totals(spark, tables):
+    by_rating = R.term_frequency_by_rating(spark, tables)
+    overall = {r["token"]: r["occurrences"] for r in R.term_document_frequency(spark, tables).collect()}
+    summed = {r["token"]: r["o"] for r in by_rating.groupBy("token").agg(F.sum("occurrences").alias("o")).collect()}
+    assert set(summed) <= set(overall)
+    assert all(summed[t] <= overall[t] for t in summed)
+    assert by_rating.where("doc_share <= 0 OR doc_share > 1").count() == 0
