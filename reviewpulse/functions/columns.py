@@ -29,9 +29,14 @@ def text_length(c: str | Column) -> Column:
     return F.length(col_of(c))
 
 
-def message_key() -> Column:
-    """A random UUID text per row, evaluated JVM-side (no Python UDF)."""
-    return F.expr("uuid()")
+def message_key(cols: list[str] | None = None) -> Column:
+    """A message key: a random UUID text, or with ``cols`` a stable key hashed from them.
+
+    Stable keys let a consumer drop at-least-once duplicates; both forms are JVM-side.
+    """
+    if not cols:
+        return F.expr("uuid()")
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
 def parse_instant(c: str | Column) -> Column:

@@ -87,16 +87,18 @@ def decode_ratings(envelopes: DataFrame) -> DataFrame:
 
 
 def encode_messages(df: DataFrame, cols: Sequence[str] | None = None,
-                    keep: Sequence[str] = ()) -> DataFrame:
+                    keep: Sequence[str] = (), key_cols: Sequence[str] | None = None) -> DataFrame:
     """Pack ``cols`` (default all) into a JSON ``value`` with a random UUID ``key``.
 
+    ``key_cols`` makes the key a stable hash of those columns instead.
     Null columns are left out of the JSON; timestamps are written as ISO-8601
     UTC with milliseconds (the session time zone must be UTC).
     """
     cols = list(cols or df.columns)
     value = F.to_json(F.struct(*[F.col(c) for c in cols]),
                       {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"})
-    return df.select(*keep, message_key().alias("key"), value.alias("value"))
+    key = message_key(list(key_cols) if key_cols else None)
+    return df.select(*keep, key.alias("key"), value.alias("value"))
 
 
 def dedupe_copies(envelopes: DataFrame) -> DataFrame:

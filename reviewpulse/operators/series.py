@@ -135,6 +135,28 @@ def sum_by(resampled: DataFrame, by: Sequence[str] = ("topic",), agg: str = "sum
     return g.select(_group_map(by, gcols).alias("group"), "ts", "series", "value", *gcols)
 
 
+def scale(series: DataFrame, divisor: float) -> DataFrame:
+    """Every value divided by ``divisor`` (for example milliseconds to seconds)."""
+    return series.withColumn("value", F.col("value") / F.lit(float(divisor)))
+
+
+def ratio(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Divide two series sets matched one-to-one on ``ts`` and the ``on`` labels.
+
+    Rows without a partner, and divisions by zero or NaN, give nothing.  Output
+    ``ts``, one column per ``on`` label and ``value``.
+    """
+    on = list(on)
+
+    def keyed(df, name):
+        return df.select("ts", *[F.coalesce(label(n), F.lit("")).alias(n) for n in on],
+                         F.col("value").alias(name))
+
+    j = keyed(left, "_num").join(keyed(right, "_den"), ["ts", *on], "inner")
+    j = j.where((F.col("_den") != 0) & ~F.isnan("_den"))
+    return j.select("ts", *on, (F.col("_num") / F.col("_den")).alias("value"))
+
+
 def size_per_replica_by_topic(sizes: DataFrame, replicas: DataFrame) -> DataFrame:
     """Per topic and instant, the sum over partitions of size sum / replica-count sum."""
     s = sum_by(sizes, ["topic", "partition"]).select(

@@ -78,6 +78,15 @@ def publish_feed_to_topic(spark: SparkSession, tables_dir: str, feed_path: str,
     return topic.append(lines)
 
 
+def prepare_dataset(spark: SparkSession, tables_dir: str, out_dir: str,
+                    topic: FolderTopic | None = None, seed: int = DEFAULT_SEED) -> dict[str, str]:
+    """The preparation job: split, write both sides and the feed, and load the feed into a topic."""
+    paths = write_split(split_review_dataset(spark, tables_dir, seed), out_dir)
+    if topic is not None:
+        publish_feed_to_topic(spark, tables_dir, f"{out_dir}/feed_messages", topic, seed)
+    return paths
+
+
 def load_labelled_reviews(spark: SparkSession, tables_dir: str, side: str = "test",
                           seed: int = DEFAULT_SEED) -> DataFrame:
     """Write one side of the split as CSV, then read it back with the declared schema."""

@@ -88,3 +88,15 @@ def test_used_bucket_fit_predicts_like_full_fit(spark, tables):
     j = a.join(b, "review_id")
     assert j.count() == test.count()
     assert j.where(F.col("a") != F.col("b")).count() <= max(1, test.count() // 50)
+
+
+def test_weighted_metrics_agree_with_spark_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    import random
+    rng = random.Random(5)
+    rows = [(float(rng.choice([1, 2, 4, 5, 5, 5])), float(rng.choice([1, 2, 3, 4, 5]))) for _ in range(300)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    ours = MD.weighted_metrics(df).first()
+    for metric, col in [("weightedPrecision", "precision"), ("weightedRecall", "recall"), ("f1", "f1")]:
+        theirs = MulticlassClassificationEvaluator(metricName=metric).evaluate(df)
+        assert abs(theirs - ours[col]) < 1e-9

@@ -115,3 +115,21 @@ def test_global_rank_is_dense_and_ordered(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("x"))
     r = with_global_rank(df, ["x"], "n", partitions=7).collect()
     assert sorted((row["x"], row["n"]) for row in r) == [(i, i + 1) for i in range(1000)]
+
+
+def test_scale_and_generic_ratio(spark):
+    left = samples(spark, [("a", {"k": "1"}, 0, 10), ("a", {"k": "2"}, 0, 4), ("a", {"k": "3"}, 0, 1)])
+    right = samples(spark, [("b", {"k": "1"}, 0, 5), ("b", {"k": "2"}, 0, 0)])
+    out = {r["k"]: r["value"] for r in S.ratio(left, right, ["k"]).collect()}
+    assert out == {"1": 2.0}
+    assert sorted(r["value"] for r in S.scale(left, 1000).collect()) == [0.001, 0.004, 0.01]
+
+
+def test_stable_message_keys(spark):
+    from reviewpulse.operators.messages import encode_messages
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, txt string")
+    a = {r["value"]: r["key"] for r in encode_messages(df, key_cols=["id"]).collect()}
+    b = {r["value"]: r["key"] for r in encode_messages(df, key_cols=["id"]).collect()}
+    assert a == b and len(set(a.values())) == 2
+    rnd = [r["key"] for r in encode_messages(df).collect()]
+    assert len(set(rnd)) == 2 and all(len(k) == 36 for k in rnd)
