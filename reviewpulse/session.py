@@ -7,8 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: UTC instants, adaptive execution, Arrow transfer.
+# Settings every job expects: UTC instants, adaptive execution with skew handling,
+# Arrow transfer, and a RocksDB state store so streaming state can outgrow memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
