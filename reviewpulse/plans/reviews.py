@@ -270,3 +270,37 @@ def repeated_review_texts(spark: SparkSession, tables_dir: str, seed: int = DEFA
         F.sum(F.when(F.col("side") == "test", 1).otherwise(0)).cast("long").alias("test_copies"))
     return g.where(F.col("copies") > 1).withColumn(
         "on_both_sides", (F.col("train_copies") > 0) & (F.col("test_copies") > 0))
+
+
+# Reference SQL (DuckDB) for the same results, used by the test suite.
+VALIDATED_REVIEWS_SQL = r"""
+SELECT review_id, review, rating,
+  CASE WHEN review IS NULL THEN 'missing_review' WHEN rating IS NULL THEN 'missing_rating'
+       WHEN rating NOT BETWEEN 1 AND 5 THEN 'rating_out_of_range' ELSE 'valid' END AS status
+FROM hotel_reviews
+"""
+
+_WEIGHTED = r"""
+cm AS (SELECT label, prediction, count(*) AS n FROM pairs GROUP BY ALL),
+per AS (SELECT l.label, sum(l.n) AS s, sum(CASE WHEN l.label = l.prediction THEN l.n ELSE 0 END) AS tp,
+               coalesce((SELECT sum(n) FROM cm p WHERE p.prediction = l.label), 0) AS pc
+        FROM cm l GROUP BY l.label),
+m AS (SELECT s, CASE WHEN pc > 0 THEN tp / pc ELSE 0 END AS p, tp / s AS r FROM per)
+SELECT sum(s)::BIGINT AS rows, sum(s * p) / sum(s) AS precision, sum(s * r) / sum(s) AS recall,
+       sum(s * CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0 END) / sum(s) AS f1 FROM m
+"""
+
+WEIGHTED_METRICS_SQL = r"""
+WITH pairs AS (SELECT CAST(rating AS DOUBLE) AS label, CAST(1 + review_id % 5 AS DOUBLE) AS prediction
+               FROM hotel_reviews WHERE rating IS NOT NULL),
+""" + _WEIGHTED
+
+MAJORITY_BASELINE_SQL = r"""
+WITH rows_ AS (SELECT rating FROM hotel_reviews WHERE review IS NOT NULL AND rating BETWEEN 1 AND 5),
+maj AS (SELECT rating AS majority, count(*) AS n FROM rows_ GROUP BY rating ORDER BY n DESC, rating LIMIT 1),
+pairs AS (SELECT CAST(rating AS DOUBLE) AS label, CAST((SELECT majority FROM maj) AS DOUBLE) AS prediction
+          FROM rows_),
+w AS (WITH """ + _WEIGHTED.strip() + r""")
+SELECT CAST((SELECT majority FROM maj) AS INTEGER) AS majority_rating, w.rows,
+       (SELECT n FROM maj) / w.rows AS share, w.precision, w.recall, w.f1 FROM w
+"""

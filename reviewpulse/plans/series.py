@@ -160,3 +160,13 @@ SELECT CASE WHEN coalesce(labels['topic'], '') = '' THEN MAP {}::MAP(VARCHAR, VA
        ts, count(*) AS series, sum(value) AS value
 FROM r WHERE metric = 'kafka_log_size' GROUP BY coalesce(labels['topic'], ''), ts, 1
 """
+
+STATIC_LABELLED_SQL = r"""
+SELECT s.metric, CASE WHEN t.job IS NULL THEN s.labels ELSE map_concat(s.labels, t.static_labels) END
+       AS labels, s.ts, s.value
+FROM metric_samples s LEFT JOIN scrape_targets t ON t.job = s.labels['job']
+"""
+
+SELECTED_SERIES_SQL = r"""
+SELECT * FROM metric_samples WHERE metric = 'kafka_log_size' AND coalesce(labels['env'], '') = 'lab'
+"""

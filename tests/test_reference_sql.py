@@ -5,6 +5,7 @@ import pytest
 from conftest import duck_rows, rows_of
 from reviewpulse.plans import alerts as PA
 from reviewpulse.plans import messages as PM
+from reviewpulse.plans import reviews as PR
 from reviewpulse.plans import series as PSe
 from reviewpulse.plans import statistics as PS
 
@@ -23,6 +24,13 @@ CASES = [
     (PSe.label_values, PSe.LABEL_VALUES_SQL),
     (PSe.current_values_sorted, PSe.CURRENT_VALUES_SQL),
     (PSe.sum_series_by_labels, PSe.SUM_BY_TOPIC_SQL),
+    (PS.upsert_window_statistics, PS.UPSERTED_WINDOWS_SQL),
+    (PS.export_review_gauges, PS.EXPORTED_SAMPLES_SQL),
+    (PSe.add_static_labels, PSe.STATIC_LABELLED_SQL),
+    (PSe.select_series, PSe.SELECTED_SERIES_SQL),
+    (PR.validate_review_dataset, PR.VALIDATED_REVIEWS_SQL),
+    (PR.weighted_classification_metrics, PR.WEIGHTED_METRICS_SQL),
+    (PR.majority_class_baseline, PR.MAJORITY_BASELINE_SQL),
     (PA.evaluate_alerts, PA.EVALUATE_ALERTS_SQL),
     (PA.alert_transitions, PA.ALERT_TRANSITIONS_SQL),
 ]
