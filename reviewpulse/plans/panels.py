@@ -189,3 +189,20 @@ def consumer_lag_panels(spark: SparkSession, tables_dir: str, env: str = "lab",
     for panel, metric in series_panels.items():
         frames.append(_panel(r.where(F.col("metric") == metric), panel, legend))
     return _union(frames)
+
+
+def _review_panels_sql() -> str:
+    from reviewpulse.plans.series import RESAMPLED_SQL
+    return r"""
+WITH r AS (""" + RESAMPLED_SQL + r""")
+SELECT CASE metric WHEN 'hotel_review_avg_processing_time_ms' THEN 'latency_s'
+                   WHEN 'hotel_review_avg_review_rating' THEN 'avg_rating'
+                   ELSE 'avg_length' END AS panel, labels, ts,
+       CASE WHEN metric = 'hotel_review_avg_processing_time_ms' THEN value / 1000 ELSE value END AS value
+FROM r WHERE metric IN ('hotel_review_avg_processing_time_ms', 'hotel_review_avg_review_rating',
+                        'hotel_review_avg_review_length')
+"""
+
+
+# Reference SQL (DuckDB) for the review dashboard, used by the test suite.
+REVIEW_PANELS_SQL = _review_panels_sql()

@@ -170,3 +170,32 @@ FROM metric_samples s LEFT JOIN scrape_targets t ON t.job = s.labels['job']
 SELECTED_SERIES_SQL = r"""
 SELECT * FROM metric_samples WHERE metric = 'kafka_log_size' AND coalesce(labels['env'], '') = 'lab'
 """
+
+COUNT_VALUES_SQL = r"""
+WITH r AS (""" + RESAMPLED_SQL + r""")
+SELECT ts, CASE WHEN value::VARCHAR ILIKE '%nan' THEN 'NaN'
+                ELSE regexp_replace(value::VARCHAR, '\.0$', '') END AS value_label, count(*) AS series
+FROM r WHERE metric = 'kafka_log_numlogsegments' GROUP BY ts, 2
+"""
+
+SIZE_PER_REPLICA_SQL = r"""
+WITH r AS (""" + RESAMPLED_SQL + r""" ),
+e AS (SELECT metric, coalesce(labels['topic'], '') AS topic, coalesce(labels['partition'], '') AS part,
+             ts, value FROM r WHERE coalesce(labels['env'], '') = 'lab'),
+s AS (SELECT topic, part, ts, sum(value) AS size FROM e WHERE metric = 'kafka_log_size' GROUP BY ALL),
+c AS (SELECT topic, part, ts, sum(value) AS copies FROM e
+      WHERE metric = 'kafka_cluster_partition_replicascount' GROUP BY ALL)
+SELECT s.topic, s.ts, sum(size / copies) AS value FROM s JOIN c USING (topic, part, ts)
+WHERE copies <> 0 AND copies::VARCHAR NOT ILIKE '%nan' GROUP BY s.topic, s.ts
+"""
+
+CPU_RATE_ROLLUP_SQL = r"""
+WITH r AS (""" + COUNTER_RATE_SQL + r"""),
+g AS (SELECT coalesce(labels['job'], '') AS job, coalesce(labels['instance'], '') AS instance,
+             coalesce(labels['mode'], '') AS mode, ts, avg(value) AS value FROM r GROUP BY ALL)
+SELECT 'job_instance_mode:node_cpu_seconds:avg_rate5m' AS metric,
+       map_from_entries(list_filter([{'key': 'job', 'value': job}, {'key': 'instance', 'value': instance},
+                                     {'key': 'mode', 'value': mode}], lambda e: e.value <> '')) AS labels,
+       ts, value
+FROM g
+"""

@@ -5,6 +5,7 @@ import pytest
 from conftest import duck_rows, rows_of
 from reviewpulse.plans import alerts as PA
 from reviewpulse.plans import messages as PM
+from reviewpulse.plans import panels as PP
 from reviewpulse.plans import reviews as PR
 from reviewpulse.plans import series as PSe
 from reviewpulse.plans import statistics as PS
@@ -31,6 +32,10 @@ CASES = [
     (PR.validate_review_dataset, PR.VALIDATED_REVIEWS_SQL),
     (PR.weighted_classification_metrics, PR.WEIGHTED_METRICS_SQL),
     (PR.majority_class_baseline, PR.MAJORITY_BASELINE_SQL),
+    (PSe.count_series_by_value, PSe.COUNT_VALUES_SQL),
+    (PSe.partition_size_per_replica_by_topic, PSe.SIZE_PER_REPLICA_SQL),
+    (PSe.cpu_mode_rate_rollup, PSe.CPU_RATE_ROLLUP_SQL),
+    (PP.review_dashboard_panels, PP.REVIEW_PANELS_SQL),
     (PA.evaluate_alerts, PA.EVALUATE_ALERTS_SQL),
     (PA.alert_transitions, PA.ALERT_TRANSITIONS_SQL),
 ]
