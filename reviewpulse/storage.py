@@ -19,7 +19,8 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for job state, read from the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
