@@ -44,3 +44,9 @@ def ingest_frame(spark: SparkSession, tables_dir: str, raw: DataFrame) -> DataFr
 def ingest_jmx_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broker readings as metric samples, ready for the sample store."""
     return ingest_frame(spark, tables_dir, readings(spark, tables_dir))
+
+
+def store_jmx_readings(spark: SparkSession, tables_dir: str, store_path: str) -> str:
+    """Append ingested broker samples to the sample store; re-running adds no second copy."""
+    from reviewpulse.sources.store import SampleStore
+    return SampleStore(store_path).append(ingest_jmx_readings(spark, tables_dir))

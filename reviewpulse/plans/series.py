@@ -199,3 +199,9 @@ SELECT 'job_instance_mode:node_cpu_seconds:avg_rate5m' AS metric,
        ts, value
 FROM g
 """
+
+
+def store_cpu_mode_rate_rollup(spark: SparkSession, tables_dir: str, store_path: str) -> str:
+    """Append the recorded CPU rate rollup to the sample store, once per content."""
+    from reviewpulse.sources.store import SampleStore
+    return SampleStore(store_path).append(cpu_mode_rate_rollup(spark, tables_dir))

@@ -43,3 +43,30 @@ def test_kafka_topic_options():
     assert t.reader_options() == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "statistics",
                                   "startingOffsets": "earliest", "failOnDataLoss": "false"}
     assert t.writer_options()["topic"] == "statistics"
+
+
+def test_store_jobs_are_idempotent(spark, tables, scratch):
+    from reviewpulse.plans import readings as PRD
+    from reviewpulse.plans import series as PSE
+    from reviewpulse.sources.store import SampleStore
+    store = f"{scratch}/store"
+    PS.store_review_gauges(spark, tables, store)
+    PS.store_review_gauges(spark, tables, store)
+    PSE.store_cpu_mode_rate_rollup(spark, tables, store)
+    PRD.store_jmx_readings(spark, tables, store)
+    n = (PS.export_review_gauges(spark, tables).count() + PSE.cpu_mode_rate_rollup(spark, tables).count()
+         + PRD.ingest_jmx_readings(spark, tables).count())
+    assert SampleStore(store).read(spark).count() == n
+    assert PS.merge_window_statistics(spark, tables, f"{scratch}/windows") > 0
+    assert PS.merge_window_statistics(spark, tables, f"{scratch}/windows") == 0
+
+
+def test_topic_publishing_jobs(spark, tables, scratch):
+    stats = FolderTopic(f"{scratch}/statistics", "statistics")
+    PM.publish_statistics_to_topic(spark, tables, stats)
+    assert stats.read(spark).count() == PM.review_window_statistics(spark, tables).count()
+    reviews_topic = FolderTopic(f"{scratch}/reviews", "hotel-reviews")
+    PM.forward_chat_to_topic(spark, tables, reviews_topic)
+    msgs = reviews_topic.read(spark)
+    assert msgs.count() == PM.chat_updates_to_review_messages(spark, tables).count()
+    assert msgs.where(F.col("key").isNotNull()).count() == 0
