@@ -70,7 +70,7 @@ class WindowTable:
         return f"{self.path}/{snaps[-1]}" if snaps else None
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        """The newest version of each window, with the contract columns only."""
+        """The newest version of each window, without the merge bookkeeping columns."""
         p = self._latest(spark)
         if not p:
             return None

@@ -21,6 +21,7 @@ def envelopes(spark, payloads):
 
 
 def test_review_decoding_keeps_and_drops(spark):
+    # Payloads made up for the test, broken ones included on purpose.
     kept = ['{"review":"ok"}', '{"review":""}', '{"review":5}', '{"review":"a","review":"b"}',
             "{'review':'single'}", '{"review":"ok"} junk', '{"review":{"x":1}}']
     dropped = ['{"Review":"ok"}', '{"review":null}', '[{"review":"ok"}]', "oops", None, "",
@@ -31,6 +32,7 @@ def test_review_decoding_keeps_and_drops(spark):
 
 
 def test_quarantine_reasons_and_partition_law(spark):
+    # Payloads made up for the test, broken ones included on purpose.
     payloads = ['{"review":"ok"}', None, "", "oops", '{"review":"cut', "[1]", "null", '"s"',
                 '{"rating":4}', '{"review":null}', '{"rating":4} junk']
     env = envelopes(spark, payloads)
@@ -51,6 +53,7 @@ def test_quarantine_law_on_tables(spark, tables):
 
 
 def test_rating_decoding_types_and_latency(spark):
+    # Rated messages made up for the test.
     payloads = [
         '{"review":"ab ","rating":4.0,"sensor_time":"2023-12-31T23:59:59.900Z"}',
         '{"review":"x","rating":"4.0","sensor_time":"2024-01-01T00:00:01+00:00"}',
@@ -111,6 +114,7 @@ def test_published_statistics_parse_back(spark, tables):
 
 
 def test_chat_commands(spark):
+    # Chat texts made up for the test.
     texts = ["/start", "/help", "/start@bot", "/help me", "/Start", " /start", "/HELP", "/helpme",
              "/stop", "/", None, 'say "hi"\\ \n ok']
     rows = [(i, 1, 1, T0, t) for i, t in enumerate(texts)] + [(1, 1, 1, T0, "/help")]

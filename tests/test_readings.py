@@ -15,6 +15,7 @@ def readings(spark, names):
 
 
 def test_filter_patterns(spark):
+    # Object names made up for the test.
     names = ["kafka.log:type=Log,name=Size,topic=t,partition=0",
              "kafka.log:type=Log,name=LogEndOffset,topic=t,partition=0",
              "kafka.server:type=KafkaServer,name=BrokerState",
