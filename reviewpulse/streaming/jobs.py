@@ -229,3 +229,56 @@ def ingest_jmx_readings_stream(spark: SparkSession, tables_dir: str, store_dir:
 
     run_until_caught_up(_start(src, "ingest_jmx", ckpt, emit))
     return all_batches(spark, out, spark.createDataFrame([], SAMPLE_SCHEMA).schema)
+
+
+def export_review_gauges_stream(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                                checkpoint: str | None = None, instance: str = "dispatcher",
+                                max_files: int | None = None) -> DataFrame:
+    """Export gauge and counter samples batch by batch into the sample store.
+
+    The counter continues across batches: each batch's counted messages are
+    numbered in (timestamp, partition, offset) order after the total of all
+    earlier batches, which is kept beside the samples.  A retried batch
+    rewrites its own folder with the same numbers, so nothing is repeated or lost.
+    """
+    from reviewpulse.functions.ordering import with_global_rank
+    from reviewpulse.operators.series import add_static_labels
+    from reviewpulse.plans.statistics import REVIEW_JOB
+
+    out, ckpt = _paths(spark, "export_gauges", store_dir, checkpoint)
+    targets = read_table(spark, tables_dir, "scrape_targets")
+    src = stream_table(spark, tables_dir, "statistics_messages", max_files)
+    labels = F.create_map(F.lit("job"), F.lit(REVIEW_JOB), F.lit("instance"), F.lit(instance))
+
+    def emit(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            before = 0
+            totals = f"{out}/_totals"
+            done = [b for b in _batch_totals(spark, totals) if b[0] < batch_id]
+            if done:
+                before = max(t for _, t in done)
+            gauges = G.stats_to_samples(df).select("metric", "ts", "value")
+            counted = G.counted_messages(df).select("timestamp", "partition", "offset")
+            ranked = with_global_rank(counted, ["timestamp", "partition", "offset"], "_n")
+            counter = ranked.select(F.lit(G.PROCESSED_COUNTER).alias("metric"),
+                                    F.col("timestamp").alias("ts"),
+                                    (F.col("_n") + F.lit(before)).cast("double").alias("value"))
+            samples = gauges.unionByName(counter).select("metric", labels.alias("labels"), "ts", "value")
+            add_static_labels(samples, targets).write.mode("overwrite").parquet(
+                batch_folder(out, batch_id))
+            n = counted.count()
+            spark.createDataFrame([(batch_id, before + n)], "batch long, total long") \
+                .write.mode("overwrite").parquet(batch_folder(totals, batch_id))
+        finally:
+            df.unpersist()
+
+    run_until_caught_up(_start(src, "export_gauges", ckpt, emit))
+    return all_batches(spark, out, spark.createDataFrame([], SAMPLE_SCHEMA).schema)
+
+
+def _batch_totals(spark: SparkSession, root: str) -> list[tuple[int, int]]:
+    from reviewpulse.streaming.sinks import _list_batches
+    if not _list_batches(spark, root):
+        return []
+    return [(r["batch"], r["total"]) for r in spark.read.parquet(root).select("batch", "total").collect()]

@@ -119,3 +119,22 @@ def test_end_to_end_chain_draws_review_panels(spark, tables):
     from reviewpulse.streaming import monitoring
     panels = {r["panel"] for r in monitoring.end_to_end_review_monitoring(spark, tables).collect()}
     assert panels == {"latency_s", "avg_rating", "avg_length"}
+
+
+def test_gauge_export_stream_equals_batch(spark, tables, scratch):
+    parts = split_table(spark, tables, "statistics_messages", scratch, 3)
+    os.makedirs(f"{scratch}/t")
+    copy_config(tables, f"{scratch}/t", ["scrape_targets"])
+    target = f"{scratch}/t/statistics_messages.parquet"
+    publish(spark, parts[:1], target)
+    store, ckpt = f"{scratch}/store", f"{scratch}/ckpt"
+    J.export_review_gauges_stream(spark, f"{scratch}/t", store, ckpt, max_files=1)
+    publish(spark, parts[1:], target)
+    s = J.export_review_gauges_stream(spark, f"{scratch}/t", store, ckpt, max_files=1)
+    b = PS.export_review_gauges(spark, tables).select(*s.columns)
+    counter = F.col("metric") == "hotel_reviews_ratings_processed_total"
+    assert rows_of(s.where(~counter)) == rows_of(b.where(~counter))
+    # Across batches the counter numbers messages in arrival order: each counted
+    # message once, with no gap, ending at the number of counted messages.
+    got = sorted(r["value"] for r in s.where(counter).collect())
+    assert got == [float(i) for i in range(1, b.where(counter).count() + 1)]
