@@ -121,9 +121,12 @@ def score_review_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     The model is loaded once at start.  Each batch is persisted so that the
     rows and the topic messages carry the same keys, then written to folders
-    named by batch id.
+    named by batch id.  Without ``rated_topic`` the messages go to a folder
+    topic beside the output.
     """
     out, ckpt = _paths(spark, "score_reviews", out_dir, checkpoint)
+    if rated_topic is None:
+        rated_topic = FolderTopic(f"{out}_topic", "hotel-reviews-ratings")
     if model is None:
         model, _ = PRV.saved_model(spark, tables_dir)
     src = stream_table(spark, tables_dir, "review_messages", max_files)
@@ -154,6 +157,8 @@ def chat_review_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     example ``"1 day"``) bounds that state with a watermark on ``sent_at``.
     """
     out, ckpt = _paths(spark, "chat_reviews", out_dir, checkpoint)
+    if review_topic is None:
+        review_topic = FolderTopic(f"{out}_topic", "hotel-reviews")
     src = stream_table(spark, tables_dir, "chat_updates", max_files)
     if dedupe_within:
         src = src.withWatermark("sent_at", dedupe_within).dropDuplicatesWithinWatermark(["update_id"])

@@ -138,3 +138,19 @@ def test_gauge_export_stream_equals_batch(spark, tables, scratch):
     # message once, with no gap, ending at the number of counted messages.
     got = sorted(r["value"] for r in s.where(counter).collect())
     assert got == [float(i) for i in range(1, b.where(counter).count() + 1)]
+
+
+def test_score_stream_matches_batch_predictions(spark, tables, scratch):
+    from reviewpulse.plans import reviews as R
+    from reviewpulse.sources.topics import FolderTopic
+    model, _ = R.saved_model(spark, tables)
+    topic = FolderTopic(f"{scratch}/rated", "hotel-reviews-ratings")
+    s = J.score_review_stream(spark, tables, model=model, rated_topic=topic)
+    decoded = PM.decode_review_messages(spark, tables)
+    assert s.count() == decoded.count() == topic.read(spark).count()
+    assert s.select("key").distinct().count() == s.count()
+    batch = R.score_reviews_batch(spark, tables, model=model)
+    per_text = {r["review"]: r["prediction"] for r in
+                model.transform(decoded.select("review").distinct()).select("review", "prediction").collect()}
+    assert all(per_text[r["review"]] == r["rating"] for r in s.select("review", "rating").collect())
+    assert batch.count() > 0
