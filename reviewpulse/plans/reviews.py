@@ -304,3 +304,38 @@ w AS (WITH """ + _WEIGHTED.strip() + r""")
 SELECT CAST((SELECT majority FROM maj) AS INTEGER) AS majority_rating, w.rows,
        (SELECT n FROM maj) / w.rows AS share, w.precision, w.recall, w.f1 FROM w
 """
+
+
+def prepare_from_export(spark: SparkSession, export_csv: str, out_dir: str, id_col: str = "review_id",
+                        topic: FolderTopic | None = None, seed: int = DEFAULT_SEED) -> dict[str, str]:
+    """The preparation job over a raw CSV export with inferred types.
+
+    Column names are lower-cased (an export may say ``Review`` and ``Rating``);
+    the split, the files and the optional topic feed follow ``prepare_dataset``.
+    """
+    raw = files.read_raw(spark, export_csv)
+    raw = raw.toDF(*[c.lower() for c in raw.columns])
+    sides = D.split(raw.select(F.col(id_col).cast("long").alias("review_id"),
+                               F.col("review").cast("string"),
+                               F.col("rating").cast("int")), "review_id", seed)
+    paths = write_split(sides, out_dir)
+    if topic is not None:
+        value = F.to_json(F.struct("review"), {"ignoreNullFields": "false"})
+        topic.append(to_feed(sides.where("side = 'test'")).select(value.alias("value")))
+    return paths
+
+
+def train_from_files(spark: SparkSession, train_csv: str, test_csv: str, model_path: str,
+                     params: MD.ModelParams = MD.ModelParams(), overwrite: bool = False) -> DataFrame:
+    """The training job over written sides: fit on valid training rows, save, then evaluate.
+
+    Returns one row of weighted precision, recall and F1 on the valid test rows,
+    scored in one pass by the saved-and-reloaded model.
+    """
+    train_rows = D.validate(files.read_labelled(spark, train_csv)).where("status = 'valid'")
+    MD.save_model(MD.train(train_rows, params=params), model_path, overwrite=overwrite)
+    model = MD.load_model(model_path)
+    test_rows = D.validate(files.read_labelled(spark, test_csv)).where("status = 'valid'")
+    scored = MD.score(model, test_rows, keep=["rating"])
+    m = MD.weighted_metrics(scored, "rating", "prediction")
+    return m.select(F.col("rows").alias("test_rows"), "precision", "recall", "f1")

@@ -70,3 +70,20 @@ def test_topic_publishing_jobs(spark, tables, scratch):
     msgs = reviews_topic.read(spark)
     assert msgs.count() == PM.chat_updates_to_review_messages(spark, tables).count()
     assert msgs.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_prepare_and_train_from_files(spark, tables, scratch):
+    from reviewpulse.operators import model as MD
+    from reviewpulse.sources import files
+    export = spark.read.parquet(f"{tables}/hotel_reviews.parquet").toDF("review_id", "Review", "Rating")
+    files.write_csv(export, f"{scratch}/export.csv")
+    topic = FolderTopic(f"{scratch}/feed_topic", "hotel-reviews")
+    paths = R.prepare_from_export(spark, f"{scratch}/export.csv", f"{scratch}/prepared", topic=topic)
+    want = R.split_review_dataset(spark, tables)
+    test = files.read_labelled(spark, paths["test"])
+    assert sorted(r["review_id"] for r in test.collect()) == sorted(
+        r["review_id"] for r in want.where("side = 'test'").collect())
+    assert topic.read(spark).count() == test.count()
+    m = R.train_from_files(spark, paths["train"], paths["test"], f"{scratch}/model",
+                           params=MD.ModelParams(max_iter=20)).first()
+    assert m["test_rows"] > 0 and 0 < m["f1"] <= 1
