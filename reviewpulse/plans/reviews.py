@@ -33,8 +33,8 @@ def write_validated(spark: SparkSession, tables_dir: str, valid_dir: str,
                     quarantine_dir: str) -> None:
     """Write valid rows as the training input and the others, with status, to a quarantine."""
     v = validate_review_dataset(spark, tables_dir)
-    v.where("status = 'valid'").drop("status").write.mode("overwrite").parquet(valid_dir)
-    v.where("status <> 'valid'").write.mode("overwrite").parquet(quarantine_dir)
+    v.where("status = 'valid'").drop("status").write.mode("errorifexists").parquet(valid_dir)
+    v.where("status <> 'valid'").write.mode("errorifexists").parquet(quarantine_dir)
 
 
 def split_review_dataset(spark: SparkSession, tables_dir: str,
@@ -73,7 +73,7 @@ def publish_feed_to_topic(spark: SparkSession, tables_dir: str, feed_path: str,
                           topic: FolderTopic, seed: int = DEFAULT_SEED) -> int:
     """Write the feed as JSON lines, then append one keyless message per line to ``topic``."""
     msgs = publish_review_feed(spark, tables_dir, seed)
-    msgs.select("value").write.mode("overwrite").text(feed_path)
+    msgs.select("value").write.mode("errorifexists").text(feed_path)
     lines = spark.read.text(feed_path).select(F.col("value"))
     return topic.append(lines)
 

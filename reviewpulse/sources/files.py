@@ -24,7 +24,7 @@ _CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
              "encoding": "UTF-8", "mode": "FAILFAST", "enforceSchema": "true"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """UTF-8 CSV with a header; an empty string is written quoted, a null as nothing."""
     w = df.write.mode(mode)
     for k, v in _CSV_WRITE.items():
@@ -51,7 +51,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return r.csv(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per line; null fields are written as JSON null."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 

@@ -34,6 +34,24 @@ def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a finished Spark write (its success marker exists)."""
+    fs, p = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(p)
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a finished write is already there.
+
+    Only an unfinished attempt of the same write (no success marker) is
+    replaced, so a repeated batch never doubles and finished output is kept.
+    """
+    if is_complete(df.sparkSession, path):
+        return False
+    df.write.mode("overwrite").parquet(path)
+    return True
+
+
 def content_key(df: DataFrame) -> str:
     """A key that depends only on the rows of ``df`` (order-independent)."""
     from pyspark.sql import types as T
@@ -51,7 +69,7 @@ class SampleStore:
     def append(self, samples: DataFrame, batch_key: str | None = None) -> str:
         """Write ``samples`` as one batch; the same key (or content) replaces, never doubles."""
         key = batch_key or content_key(samples)
-        samples.select(*SAMPLE_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/batch={key}")
+        write_once(samples.select(*SAMPLE_COLUMNS), f"{self.path}/batch={key}")
         return key
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -98,7 +116,7 @@ class WindowTable:
             fresh = merge_window_versions(spark.read.parquet(f"{cur}/windows"), fresh)
             marks_new = spark.read.parquet(f"{cur}/offsets").unionByName(marks_new)
         out = f"{self.path}/snapshot={nxt:08d}"
-        fresh.write.mode("overwrite").parquet(f"{out}/windows")
+        fresh.write.mode("errorifexists").parquet(f"{out}/windows")
         marks_new.groupBy("partition").agg(F.max("max_offset").alias("max_offset")) \
-            .write.mode("overwrite").parquet(f"{out}/offsets")
+            .write.mode("errorifexists").parquet(f"{out}/offsets")
         return n

@@ -96,8 +96,9 @@ class FolderTopic:
             ts.cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
 
     def append(self, messages: DataFrame, batch: int | None = None) -> int:
-        """Append messages as one batch; writing the same batch number again replaces it."""
+        """Append messages as one batch; a batch number already written is kept, not doubled."""
+        from reviewpulse.sources.store import write_once
         spark = messages.sparkSession
         b = self._next_batch(spark) if batch is None else batch
-        self.envelopes(messages, b).write.mode("overwrite").parquet(f"{self.path}/batch={b}")
+        write_once(self.envelopes(messages, b), f"{self.path}/batch={b}")
         return b

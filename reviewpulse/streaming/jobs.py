@@ -21,6 +21,7 @@ from reviewpulse.operators import readings as RD
 from reviewpulse.operators import windows as W
 from reviewpulse.plans import readings as PR
 from reviewpulse.plans import reviews as PRV
+from reviewpulse.sources.store import write_once
 from reviewpulse.sources.topics import FolderTopic
 from reviewpulse.storage import work_path
 from reviewpulse.streaming.sinks import (all_batches, batch_folder, folder_per_batch,
@@ -135,7 +136,7 @@ def score_review_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     def emit(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            df.write.mode("overwrite").parquet(batch_folder(out, batch_id))
+            write_once(df, batch_folder(out, batch_id))
             if rated_topic is not None:
                 rated_topic.append(df.select("key", "value"), batch=batch_id)
         finally:
@@ -165,7 +166,7 @@ def chat_review_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     msgs = M.chat_to_review_messages(src)
 
     def emit(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        write_once(df, batch_folder(out, batch_id))
         if review_topic is not None:
             review_topic.append(spark.read.parquet(batch_folder(out, batch_id)).select("value"),
                                 batch=batch_id)
@@ -270,11 +271,10 @@ def export_review_gauges_stream(spark: SparkSession, tables_dir: str, store_dir:
                                     F.col("timestamp").alias("ts"),
                                     (F.col("_n") + F.lit(before)).cast("double").alias("value"))
             samples = gauges.unionByName(counter).select("metric", labels.alias("labels"), "ts", "value")
-            add_static_labels(samples, targets).write.mode("overwrite").parquet(
-                batch_folder(out, batch_id))
+            write_once(add_static_labels(samples, targets), batch_folder(out, batch_id))
             n = counted.count()
-            spark.createDataFrame([(batch_id, before + n)], "batch long, total long") \
-                .write.mode("overwrite").parquet(batch_folder(totals, batch_id))
+            write_once(spark.createDataFrame([(batch_id, before + n)], "batch long, total long"),
+                       batch_folder(totals, batch_id))
         finally:
             df.unpersist()
 

@@ -1,8 +1,8 @@
 """Sinks and run helpers shared by the streaming jobs.
 
 ``foreachBatch`` sinks write each micro-batch to a folder named by its batch
-id with overwrite, so a batch retried after a failure replaces its own output
-and never doubles it.  Complete-mode jobs re-emit every window each batch; the
+id, once: a batch retried after a failure keeps the finished output of the
+earlier attempt, or replaces an unfinished one, and never doubles it.  Complete-mode jobs re-emit every window each batch; the
 newest batch folder is then the whole result.
 """
 
@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewpulse.sources.store import write_once
+
 BatchFn = Callable[[DataFrame, int], None]
 
 
@@ -24,7 +26,7 @@ def folder_per_batch(root: str) -> BatchFn:
     """A foreachBatch function writing each batch to its own folder under ``root``."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+        write_once(df, batch_folder(root, batch_id))
 
     return write
 
