@@ -81,42 +81,92 @@ class SampleStore:
 
 @dataclass(frozen=True)
 class WindowTable:
+    """The newest version of each statistics window, stored per UTC day of window_start.
+
+    Layout: ``day=<yyyy-mm-dd>/version=<n>/`` holds one version of a day's
+    windows and ``_offsets/version=<n>/`` the highest merged offset per topic
+    partition.  A merge writes new versions only for the days its messages
+    touch, reading just those days' current versions, so its cost follows the
+    new messages rather than the table.  Readers take the newest version of
+    each day; nothing is deleted.
+    """
+
     path: str
 
-    def _latest(self, spark: SparkSession) -> str | None:
-        snaps = _subfolders(spark, self.path, "snapshot=")
-        return f"{self.path}/{snaps[-1]}" if snaps else None
+    def _versions(self, spark: SparkSession, folder: str) -> list[int]:
+        return [int(n.split("=", 1)[1]) for n in _subfolders(spark, folder, "version=")]
+
+    def _latest_offsets(self, spark: SparkSession) -> tuple[int, str | None]:
+        root = f"{self.path}/_offsets"
+        v = [x for x in self._versions(spark, root) if is_complete(spark, f"{root}/version={x:08d}")]
+        if not v:
+            return -1, None
+        return max(v), f"{self.path}/_offsets/version={max(v):08d}"
+
+    def _day_paths(self, spark: SparkSession, committed: int,
+                   days: list[str] | None = None) -> list[str]:
+        out = []
+        for d in _subfolders(spark, self.path, "day="):
+            if days is not None and d.split("=", 1)[1] not in days:
+                continue
+            v = [x for x in self._versions(spark, f"{self.path}/{d}") if x <= committed]
+            if v:
+                out.append(f"{self.path}/{d}/version={max(v):08d}")
+        return out
+
+    def _read_days(self, spark: SparkSession, committed: int,
+                   days: list[str] | None = None) -> DataFrame | None:
+        paths = self._day_paths(spark, committed, days)
+        return spark.read.parquet(*paths) if paths else None
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        """The newest version of each window, without the merge bookkeeping columns."""
-        p = self._latest(spark)
-        if not p:
-            return None
-        return spark.read.parquet(f"{p}/windows").drop("version_partition", "version_offset")
+        """The newest committed version of each window, without merge bookkeeping columns.
+
+        A merge commits by writing its offsets last; day versions of a merge that
+        stopped before that are ignored and replaced by the next attempt.
+        """
+        d = self._read_days(spark, self._latest_offsets(spark)[0])
+        return None if d is None else d.drop("version_partition", "version_offset")
 
     def merge(self, typed: DataFrame) -> int:
         """Merge typed statistics messages; returns the number of new messages merged."""
         from reviewpulse.operators.gauges import latest_window_versions, merge_window_versions
         spark = typed.sparkSession
-        cur = self._latest(spark)
-        snaps = _subfolders(spark, self.path, "snapshot=")
-        nxt = (int(snaps[-1].split("=")[1]) + 1) if snaps else 0
+        version, marks_path = self._latest_offsets(spark)
         new = typed
-        if cur:
-            marks = spark.read.parquet(f"{cur}/offsets")
+        if marks_path:
+            marks = spark.read.parquet(marks_path)
             new = (typed.join(F.broadcast(marks), "partition", "left")
                    .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
                    .drop("max_offset"))
-        n = new.count()
-        if n == 0:
-            return 0
-        fresh = latest_window_versions(new, keep_position=True)
-        marks_new = new.groupBy("partition").agg(F.max("offset").alias("max_offset"))
-        if cur:
-            fresh = merge_window_versions(spark.read.parquet(f"{cur}/windows"), fresh)
-            marks_new = spark.read.parquet(f"{cur}/offsets").unionByName(marks_new)
-        out = f"{self.path}/snapshot={nxt:08d}"
-        fresh.write.mode("errorifexists").parquet(f"{out}/windows")
-        marks_new.groupBy("partition").agg(F.max("max_offset").alias("max_offset")) \
-            .write.mode("errorifexists").parquet(f"{out}/offsets")
-        return n
+        new = new.persist()
+        try:
+            n = new.count()
+            if n == 0:
+                return 0
+            nxt = version + 1
+            fresh = latest_window_versions(new, keep_position=True)
+            day = F.date_format(F.to_utc_timestamp("window_start", F.current_timezone()), "yyyy-MM-dd")
+            fresh = fresh.withColumn("_day", day)
+            # One row per touched day: bounded by the covered time span.
+            days = [r["_day"] for r in fresh.select("_day").distinct().collect()]
+            old = self._read_days(spark, version, days)
+            merged = fresh.drop("_day")
+            if old is not None:
+                merged = merge_window_versions(old, merged)
+            merged = merged.withColumn("_day", day).persist()
+            try:
+                for d in days:
+                    # Only an uncommitted attempt of this same merge can be there.
+                    merged.where(F.col("_day") == d).drop("_day").write.mode("overwrite") \
+                        .parquet(f"{self.path}/day={d}/version={nxt:08d}")
+            finally:
+                merged.unpersist()
+            marks_new = new.groupBy("partition").agg(F.max("offset").alias("max_offset"))
+            if marks_path:
+                marks_new = spark.read.parquet(marks_path).unionByName(marks_new)
+            write_once(marks_new.groupBy("partition").agg(F.max("max_offset").alias("max_offset")),
+                       f"{self.path}/_offsets/version={nxt:08d}")
+            return n
+        finally:
+            new.unpersist()
