@@ -80,7 +80,7 @@ def alert_runs(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
     return starts.join(ends, ["alert", "sid", "n"]).drop("n")
 
 
-def _rule_columns(rules: list[AlertRule]) -> tuple[Column, Column, Column, Column]:
+def rule_columns(rules: list[AlertRule]) -> tuple[Column, Column, Column, Column]:
     hold = sev = summ = desc = None
     for r in rules:
         is_r = F.col("alert") == F.lit(r.alert)
@@ -103,7 +103,7 @@ def evaluate(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
                        F.timestamp_micros(F.col("k") * step_us).alias("ts"),
                        F.timestamp_micros(F.col("start_k") * step_us).alias("active_since"),
                        ((F.col("k") - F.col("start_k")) * step_s).alias("_held"))
-    hold, sev, summ, desc = _rule_columns(rules)
+    hold, sev, summ, desc = rule_columns(rules)
     state = F.when(F.col("_held") < hold, "pending").otherwise("firing")
     return inst.select("alert", "labels", "ts", "active_since", state.alias("state"),
                        sev.alias("severity"), summ.alias("summary"), desc.alias("description"))
@@ -116,7 +116,7 @@ def transitions(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S
     if end_us is None:
         end_us = default_end(samples, step_s)
     runs = alert_runs(samples, rules, step_s, lookback_s, end_us)
-    hold, _, _, _ = _rule_columns(rules)
+    hold, _, _, _ = rule_columns(rules)
     step_us = step_s * _US
     fire_k = F.col("start_k") + F.ceil(hold / F.lit(step_s)).cast("long")
     fires = fire_k <= F.col("end_k")

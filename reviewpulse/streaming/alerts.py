@@ -109,7 +109,7 @@ def evaluate_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     tracked = per_rule.groupBy("alert", "sid").applyInPandasWithState(
         run_tracker(by_alert, step_s * _US, lookback_s * _US), OUT_SCHEMA, STATE_SCHEMA,
         "append", GroupStateTimeout.NoTimeout)
-    hold, sev, summ, desc = A._rule_columns(rule_list)
+    hold, sev, summ, desc = A.rule_columns(rule_list)
 
     def emit(df: DataFrame, batch_id: int) -> None:
         d = df.select("alert", F.from_json("labels_json", "map<string,string>").alias("labels"),
