@@ -31,7 +31,8 @@ from reviewpulse.tables import stream_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _US = 1_000_000
-STATE_SCHEMA = "last_k long, last_ts long, last_value double, run_start long"
+STATE_SCHEMA = ("last_k long, last_ts long, last_value double, run_start long, "
+                "labels_json string")
 OUT_SCHEMA = "alert string, labels_json string, k long, start_k long"
 
 
@@ -43,31 +44,44 @@ def _holds(op: str, threshold: float, v: float) -> bool:
 
 
 def run_tracker(rules: dict[str, tuple[str, float]], step_us: int, lookback_us: int):
-    """The per-group function for ``applyInPandasWithState``."""
+    """The per-group function for ``applyInPandasWithState``.
+
+    A data call evaluates up to the newest sample of the series.  When the event
+    time watermark passes the next instant, a timeout call evaluates the
+    instants the last sample still serves (within the lookback), so a series
+    that stops reporting is followed to the end of its lookback, as the batch
+    evaluator does.
+    """
 
     def track(key, frames, state):
         alert = key[0]
         op, threshold = rules[alert]
-        pdf = pd.concat(list(frames), ignore_index=True)
-        labels_json = pdf["labels_json"].iloc[0]
+        frames = [f for f in frames if len(f)]
         if state.exists:
-            last_k, last_ts, last_v, run_start = state.get
+            last_k, last_ts, last_v, run_start, labels_json = state.get
         else:
-            last_k, last_ts, last_v, run_start = None, None, None, -1
-        floor_ts = None if last_k is None else last_k * step_us
-        pts = pdf[["ts_us", "value"]]
-        if floor_ts is not None:
-            pts = pts[pts["ts_us"] > floor_ts]
-        pts = (pts.assign(_nan=pts["value"].isna())
-               .sort_values(["ts_us", "_nan", "value"]).drop_duplicates("ts_us", keep="last"))
-        samples = list(zip(pts["ts_us"].tolist(), pts["value"].tolist()))
-        if last_ts is not None:
-            samples = [(last_ts, last_v)] + samples
+            last_k, last_ts, last_v, run_start, labels_json = None, None, None, -1, None
+        samples = [] if last_ts is None else [(last_ts, last_v)]
+        if frames:
+            pdf = pd.concat(frames, ignore_index=True)
+            labels_json = pdf["labels_json"].iloc[0]
+            pts = pdf[["ts_us", "value"]]
+            if last_k is not None:
+                pts = pts[pts["ts_us"] > last_k * step_us]
+            pts = (pts.assign(_nan=pts["value"].isna())
+                   .sort_values(["ts_us", "_nan", "value"]).drop_duplicates("ts_us", keep="last"))
+            fresh = list(zip(pts["ts_us"].tolist(), pts["value"].tolist()))
+            if samples and fresh and fresh[0][0] == samples[-1][0]:
+                samples = samples[:-1]
+            samples += fresh
         if not samples:
             return
         newest_ts = samples[-1][0]
         first_k = (last_k + 1) if last_k is not None else -(-samples[0][0] // step_us)
         end_k = newest_ts // step_us
+        if state.hasTimedOut:
+            wm_us = state.getCurrentWatermarkMs() * 1000
+            end_k = min(wm_us, newest_ts + lookback_us - 1) // step_us
         out, i, cur = [], 0, None
         for k in range(first_k, end_k + 1):
             t = k * step_us
@@ -83,7 +97,10 @@ def run_tracker(rules: dict[str, tuple[str, float]], step_us: int, lookback_us:
                 run_start = -1
         if end_k >= first_k:
             last_k = end_k
-        state.update((last_k, samples[-1][0], samples[-1][1], run_start))
+        state.update((last_k, newest_ts, samples[-1][1], run_start, labels_json))
+        next_t = ((last_k if last_k is not None else first_k - 1) + 1) * step_us
+        if next_t < newest_ts + lookback_us:
+            state.setTimeoutTimestamp(next_t // 1000 + 1)
         if out:
             yield pd.DataFrame(out, columns=["alert", "labels_json", "k", "start_k"])
 
@@ -92,23 +109,28 @@ def run_tracker(rules: dict[str, tuple[str, float]], step_us: int, lookback_us:
 
 def evaluate_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            checkpoint: str | None = None, step_s: int = STEP_S,
-                           lookback_s: int = LOOKBACK_S, max_files: int | None = None) -> DataFrame:
-    """Alert states per rule, series and instant, evaluated incrementally from a checkpoint."""
+                           lookback_s: int = LOOKBACK_S, max_files: int | None = None,
+                           watermark: str = "0 seconds") -> DataFrame:
+    """Alert states per rule, series and instant, evaluated incrementally from a checkpoint.
+
+    ``watermark`` is how late a sample may arrive; later samples are dropped,
+    and trailing instants of a silent series are evaluated once it passes.
+    """
     base = work_path(spark, "streams", "alerts", fresh=True)
     out, ckpt = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
     rule_list = load_rules(spark, tables_dir)
     by_alert = {r.alert: (r.op, r.threshold) for r in rule_list}
-    src = stream_table(spark, tables_dir, "metric_samples", max_files)
+    src = stream_table(spark, tables_dir, "metric_samples", max_files).withWatermark("ts", watermark)
     per_rule = None
     for r in rule_list:
         part = src.where(F.col("metric") == r.metric).select(
             F.lit(r.alert).alias("alert"), label_text(series_key()).alias("sid"),
             F.to_json("labels").alias("labels_json"),
-            F.unix_micros("ts").alias("ts_us"), "value")
+            F.unix_micros("ts").alias("ts_us"), "value", "ts")
         per_rule = part if per_rule is None else per_rule.unionByName(part)
     tracked = per_rule.groupBy("alert", "sid").applyInPandasWithState(
         run_tracker(by_alert, step_s * _US, lookback_s * _US), OUT_SCHEMA, STATE_SCHEMA,
-        "append", GroupStateTimeout.NoTimeout)
+        "append", GroupStateTimeout.EventTimeTimeout)
     hold, sev, summ, desc = A.rule_columns(rule_list)
 
     def emit(df: DataFrame, batch_id: int) -> None:
