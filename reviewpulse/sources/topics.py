@@ -99,6 +99,11 @@ class FolderTopic:
         """Append messages as one batch; a batch number already written is kept, not doubled."""
         from reviewpulse.sources.store import write_once
         spark = messages.sparkSession
-        b = self._next_batch(spark) if batch is None else batch
-        write_once(self.envelopes(messages, b), f"{self.path}/batch={b}")
+        if batch is not None:
+            write_once(self.envelopes(messages, batch), f"{self.path}/batch={batch}")
+            return batch
+        b = self._next_batch(spark)
+        # A concurrent writer may have taken the number: move on rather than skip the data.
+        while not write_once(self.envelopes(messages, b), f"{self.path}/batch={b}"):
+            b += 1
         return b

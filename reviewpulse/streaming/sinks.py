@@ -43,8 +43,9 @@ def _list_batches(spark: SparkSession, root: str) -> list[str]:
 
 
 def latest_batch(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The output of the newest batch under ``root`` (empty with ``schema`` if none)."""
-    batches = _list_batches(spark, root)
+    """The output of the newest finished batch under ``root`` (empty with ``schema`` if none)."""
+    from reviewpulse.sources.store import is_complete
+    batches = [b for b in _list_batches(spark, root) if is_complete(spark, f"{root}/{b}")]
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{root}/{batches[-1]}")
