@@ -66,3 +66,26 @@ def distinct_reviews_per_hour(df: DataFrame, time_col: str = "processing_time",
     hour = floor_time(time_col, 3600).alias("hour_start")
     return df.groupBy(hour).agg(F.count(F.lit(1)).alias("messages"),
                                 F.approx_count_distinct("review", rsd).alias("distinct_reviews"))
+
+
+# Predicted ratings that get their own column; anything else counts as other.
+RATING_CLASSES = (0, 1, 2, 3, 4, 5)
+
+
+def rating_distribution_per_hour(df: DataFrame, time_col: str = "processing_time") -> DataFrame:
+    """Per UTC hour: messages, mean rating and the count of each predicted rating class.
+
+    A pivot over the fixed class list needs no pass to discover the classes.
+    """
+    hour = floor_time(time_col, 3600).alias("hour_start")
+    cls = (F.when(F.col("rating").isin([float(c) for c in RATING_CLASSES]),
+                  F.concat(F.lit("rated_"), F.col("rating").cast("int").cast("string")))
+           .when(F.col("rating").isNotNull(), "rated_other").otherwise("rated_none"))
+    names = [f"rated_{c}" for c in RATING_CLASSES] + ["rated_other", "rated_none"]
+    d = df.select(hour, "rating", cls.alias("cls"))
+    counts = d.groupBy("hour_start").pivot("cls", names).agg(F.count(F.lit(1)))
+    totals = d.groupBy("hour_start").agg(F.count(F.lit(1)).alias("messages"),
+                                         F.avg("rating").alias("avg_rating"))
+    return totals.join(counts, "hour_start").select(
+        "hour_start", "messages", "avg_rating",
+        *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])

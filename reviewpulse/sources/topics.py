@@ -57,7 +57,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet envelopes in ``path``."""
+    """A topic kept as Parquet envelopes in ``path``; one writer at a time."""
 
     path: str
     name: str

@@ -12,6 +12,7 @@ from reviewpulse.plans import statistics as PS
 
 CASES = [
     (PM.decode_rating_messages, PM.DECODED_RATINGS_SQL),
+    (PM.rating_distribution_per_hour, PM.RATING_DISTRIBUTION_SQL),
     (PM.review_window_statistics, PM.WINDOW_STATISTICS_SQL),
     (PM.topic_partition_offsets, PM.TOPIC_PARTITION_OFFSETS_SQL),
     (PM.dedupe_redelivered_messages, PM.DEDUPED_RATINGS_SQL),
