@@ -131,3 +131,47 @@ def test_partition_offsets_out_of_order(spark):
     r = M.partition_offsets(env, bucket_offsets=2).first()
     assert (r["messages"], r["min_offset"], r["max_offset"], r["missing_offsets"]) == (5, 0, 5, 2)
     assert r["out_of_order"] == 2
+
+
+def _py_decode(value):
+    """Plain-Python reading of one payload: (review or None, drop reason or None)."""
+    if value is None or len(value) == 0:
+        return None, "empty"
+    text = bytes(value).decode("utf-8", errors="replace")
+    dec = json.JSONDecoder(strict=True)
+    try:
+        obj, _ = dec.raw_decode(text.lstrip())
+    except ValueError:
+        try:
+            # The JSON reader also accepts single-quoted strings.
+            obj, _ = dec.raw_decode(text.lstrip().replace("'", '"')) if '"' not in text else (None, 0)
+            if obj is None:
+                raise ValueError
+        except ValueError:
+            return None, "invalid_json"
+    if not isinstance(obj, dict):
+        return None, "not_object"
+    if obj.get("review") is None:
+        return None, "missing_review"
+    r = obj["review"]
+    return (r if isinstance(r, str) else json.dumps(r, separators=(",", ":"))), None
+
+
+def test_decoding_matches_plain_python_on_tables(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        tables = f"{data_root}/{scale}"
+        raw = spark.read.parquet(f"{tables}/review_messages.parquet").collect()
+        want_kept, want_reason = {}, {}
+        for r in raw:
+            review, reason = _py_decode(r["value"])
+            key = (r["partition"], r["offset"])
+            if reason is None:
+                want_kept[key] = review
+            else:
+                want_reason[key] = reason
+        kept = {(r["partition"], r["offset"]): r["review"]
+                for r in PM.decode_review_messages(spark, tables).collect()}
+        reasons = {(r["partition"], r["offset"]): r["reason"]
+                   for r in PM.review_message_quarantine(spark, tables).collect()}
+        assert kept == want_kept
+        assert reasons == want_reason
