@@ -1,7 +1,9 @@
 """Topic messages: decoding, quarantine, encoding, redelivery and offset checks.
 
 Messages carry the topic envelope ``key binary, value binary, topic string,
-partition int, offset long, timestamp timestamp``.  Payloads are UTF-8 JSON.
+partition int, offset long, timestamp timestamp``.  Payloads are UTF-8 JSON;
+invalid UTF-8 sequences are replaced by U+FFFD before parsing, the same text
+that the quarantine reports.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def classify_review_payloads(envelopes: DataFrame) -> DataFrame:
     for dropping are, first that applies: empty, invalid_json, not_object,
     missing_review.
     """
-    text = F.col("value").cast("string")
+    text = payload_text("value")
     parsed = _parse(text, "review string")
     d = envelopes.withColumn("_p", parsed)
     reason = (F.when(F.col("value").isNull() | (F.octet_length("value") == 0), "empty")
@@ -48,7 +50,7 @@ def decode_reviews(envelopes: DataFrame) -> DataFrame:
     ``sensor_time`` is the message timestamp.  Empty reviews are kept; every
     message that carries no review is dropped.
     """
-    text = F.col("value").cast("string")
+    text = payload_text("value")
     parsed = _parse(text, "review string")
     return (envelopes
             .select("partition", "offset", parsed.getField("review").alias("review"),
@@ -73,7 +75,7 @@ def decode_ratings(envelopes: DataFrame) -> DataFrame:
     ``processing_time`` is the message timestamp; ``time_diff_ms`` is processing
     minus sensor time in whole milliseconds; ``review_length`` counts code points.
     """
-    parsed = F.from_json(F.col("value").cast("string"), RATED_FIELDS)
+    parsed = F.from_json(payload_text("value"), RATED_FIELDS)
     d = envelopes.select(
         "partition", "offset",
         parsed.getField("review").alias("review"),

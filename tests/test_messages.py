@@ -175,3 +175,10 @@ def test_decoding_matches_plain_python_on_tables(spark, data_root):
                    for r in PM.review_message_quarantine(spark, tables).collect()}
         assert kept == want_kept
         assert reasons == want_reason
+
+
+def test_invalid_utf8_inside_a_review_is_replaced(spark):
+    # A payload made up for the test with one invalid UTF-8 byte inside the text.
+    env = envelopes(spark, [b'{"review":"caf\xe9 ok"}'])
+    assert [r["review"] for r in M.decode_reviews(env).collect()] == ["caf� ok"]
+    assert M.review_quarantine(env).count() == 0
