@@ -13,12 +13,12 @@ from reviewpulse.sources.store import SampleStore, WindowTable
 from reviewpulse.streaming import jobs as J
 
 
-def split_table(spark, tables, name, out, parts, extra_rows=None):
+def split_table(spark, tables, name, out, parts, extra_rows=None, order=None):
     """Copy ``name`` into a folder table of ``parts`` files ordered by one column."""
     df = spark.read.parquet(f"{tables}/{name}.parquet")
     if extra_rows is not None:
         df = df.unionByName(extra_rows(df))
-    order = "offset" if "offset" in df.columns else df.columns[0]
+    order = order or ("offset" if "offset" in df.columns else df.columns[0])
     bucket = F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order))
     d = df.withColumn("_part", bucket)
     for p in range(1, parts + 1):
@@ -107,11 +107,11 @@ def test_window_table_merge_is_idempotent(spark, tables, scratch):
 def test_alert_stream_equals_batch(spark, tables, scratch):
     from reviewpulse.plans import alerts as PA
     from reviewpulse.streaming import alerts as SA
-    parts = split_table(spark, tables, "metric_samples", scratch, 1)
+    parts = split_table(spark, tables, "metric_samples", scratch, 3, order="ts")
     os.makedirs(f"{scratch}/t")
     copy_config(tables, f"{scratch}/t", ["alert_rules"])
     publish(spark, parts, f"{scratch}/t/metric_samples.parquet")
-    s = SA.evaluate_alerts_stream(spark, f"{scratch}/t")
+    s = SA.evaluate_alerts_stream(spark, f"{scratch}/t", max_files=1)
     assert rows_of(s) == rows_of(PA.evaluate_alerts(spark, tables).select(*s.columns))
 
 
