@@ -99,7 +99,11 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load a saved model; a path without one raises ``ModelNotLoaded``."""
+    try:
+        return PipelineModel.load(path)
+    except Exception as e:
+        raise ModelNotLoaded(f"no rating model could be loaded from {path}: {e}") from e
 
 
 def weighted_metrics(pairs: DataFrame, label_col: str = "label",

@@ -36,9 +36,11 @@ def test_separable_corpus_is_learned_and_reloads(spark, scratch):
     assert MD.load_model(path) is not None
 
 
-def test_score_without_model_fails_clearly(spark):
+def test_score_without_model_fails_clearly(spark, scratch):
     with pytest.raises(MD.ModelNotLoaded):
         MD.score(None, corpus(spark))
+    with pytest.raises(MD.ModelNotLoaded):
+        MD.load_model(f"{scratch}/nothing-here")
 
 
 def test_weighted_metrics_hand_case(spark):
