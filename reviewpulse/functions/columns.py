@@ -39,6 +39,19 @@ def message_key(cols: list[str] | None = None) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
+def stable_uuid(*cols: str | Column) -> Column:
+    """A UUID text derived from ``cols``: the same inputs always give the same key.
+
+    Built from a SHA-256 of the values with the version and variant digits set,
+    so a recomputed or retried row keeps its key and consumers can drop
+    redelivered copies by key.
+    """
+    h = F.sha2(F.concat_ws("\u0001", *[col_of(c).cast("string") for c in cols]), 256)
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4),
+                       F.concat(F.lit("5"), F.substring(h, 14, 3)),
+                       F.concat(F.lit("8"), F.substring(h, 18, 3)), F.substring(h, 21, 12))
+
+
 def parse_instant(c: str | Column) -> Column:
     """An ISO-8601 text with zone as a timestamp; anything else gives null."""
     return F.try_to_timestamp(col_of(c), F.lit(ISO_INSTANT))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewpulse.functions.columns import stable_uuid
 from reviewpulse.operators import gauges as G
 from reviewpulse.operators import messages as M
 from reviewpulse.operators import model as MD
@@ -105,13 +106,17 @@ RATED_SCHEMA = ("partition int, offset bigint, review string, sensor_time timest
 
 
 def rate_reviews(decoded: DataFrame, model: PipelineModel) -> DataFrame:
-    """Rated messages: the model's rating, a UUID key and the JSON payload."""
+    """Rated messages: the model's rating, a UUID key and the JSON payload.
+
+    The key is derived from the input message's partition and offset, so it is
+    unique per message and unchanged when a batch or a lost task is recomputed.
+    """
     scored = MD.score(model, decoded, keep=["partition", "offset", "review", "sensor_time"])
     rated = scored.withColumnRenamed("prediction", "rating")
     payload = F.to_json(F.struct("review", "rating", "sensor_time"),
                         {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"})
     return rated.select("partition", "offset", "review", "sensor_time", "rating",
-                        F.expr("uuid()").alias("key"), payload.alias("value"))
+                        stable_uuid("partition", "offset").alias("key"), payload.alias("value"))
 
 
 def score_review_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -120,9 +125,9 @@ def score_review_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         max_files: int | None = None) -> DataFrame:
     """Rate incoming review messages with the saved model and publish them.
 
-    The model is loaded once at start.  Each batch is persisted so that the
-    rows and the topic messages carry the same keys, then written to folders
-    named by batch id.  Without ``rated_topic`` the messages go to a folder
+    The model is loaded once at start.  Each batch is persisted and written to
+    folders named by batch id; keys are derived from the input messages, so the
+    rows and the topic messages agree even if a task is recomputed.  Without ``rated_topic`` the messages go to a folder
     topic beside the output.
     """
     out, ckpt = _paths(spark, "score_reviews", out_dir, checkpoint)

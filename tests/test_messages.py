@@ -182,3 +182,13 @@ def test_invalid_utf8_inside_a_review_is_replaced(spark):
     env = envelopes(spark, [b'{"review":"caf\xe9 ok"}'])
     assert [r["review"] for r in M.decode_reviews(env).collect()] == ["caf� ok"]
     assert M.review_quarantine(env).count() == 0
+
+
+def test_stable_uuid_shape(spark):
+    import re as _re
+    from reviewpulse.functions.columns import stable_uuid
+    df = spark.createDataFrame([(0, 1), (0, 2), (1, 1)], "p int, o long")
+    a = [r["k"] for r in df.select(stable_uuid("p", "o").alias("k")).orderBy("p", "o").collect()]
+    b = [r["k"] for r in df.select(stable_uuid("p", "o").alias("k")).orderBy("p", "o").collect()]
+    assert a == b and len(set(a)) == 3
+    assert all(_re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-5[0-9a-f]{3}-8[0-9a-f]{3}-[0-9a-f]{12}", k) for k in a)
