@@ -206,3 +206,86 @@ FROM r WHERE metric IN ('hotel_review_avg_processing_time_ms', 'hotel_review_avg
 
 # Reference SQL (DuckDB) for the review dashboard, used by the test suite.
 REVIEW_PANELS_SQL = _review_panels_sql()
+
+
+def _panels_sql(body: str) -> str:
+    from reviewpulse.plans.series import RESAMPLED_SQL
+    return "WITH r AS (" + RESAMPLED_SQL + "),\n" + body
+
+
+BROKER_DISK_PANELS_SQL = _panels_sql(r"""
+e AS (SELECT metric, coalesce(labels['topic'], '') AS topic, coalesce(labels['partition'], '') AS part,
+             coalesce(labels['instance'], '') AS instance, ts, value
+      FROM r WHERE coalesce(labels['env'], '') = 'lab'),
+s AS (SELECT topic, part, ts, sum(value) AS size FROM e WHERE metric = 'kafka_log_size' GROUP BY ALL),
+c AS (SELECT topic, part, ts, sum(value) AS copies FROM e
+      WHERE metric = 'kafka_cluster_partition_replicascount' GROUP BY ALL)
+SELECT 'size_by_topic' AS panel, topic AS legend, ts, sum(value) AS value
+FROM e WHERE metric = 'kafka_log_size' GROUP BY topic, ts
+UNION ALL
+SELECT 'size_per_replica_by_topic', s.topic, s.ts, sum(size / copies) FROM s JOIN c USING (topic, part, ts)
+WHERE copies <> 0 AND copies::VARCHAR NOT ILIKE '%nan' GROUP BY s.topic, s.ts
+UNION ALL
+SELECT 'size_by_instance', instance, ts, sum(value) FROM e WHERE metric = 'kafka_log_size' GROUP BY instance, ts
+""")
+
+JVM_OS_PANELS_SQL = _panels_sql(r"""
+e AS (SELECT * FROM r WHERE coalesce(labels['env'], '') = 'lab')
+SELECT CASE metric WHEN 'kafka_jvm_non_heap_usage' THEN 'non_heap_used'
+                   WHEN 'kafka_jvm_heap_usage' THEN 'heap_used' END AS panel,
+       coalesce(labels['instance'], '') AS legend, ts, value
+FROM e WHERE metric IN ('kafka_jvm_non_heap_usage', 'kafka_jvm_heap_usage')
+  AND coalesce(labels['type'], '') = 'used'
+UNION ALL
+SELECT 'gc_time', coalesce(labels['instance'], '') || '/' || coalesce(labels['name'], ''), ts, value
+FROM e WHERE metric = 'kafka_jvm_gc_collection_time'
+UNION ALL
+SELECT CASE metric WHEN 'kafka_jvm_os_systemcpuload' THEN 'system_cpu'
+                   WHEN 'kafka_jvm_os_processcpuload' THEN 'process_cpu'
+                   WHEN 'kafka_jvm_os_openfiledescriptorcount' THEN 'open_fds'
+                   WHEN 'kafka_jvm_os_freephysicalmemorysize' THEN 'free_memory'
+                   ELSE 'committed_virtual' END,
+       coalesce(labels['instance'], ''), ts, value
+FROM e WHERE metric IN ('kafka_jvm_os_systemcpuload', 'kafka_jvm_os_processcpuload',
+                        'kafka_jvm_os_openfiledescriptorcount', 'kafka_jvm_os_freephysicalmemorysize',
+                        'kafka_jvm_os_committedvirtualmemorysize')
+""")
+
+SPARK_CLUSTER_PANELS_SQL = _panels_sql(r"""
+e AS (SELECT * FROM r WHERE coalesce(labels['group'], '') = 'spark')
+SELECT metric AS panel, coalesce(labels['instance'], '') AS instance, ts, value FROM e
+WHERE (labels['job'] = 'spark-master' AND metric = 'metrics_master_workers_Number')
+   OR (labels['job'] = 'spark-worker' AND metric IN ('metrics_worker_coresFree_Number',
+       'metrics_worker_coresUsed_Number', 'metrics_worker_memFree_MB_Number', 'metrics_worker_memUsed_MB_Number'))
+   OR (labels['job'] = 'spark-driver' AND metric LIKE 'metrics\_spark\_app\_driver\_%' ESCAPE '\' AND (
+       regexp_matches(metric, '^metrics_spark_app_driver_(DAGScheduler_job_allJobs_Number|DAGScheduler_job_activeJobs_Number|DAGScheduler_stage_runningStages_Number|DAGScheduler_stage_waitingStages_Number|DAGScheduler_stage_failedStages_Number|DAGScheduler_messageProcessingTime_(Max|Min|Mean|StdDev)|BlockManager_memory_maxMem_MB_Number|BlockManager_memory_maxOnHeapMem_MB_Number|BlockManager_memory_maxOffHeapMem_MB_Number|BlockManager_disk_diskSpaceUsed_MB_Number)$')
+       OR (regexp_matches(metric, '^metrics_spark_app_driver_LiveListenerBus_listenerProcessingTime_org_apache_spark_HeartbeatReceiver_(Count|Max|Mean|Min)$')
+           AND coalesce(labels['type'], '') = 'timers')))
+""")
+
+TOPIC_PANELS_SQL = _panels_sql(r"""
+t AS (SELECT * FROM r WHERE coalesce(labels['topic'], '') = 'statistics'),
+b AS (SELECT * FROM t WHERE coalesce(labels['env'], '') = 'lab')
+SELECT 'total_size' AS panel, '' AS legend, ts, sum(value) AS value
+FROM b WHERE metric = 'kafka_log_size' GROUP BY ts
+UNION ALL
+SELECT 'segment_counts', CASE WHEN value::VARCHAR ILIKE '%nan' THEN 'NaN'
+                              ELSE regexp_replace(value::VARCHAR, '\.0$', '') END, ts, count(*)::DOUBLE
+FROM t WHERE metric = 'kafka_log_numlogsegments' GROUP BY ts, 2
+UNION ALL
+SELECT 'under_min_isr', '', ts, sum(value) FROM b WHERE metric = 'kafka_cluster_partition_underminisr' GROUP BY ts
+UNION ALL
+SELECT 'under_replicated', '', ts, sum(value) FROM b
+WHERE metric = 'kafka_cluster_partition_underreplicated' GROUP BY ts
+UNION ALL
+SELECT 'segments', coalesce(labels['instance'], '') || '/' || coalesce(labels['partition'], ''), ts, value
+FROM b WHERE metric = 'kafka_log_numlogsegments'
+UNION ALL
+SELECT CASE metric WHEN 'kafka_server_broker_topic_metrics_messagesinpersec_rate' THEN 'messages_in'
+                   WHEN 'kafka_server_broker_topic_metrics_bytesinpersec_rate' THEN 'bytes_in'
+                   ELSE 'bytes_out' END, coalesce(labels['instance'], ''), ts, value
+FROM b WHERE coalesce(labels['aggregate'], '') = 'OneMinute'
+  AND metric IN ('kafka_server_broker_topic_metrics_messagesinpersec_rate',
+                 'kafka_server_broker_topic_metrics_bytesinpersec_rate',
+                 'kafka_server_broker_topic_metrics_bytesoutpersec_rate')
+""")

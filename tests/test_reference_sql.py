@@ -37,6 +37,10 @@ CASES = [
     (PSe.partition_size_per_replica_by_topic, PSe.SIZE_PER_REPLICA_SQL),
     (PSe.cpu_mode_rate_rollup, PSe.CPU_RATE_ROLLUP_SQL),
     (PP.review_dashboard_panels, PP.REVIEW_PANELS_SQL),
+    (PP.broker_disk_panels, PP.BROKER_DISK_PANELS_SQL),
+    (PP.broker_jvm_os_panels, PP.JVM_OS_PANELS_SQL),
+    (PP.spark_cluster_panels, PP.SPARK_CLUSTER_PANELS_SQL),
+    (PP.topic_panels, PP.TOPIC_PANELS_SQL),
     (PA.evaluate_alerts, PA.EVALUATE_ALERTS_SQL),
     (PA.alert_transitions, PA.ALERT_TRANSITIONS_SQL),
 ]
