@@ -6,6 +6,7 @@ from conftest import duck_rows, rows_of
 from reviewpulse.plans import alerts as PA
 from reviewpulse.plans import messages as PM
 from reviewpulse.plans import panels as PP
+from reviewpulse.plans import readings as PRD
 from reviewpulse.plans import reviews as PR
 from reviewpulse.plans import series as PSe
 from reviewpulse.plans import statistics as PS
@@ -41,6 +42,9 @@ CASES = [
     (PP.broker_jvm_os_panels, PP.JVM_OS_PANELS_SQL),
     (PP.spark_cluster_panels, PP.SPARK_CLUSTER_PANELS_SQL),
     (PP.topic_panels, PP.TOPIC_PANELS_SQL),
+    (PRD.filter_readings, PRD.FILTERED_READINGS_SQL),
+    (PRD.relabel_readings, PRD.RELABELLED_READINGS_SQL),
+    (PRD.ingest_jmx_readings, PRD.INGESTED_SAMPLES_SQL),
     (PA.evaluate_alerts, PA.EVALUATE_ALERTS_SQL),
     (PA.alert_transitions, PA.ALERT_TRANSITIONS_SQL),
 ]
