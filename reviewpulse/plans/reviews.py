@@ -339,3 +339,48 @@ def train_from_files(spark: SparkSession, train_csv: str, test_csv: str, model_p
     scored = MD.score(model, test_rows, keep=["rating"])
     m = MD.weighted_metrics(scored, "rating", "prediction")
     return m.select(F.col("rows").alias("test_rows"), "precision", "recall", "f1")
+
+
+# Spark ML's default English stop-word list (181 words, in its own order), as text for the
+# reference SQL below; tests check it against StopWordsRemover.loadDefaultStopWords.
+ENGLISH_STOP_WORDS = """
+    i me my myself we our ours ourselves you your yours yourself yourselves he him his himself
+    she her hers herself it its itself they them their theirs themselves what which who whom
+    this that these those am is are was were be been being have has had having do does did
+    doing a an the and but if or because as until while of at by for with about against between
+    into through during before after above below to from up down in out on off over under again
+    further then once here there when where why how all any both each few more most other some
+    such no nor not only own same so than too very s t can will just don should now i'll you'll
+    he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd i'm you're he's she's it's
+    we're they're i've we've you've they've isn't aren't wasn't weren't haven't hasn't hadn't
+    don't doesn't didn't won't wouldn't shan't shouldn't mustn't can't couldn't cannot could
+    here's how's let's ought that's there's what's when's where's who's why's would
+""".split()
+
+# Punctuation and whitespace classes of the token gap, in RE2 syntax for DuckDB.
+_GAP_RE2 = ("(?:['\u2019]s)?[,!?\"'`:;.\\x{2014}-\\x{201D}]*[ \\t\\n\\x0B\\f\\r]+"
+            "[,!?\"'`:;.\\x{2014}-\\x{201D}]*")
+
+
+def _tokens_sql() -> str:
+    # Full case mapping lowers U+0130 to 'i' plus a combining dot; DuckDB's lower() maps
+    # one code point to one, so that single two-character mapping is spelled out.
+    gap = _GAP_RE2.replace("'", "''")
+    utf16 = "length(t) + length(regexp_replace(t, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))"
+    lowered = "lower(replace(review, chr(304), 'i' || chr(775)))"
+    return (f"SELECT review_id, list_filter(regexp_split_to_array({lowered}, '{gap}'), "
+            f"lambda t: {utf16} >= 2) AS tokens FROM hotel_reviews WHERE review IS NOT NULL")
+
+
+TOKENS_SQL = _tokens_sql()
+
+CLEAN_TOKENS_SQL = ("SELECT review_id, list_filter(tokens, lambda t: lower(t) NOT IN ("
+                    + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+                    + ")) AS tokens FROM (" + TOKENS_SQL + ")")
+
+TERM_DOCUMENT_FREQUENCY_SQL = r"""
+WITH c AS (""" + CLEAN_TOKENS_SQL + r"""),
+o AS (SELECT review_id, unnest(tokens) AS token FROM c),
+d AS (SELECT review_id, token, count(*) AS n FROM o GROUP BY ALL)
+SELECT token, count(*) AS docs, sum(n)::BIGINT AS occurrences FROM d GROUP BY token
+"""

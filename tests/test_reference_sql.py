@@ -42,6 +42,9 @@ CASES = [
     (PP.broker_jvm_os_panels, PP.JVM_OS_PANELS_SQL),
     (PP.spark_cluster_panels, PP.SPARK_CLUSTER_PANELS_SQL),
     (PP.topic_panels, PP.TOPIC_PANELS_SQL),
+    (PR.tokenize_reviews, PR.TOKENS_SQL),
+    (PR.remove_stop_words, PR.CLEAN_TOKENS_SQL),
+    (PR.term_document_frequency, PR.TERM_DOCUMENT_FREQUENCY_SQL),
     (PRD.filter_readings, PRD.FILTERED_READINGS_SQL),
     (PRD.relabel_readings, PRD.RELABELLED_READINGS_SQL),
     (PRD.ingest_jmx_readings, PRD.INGESTED_SAMPLES_SQL),
@@ -56,3 +59,8 @@ def test_query_matches_reference_sql(spark, data_root, query, sql, scale):
     tables = f"{data_root}/{scale}"
     df = query(spark, tables)
     assert rows_of(df) == duck_rows(sql, tables, df.columns)
+
+
+def test_stop_word_text_is_sparks_list(spark):
+    from pyspark.ml.feature import StopWordsRemover
+    assert PR.ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
