@@ -289,3 +289,20 @@ FROM b WHERE coalesce(labels['aggregate'], '') = 'OneMinute'
                  'kafka_server_broker_topic_metrics_bytesinpersec_rate',
                  'kafka_server_broker_topic_metrics_bytesoutpersec_rate')
 """)
+
+CONSUMER_LAG_PANELS_SQL = _panels_sql(r"""
+e AS (SELECT * FROM r WHERE coalesce(labels['env'], '') = 'lab'
+                        AND coalesce(labels['topic'], '') = 'statistics')
+SELECT 'records_lag' AS panel,
+       coalesce(labels['client_id'], '') || ' (' || coalesce(labels['instance'], '') || ')' AS legend,
+       ts, sum(value) AS value
+FROM e WHERE metric = 'kafka_consumer_fetch_manager_metrics_records_lag'
+GROUP BY coalesce(labels['topic'], ''), coalesce(labels['client_id'], ''), coalesce(labels['instance'], ''),
+         ts, 2
+UNION ALL
+SELECT replace(metric, 'kafka_consumer_fetch_manager_metrics_', ''),
+       coalesce(labels['client_id'], '') || ' (' || coalesce(labels['instance'], '') || ')', ts, value
+FROM e WHERE metric IN ('kafka_consumer_fetch_manager_metrics_fetch_size_avg',
+                        'kafka_consumer_fetch_manager_metrics_bytes_consumed_rate',
+                        'kafka_consumer_fetch_manager_metrics_records_consumed_rate')
+""")

@@ -384,3 +384,15 @@ o AS (SELECT review_id, unnest(tokens) AS token FROM c),
 d AS (SELECT review_id, token, count(*) AS n FROM o GROUP BY ALL)
 SELECT token, count(*) AS docs, sum(n)::BIGINT AS occurrences FROM d GROUP BY token
 """
+
+TERM_FREQUENCY_BY_RATING_SQL = r"""
+WITH v AS (SELECT review_id, rating FROM hotel_reviews
+           WHERE review IS NOT NULL AND rating BETWEEN 1 AND 5),
+c AS (""" + CLEAN_TOKENS_SQL + r"""),
+o AS (SELECT v.review_id, v.rating, unnest(c.tokens) AS token FROM c JOIN v USING (review_id)),
+d AS (SELECT review_id, rating, token, count(*) AS n FROM o GROUP BY ALL),
+per AS (SELECT rating, count(*) AS reviews FROM v GROUP BY rating)
+SELECT d.rating, token, count(*) AS docs, sum(n)::BIGINT AS occurrences,
+       count(*) / any_value(per.reviews) AS doc_share
+FROM d JOIN per USING (rating) GROUP BY d.rating, token
+"""

@@ -42,6 +42,8 @@ CASES = [
     (PP.broker_jvm_os_panels, PP.JVM_OS_PANELS_SQL),
     (PP.spark_cluster_panels, PP.SPARK_CLUSTER_PANELS_SQL),
     (PP.topic_panels, PP.TOPIC_PANELS_SQL),
+    (PP.consumer_lag_panels, PP.CONSUMER_LAG_PANELS_SQL),
+    (PR.term_frequency_by_rating, PR.TERM_FREQUENCY_BY_RATING_SQL),
     (PR.tokenize_reviews, PR.TOKENS_SQL),
     (PR.remove_stop_words, PR.CLEAN_TOKENS_SQL),
     (PR.term_document_frequency, PR.TERM_DOCUMENT_FREQUENCY_SQL),
