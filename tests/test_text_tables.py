@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import pytest
+
 from pyspark.ml.feature import StopWordsRemover
 
 from reviewpulse.functions.udfs import term_bucket
@@ -20,7 +22,9 @@ def py_tokens(text):
     return [t for t in GAP.split(text.lower()) if utf16_len(t) >= 2]
 
 
-def test_tokens_match_plain_python(spark, tables):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tokens_match_plain_python(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
     texts = {r["review_id"]: r["review"] for r in
              spark.read.parquet(f"{tables}/hotel_reviews.parquet").where("review IS NOT NULL").collect()}
     got = {r["review_id"]: r["tokens"] for r in R.tokenize_reviews(spark, tables).collect()}
