@@ -52,6 +52,12 @@ def stable_uuid(*cols: str | Column) -> Column:
                        F.concat(F.lit("8"), F.substring(h, 18, 3)), F.substring(h, 21, 12))
 
 
+def iso_utc(c: str | Column) -> Column:
+    """An instant as ISO-8601 UTC text with milliseconds (``...T..:..:..mmmZ``), in any session zone."""
+    shifted = F.to_utc_timestamp(col_of(c), F.current_timezone())
+    return F.concat(F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit("Z"))
+
+
 def parse_instant(c: str | Column) -> Column:
     """An ISO-8601 text with zone as a timestamp; anything else gives null."""
     return F.try_to_timestamp(col_of(c), F.lit(ISO_INSTANT))

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.functions.columns import (is_json, latency_ms, message_key, parse_instant,
-                                           payload_text, text_length)
+from reviewpulse.functions.columns import (is_json, iso_utc, latency_ms, message_key,
+                                           parse_instant, payload_text, text_length)
 from reviewpulse.functions.ordering import with_neighbours
 
 CORRUPT = "_corrupt_record"
@@ -94,11 +94,12 @@ def encode_messages(df: DataFrame, cols: Sequence[str] | None = None,
 
     ``key_cols`` makes the key a stable hash of those columns instead.
     Null columns are left out of the JSON; timestamps are written as ISO-8601
-    UTC with milliseconds (the session time zone must be UTC).
+    UTC with milliseconds whatever the session time zone.
     """
     cols = list(cols or df.columns)
-    value = F.to_json(F.struct(*[F.col(c) for c in cols]),
-                      {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"})
+    types = dict(df.dtypes)
+    fields = [iso_utc(c).alias(c) if types[c] == "timestamp" else F.col(c) for c in cols]
+    value = F.to_json(F.struct(*fields))
     key = message_key(list(key_cols) if key_cols else None)
     return df.select(*keep, key.alias("key"), value.alias("value"))
 

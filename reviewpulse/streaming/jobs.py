@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewpulse.functions.columns import stable_uuid
+from reviewpulse.functions.columns import iso_utc, stable_uuid
 from reviewpulse.operators import gauges as G
 from reviewpulse.operators import messages as M
 from reviewpulse.operators import model as MD
@@ -113,8 +113,7 @@ def rate_reviews(decoded: DataFrame, model: PipelineModel) -> DataFrame:
     """
     scored = MD.score(model, decoded, keep=["partition", "offset", "review", "sensor_time"])
     rated = scored.withColumnRenamed("prediction", "rating")
-    payload = F.to_json(F.struct("review", "rating", "sensor_time"),
-                        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"})
+    payload = F.to_json(F.struct("review", "rating", iso_utc("sensor_time").alias("sensor_time")))
     return rated.select("partition", "offset", "review", "sensor_time", "rating",
                         stable_uuid("partition", "offset").alias("key"), payload.alias("value"))
 

@@ -192,3 +192,15 @@ def test_stable_uuid_shape(spark):
     b = [r["k"] for r in df.select(stable_uuid("p", "o").alias("k")).orderBy("p", "o").collect()]
     assert a == b and len(set(a)) == 3
     assert all(_re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-5[0-9a-f]{3}-8[0-9a-f]{3}-[0-9a-f]{12}", k) for k in a)
+
+
+def test_published_timestamps_are_utc_in_any_session_zone(spark):
+    day = dt.datetime(2024, 1, 1, 0, 0, 30, 123000, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(day, 1)], "window_start timestamp, count long")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        v = json.loads(M.encode_messages(df).first()["value"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert v == {"window_start": "2024-01-01T00:00:30.123Z", "count": 1}
