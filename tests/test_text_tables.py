@@ -47,3 +47,23 @@ def test_stop_words_and_buckets_match_plain_python(spark, tables):
     counts = {(r["review_id"], r["bucket"]): r["count"]
               for r in R.hashed_term_frequencies(spark, tables).collect()}
     assert counts == dict(want)
+
+
+def test_idf_and_tfidf_match_plain_python(spark, tables):
+    import math
+    words = {w.lower() for w in StopWordsRemover.loadDefaultStopWords("english")}
+    texts = {r["review_id"]: r["review"] for r in
+             spark.read.parquet(f"{tables}/hotel_reviews.parquet").where("review IS NOT NULL").collect()}
+    counts = {}
+    for i, x in texts.items():
+        c = Counter(term_bucket(t, 262_144) for t in py_tokens(x) if t.lower() not in words)
+        counts[i] = c
+    df = Counter(b for c in counts.values() for b in c)
+    n = len(texts)
+    idf = {b: math.log((n + 1) / (d + 1)) for b, d in df.items()}
+    got = {r["bucket"]: (r["doc_freq"], r["idf"]) for r in R.review_idf_weights(spark, tables).collect()}
+    assert got.keys() == idf.keys()
+    assert all(got[b][0] == df[b] and abs(got[b][1] - idf[b]) < 1e-12 for b in idf)
+    w = {(r["review_id"], r["bucket"]): r["weight"] for r in R.tfidf_review_vectors(spark, tables).collect()}
+    want = {(i, b): k * idf[b] for i, c in counts.items() for b, k in c.items()}
+    assert w.keys() == want.keys() and all(abs(w[k] - want[k]) < 1e-9 for k in want)
