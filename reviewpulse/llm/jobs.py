@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewpulse.llm import byte_bpe, exact_dedup, personal_data, source_mix
+from reviewpulse.llm import byte_bpe, exact_dedup, personal_data, shingle_join, source_mix
 from reviewpulse.tables import read_table
 
 
@@ -26,3 +26,8 @@ def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the places of mail and network addresses, card, phone and account numbers."""
     return personal_data.span_report(personal_data.personal_spans(read_table(spark, tables_dir, "documents")))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the group of documents that share at least 75% of their five-word n-grams."""
+    return shingle_join.near_duplicates(read_table(spark, tables_dir, "documents"))
