@@ -6,10 +6,11 @@ Links are searched in two rounds that together test every pair that could be lin
 
 1. In each list of classes that share a prefix n-gram, the class that shares most n-grams with others
    is the hub. All members are verified against it. This joins most of a large group of copies.
-2. Of the other pairs, only those that are not yet in one component can matter. They pass a length
-   filter and a filter on the n-grams shared in both prefixes and the most that the suffixes can add.
+2. Of the other pairs, only those that are not yet in one component can matter.
 
-Each pair is verified once, on whole texts.
+Before a pair is verified, it passes filters that no linked pair fails: on the lengths, on the places
+of a shared n-gram in both sets, on the number of shared prefix n-grams, and on the profiles, which
+count the n-grams of a set by hash range and so bound what two suffixes can share. Each pair that is left is verified once, on whole texts.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SIMILARITY = (75, 100)
 #: Counters of the frequency sketch, as a power of two. It only orders n-grams, so it never changes a result.
 SKETCH_BITS = 18
 _SLICES = 64
+#: Hash ranges of a set's profile.
+PROFILE_BINS = 128
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)  # an odd number with mixed bits, to spread hashes
 
@@ -58,6 +61,20 @@ def least_overlap(n: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
     return -(-n * similarity[0] // similarity[1])
 
 
+def profile(found: np.ndarray) -> bytes:
+    """Number of n-grams in each hash range, as 32-bit integers."""
+    return np.bincount((found % np.uint64(PROFILE_BINS)).astype(np.int64), minlength=PROFILE_BINS).astype(np.int32).tobytes()
+
+
+def most_common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The most n-grams that sets with these profiles can share."""
+    return np.minimum(one, two).sum(axis=-1)
+
+
+def as_profiles(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.int32).reshape(-1, PROFILE_BINS)
+
+
 def ngram_frequencies(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = SKETCH_BITS) -> np.ndarray:
     """Documents that hold an n-gram of each hash range, counted over all of ``docs``. Its size is fixed."""
     shift, width = np.uint64(64 - bits), (1 << bits) // _SLICES
@@ -82,7 +99,7 @@ def ngram_frequencies(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = S
 
 
 def shingle_sets(docs: DataFrame, frequencies: np.ndarray, words: int, similarity: tuple[int, int]) -> DataFrame:
-    """``doc_id``, ``class`` (a hash of the whole set), ``n_shingles`` and ``prefix``, the rarest n-grams."""
+    """``doc_id``, ``class`` (a hash of the whole set), ``n_shingles``, ``prefix`` (its rarest n-grams), ``profile``."""
     shift = np.uint64(64 - (len(frequencies) - 1).bit_length())
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -95,15 +112,18 @@ def shingle_sets(docs: DataFrame, frequencies: np.ndarray, words: int, similarit
                     n = len(found)
                     order = np.lexsort((found, frequencies[(found >> shift).astype(np.int64)]))
                     rows.append((xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63), n,
-                                 found[order[:n - least_overlap(n, similarity) + 1 if n else 0]].view(np.int64)))
-                out = pd.DataFrame(rows, columns=["class", "n_shingles", "prefix"])
-                yield out.assign(doc_id=part["doc_id"].to_numpy())[["doc_id", "class", "n_shingles", "prefix"]]
+                                 found[order[:n - least_overlap(n, similarity) + 1 if n else 0]].view(np.int64),
+                                 profile(found)))
+                out = pd.DataFrame(rows, columns=["class", "n_shingles", "prefix", "profile"])
+                out.insert(0, "doc_id", part["doc_id"].to_numpy())
+                yield out
 
-    return docs.mapInPandas(run, f"doc_id {kind}, class long, n_shingles long, prefix array<long>")
+    return docs.mapInPandas(run, f"doc_id {kind}, class long, n_shingles long, prefix array<long>, profile binary")
 
 
 def shared_prefixes(sets: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
-    """``token``, ``class`` and ``n``: the prefix n-grams that more than one class has, and these classes.
+    """``token``, ``class``, ``n`` and ``place``: the prefix n-grams that more than one class has, with the
+    size of each such class and the n-gram's place in its order.
 
     Tasks exchange arrays, not a row for each n-gram; each first drops its own copies.
     """
@@ -121,12 +141,13 @@ def shared_prefixes(sets: DataFrame, rows_per_task: int = 1_000_000) -> DataFram
             order = np.argsort(task, kind="stable")
             cuts = np.flatnonzero(np.diff(task[order])) + 1
             columns = {"token": tokens, "class": np.repeat(batch["class"].to_numpy(), sizes),
-                       "n": np.repeat(batch["n_shingles"].to_numpy(), sizes)}
+                       "n": np.repeat(batch["n_shingles"].to_numpy(), sizes),
+                       "place": np.concatenate([np.arange(k) for k in sizes])}
             yield pd.DataFrame({"task": task[order][np.r_[0, cuts]].astype(np.int64)}
                                | {k: np.split(v[order], cuts) for k, v in columns.items()})
 
     def match(parts: pd.DataFrame) -> pd.DataFrame:
-        rows = pd.DataFrame({k: np.concatenate(list(parts[k])) for k in ("token", "class", "n")})
+        rows = pd.DataFrame({k: np.concatenate(list(parts[k])) for k in ("token", "class", "n", "place")})
         rows = rows.iloc[np.lexsort((rows["class"], rows["token"]))]
         token, owner = rows["token"].to_numpy(), rows["class"].to_numpy()
         rows = rows[np.r_[True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])]]
@@ -134,17 +155,15 @@ def shared_prefixes(sets: DataFrame, rows_per_task: int = 1_000_000) -> DataFram
         return rows[same[1:] | same[:-1]]
 
     dealt = sets.select("class", "n_shingles", "prefix").mapInPandas(
-        deal, "task long, token array<long>, class array<long>, n array<long>")
-    return dealt.groupBy("task").applyInPandas(match, "token long, class long, n long")
+        deal, "task long, token array<long>, class array<long>, n array<long>, place array<long>")
+    return dealt.groupBy("task").applyInPandas(match, "token long, class long, n long, place long")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
     """The pairs of classes (``a``, ``b``) whose whole texts are similar enough."""
-    pairs = reliable(pairs)
     needed = pairs.select("a").union(pairs.select("b")).distinct().join(owners, F.col("a") == F.col("class"))
     needed = reliable(needed.select("class", F.col("owner_id")))
     texts = docs.join(checked_broadcast(needed), F.col("doc_id") == F.col("owner_id")).select("class", "text")
-    texts = reliable(texts.dropDuplicates(["class"]))
     side = lambda k: texts.select(F.col("class").alias(k), F.col("text").alias(f"text_{k}"))
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,37 +195,43 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: tup
     owners = sets.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("owner_id"))
     shared = reliable(shared_prefixes(sets))
 
-    # Round 1: each class against the hubs of its lists. A class without a hub of its own is one itself.
-    shares = shared.groupBy("class").agg(F.count("*").alias("shares"), F.first("n").alias("n"),
-                                         F.collect_list("token").alias("tokens"))
-    shares = reliable(shares)
-    ranked = shared.join(shares.select("class", "shares"), "class")
-    hubs = ranked.groupBy("token").agg(F.max(F.struct("shares", "class", "n")).alias("hub"))
-    cells = reliable(shared.join(hubs, "token").select(
-        F.col("hub.class").alias("hub"), F.col("hub.n").alias("hub_n"), "class", "n").distinct())
+    # Round 1: each class against the hubs of its lists.
     low, high = similarity
-    near = F.least("n", "hub_n") * high >= F.greatest("n", "hub_n") * low
-    stars = cells.where(near & (F.col("hub") != F.col("class"))).select(
-        F.least("hub", "class").alias("a"), F.greatest("hub", "class").alias("b")).distinct()
+    shares = reliable(shared.groupBy("class").agg(F.count("*").alias("shares"), F.collect_list("token").alias("tokens")))
+    hubs = (shared.join(shares.drop("tokens"), "class").groupBy("token")
+            .agg(F.max(F.struct("shares", "class", "n", "place")).alias("hub")))
+    # A shared n-gram leaves only what stands before it in both sets, and what stands behind it in both.
+    most = (1 + F.least("place", "hub.place")
+            + F.least(F.col("n") - F.col("place"), F.col("hub.n") - F.col("hub.place")) - 1)
+    cells = reliable(shared.join(hubs, "token")
+                     .groupBy(F.col("hub.class").alias("hub"), "class")
+                     .agg(F.min(most * (low + high) >= (F.col("n") + F.col("hub.n")) * low).alias("possible")))
+    profiles = reliable(sets.select("class", "profile").join(checked_broadcast(shares.select("class")), "class", "left_semi")
+                        .groupBy("class").agg(F.first("profile").alias("profile")))
+
+    @F.pandas_udf("boolean")
+    def allowed(a: pd.Series, b: pd.Series) -> pd.Series:
+        one, two = as_profiles(a), as_profiles(b)
+        return pd.Series(most_common(one, two) * (low + high) >= (one.sum(axis=1) + two.sum(axis=1)) * low)
+
+    stars = reliable(cells.where(F.col("possible") & (F.col("hub") != F.col("class")))
+                     .select(F.least("hub", "class").alias("a"), F.greatest("hub", "class").alias("b")).distinct()
+                     .join(profiles.toDF("a", "profile_a"), "a").join(profiles.toDF("b", "profile_b"), "b")
+                     .where(allowed("profile_a", "profile_b")).select("a", "b"))
     links = verified(stars, texts, owners, words, similarity)
     joined = connected_components(links)
 
     # Round 2: pairs of a cell that are still in different components.
-    label = F.coalesce("component", F.col("class"))
     labelled = (cells.select("hub", "class").join(joined, F.col("class") == F.col("node"), "left")
-                .select("hub", "class", label.alias("label")))
+                .select("hub", "class", F.coalesce("component", F.col("class")).alias("label")))
     mixed = labelled.groupBy("hub").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l < m")
-    open_cells = (labelled.join(mixed.select("hub"), "hub").join(shares.drop("shares"), "class"))
+    open_cells = labelled.join(mixed.select("hub"), "hub").join(profiles, "class").join(shares.drop("shares"), "class")
 
-    def cross(cell: pd.DataFrame) -> pd.DataFrame:
-        out = [np.empty((0, 2), np.int64)]
-        for (_, row, column), tile in cell.groupby(["hub", "row_tile", "column_tile"], sort=False):
-            if tile["label"].nunique() > 1:
-                out.append(_open_pairs(tile, row, column, similarity))
-        return pd.DataFrame(np.concatenate(out), columns=["a", "b"])
+    def cross(rows: pd.DataFrame) -> pd.DataFrame:
+        return _open_pairs(rows, similarity)
 
     rest = tiled(open_cells, "hub", "class").groupBy("task").applyInPandas(cross, "a long, b long").distinct()
-    more = verified(rest.join(stars, ["a", "b"], "left_anti"), texts, owners, words, similarity)
+    more = verified(reliable(rest.join(stars, ["a", "b"], "left_anti")), texts, owners, words, similarity)
     final = connected_components(links.union(more))
 
     placed = (sets.select("doc_id", "class", "n_shingles").join(final, F.col("class") == F.col("node"), "left")
@@ -217,31 +242,29 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: tup
     return placed.join(found, "label", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 
 
-def _open_pairs(tile: pd.DataFrame, row: int, column: int, similarity: tuple[int, int]) -> np.ndarray:
-    """Pairs of a tile that are in different components and could still be similar enough."""
-    one, two = tile[tile["part"] == row], tile[tile["part"] == column]
-    common = np.zeros((len(one), len(two)), np.int32)
-    places = []
-    for side in (one, two):
-        tokens = np.concatenate(list(side["tokens"])) if len(side) else np.empty(0, np.int64)
-        owner = np.repeat(np.arange(len(side)), side["tokens"].map(len).to_numpy(dtype=np.int64))
-        order = np.argsort(tokens, kind="stable")
-        values, starts = np.unique(tokens[order], return_index=True)
-        places.append((values, np.split(owner[order], starts[1:])))
-    _, at_one, at_two = np.intersect1d(places[0][0], places[1][0], assume_unique=True, return_indices=True)
-    for i, j in zip(at_one, at_two):
-        common[places[0][1][i][:, None], places[1][1][j]] += 1
+def _open_pairs(rows: pd.DataFrame, similarity: tuple[int, int]) -> pd.DataFrame:
+    """Pairs within each tile that are in different components and could still be similar enough."""
     low, high = similarity
-    n, m = one["n"].to_numpy()[:, None], two["n"].to_numpy()
-    rest = np.maximum(least_overlap(n, similarity), least_overlap(m, similarity)) - 1
-    ids, other = one["class"].to_numpy()[:, None], two["class"].to_numpy()
-    could = ((common > 0) & (one["label"].to_numpy()[:, None] != two["label"].to_numpy())
-             & ((common + rest) * (low + high) >= (n + m) * low))
-    if row == column:
-        could &= ids < other
-    i, j = np.nonzero(could)
-    pairs = np.stack([ids[i, 0], other[j]], axis=1)
-    return np.sort(pairs, axis=1)
+    ids, labels, part = (rows[c].to_numpy() for c in ("class", "label", "part"))
+    profiles = as_profiles(rows["profile"])
+    sizes = profiles.sum(axis=1)
+    prefixes = [set(t) for t in rows["tokens"]]
+    behind = least_overlap(sizes, similarity) - 1  # n-grams behind the prefix
+    one, two = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for (_, row, column), tile in rows.groupby(["hub", "row_tile", "column_tile"]).indices.items():
+        mates = tile[part[tile] == column]
+        for i in tile[part[tile] == row]:
+            others = mates[(labels[mates] != labels[i]) & ((ids[mates] > ids[i]) | (row != column))]
+            if len(others):
+                needed = (sizes[others] + sizes[i]) * low
+                could = most_common(profiles[others], profiles[i]) * (low + high) >= needed
+                others, needed = others[could], needed[could]
+                common = np.fromiter((len(prefixes[i] & prefixes[j]) for j in others), np.int64, len(others))
+                could = (common + np.maximum(behind[others], behind[i])) * (low + high) >= needed
+                two.append(ids[others[could]])
+                one.append(np.full(len(two[-1]), ids[i]))
+    a, b = np.concatenate(one), np.concatenate(two)
+    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
