@@ -207,17 +207,20 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: tup
                      .groupBy(F.col("hub.class").alias("hub"), "class")
                      .agg(F.min(most * (low + high) >= (F.col("n") + F.col("hub.n")) * low).alias("possible")))
     profiles = reliable(sets.select("class", "profile").join(checked_broadcast(shares.select("class")), "class", "left_semi")
-                        .groupBy("class").agg(F.first("profile").alias("profile")))
+                        .groupBy("class").agg(F.first("profile").alias("profile")).join(shares.drop("shares"), "class"))
 
     @F.pandas_udf("boolean")
-    def allowed(a: pd.Series, b: pd.Series) -> pd.Series:
+    def allowed(a: pd.Series, b: pd.Series, common: pd.Series) -> pd.Series:
         one, two = as_profiles(a), as_profiles(b)
-        return pd.Series(most_common(one, two) * (low + high) >= (one.sum(axis=1) + two.sum(axis=1)) * low)
+        n, m = one.sum(axis=1), two.sum(axis=1)
+        behind = np.maximum(least_overlap(n, similarity), least_overlap(m, similarity)) - 1
+        return pd.Series(np.minimum(most_common(one, two), common + behind) * (low + high) >= (n + m) * low)
 
     stars = reliable(cells.where(F.col("possible") & (F.col("hub") != F.col("class")))
                      .select(F.least("hub", "class").alias("a"), F.greatest("hub", "class").alias("b")).distinct()
-                     .join(profiles.toDF("a", "profile_a"), "a").join(profiles.toDF("b", "profile_b"), "b")
-                     .where(allowed("profile_a", "profile_b")).select("a", "b"))
+                     .join(profiles.toDF("a", "profile_a", "tokens_a"), "a").join(profiles.toDF("b", "profile_b", "tokens_b"), "b")
+                     .where(allowed("profile_a", "profile_b", F.size(F.array_intersect("tokens_a", "tokens_b"))))
+                     .select("a", "b"))
     links = verified(stars, texts, owners, words, similarity)
     joined = connected_components(links)
 
@@ -225,7 +228,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: tup
     labelled = (cells.select("hub", "class").join(joined, F.col("class") == F.col("node"), "left")
                 .select("hub", "class", F.coalesce("component", F.col("class")).alias("label")))
     mixed = labelled.groupBy("hub").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l < m")
-    open_cells = labelled.join(mixed.select("hub"), "hub").join(profiles, "class").join(shares.drop("shares"), "class")
+    open_cells = labelled.join(mixed.select("hub"), "hub").join(profiles, "class")
 
     def cross(rows: pd.DataFrame) -> pd.DataFrame:
         return _open_pairs(rows, similarity)
