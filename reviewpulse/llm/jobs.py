@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewpulse.llm import byte_bpe, exact_dedup, personal_data, shingle_join, source_mix
+from reviewpulse.llm import (byte_bpe, exact_dedup, page_text, personal_data, shingle_join, source_mix, toxicity,
+                             vector_dedup)
 from reviewpulse.tables import read_table
 
 
@@ -31,3 +32,18 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the group of documents that share at least 75% of their five-word n-grams."""
     return shingle_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each web page, the text of its article."""
+    return page_text.extract(read_table(spark, tables_dir, "pages"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, its toxicity score by a model of the labels that aren't held out."""
+    return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each vector, how many others have a cosine of at least 0.9 with it, and its group."""
+    return vector_dedup.linked_vectors(read_table(spark, tables_dir, "embeddings"))
