@@ -120,7 +120,9 @@ def main_text(page: str | None, weights: Weights) -> str:
     found = list(pieces(page or ""))
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for i, p in enumerate(found):
-        if p.tag:
+        if p.article and p.aside:
+            pass  # a box inside the article neither ends nor extends it
+        elif p.tag:
             total += weights.tags.get(p.tag, weights.tag)
         else:
             total += len(p.text.split()) * (weights.aside if p.aside else weights.words.get(p.element, weights.word))
