@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 instants with an optional fraction and a zone ('Z' or '+00:00').
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS][.SS][.S]XXX"
+ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX"
 
 
 def col_of(c: str | Column) -> Column:
@@ -59,8 +59,8 @@ def iso_utc(c: str | Column) -> Column:
 
 
 def parse_instant(c: str | Column) -> Column:
-    """An ISO-8601 text with zone as a timestamp; anything else gives null."""
-    return F.try_to_timestamp(col_of(c), F.lit(ISO_INSTANT))
+    """An ISO-8601 text with zone as a timestamp, cut to microseconds; anything else gives null."""
+    return F.try_to_timestamp(F.regexp_replace(col_of(c), r"(\.\d{6})\d+", "$1"), F.lit(ISO_INSTANT))
 
 
 def payload_text(value: str | Column) -> Column:
@@ -71,16 +71,22 @@ def payload_text(value: str | Column) -> Column:
 def is_json(text: str | Column) -> Column:
     """True when ``text`` is one well-formed JSON value of any kind.
 
-    Wrapping the text in brackets turns any single JSON value into a one-element
-    array, which the JSON reader parses; broken text or trailing junk fails.
+    The text becomes the first element of an array with a known last one, so text that closes the
+    array itself, trailing junk and broken text all fail. NaN and Infinity are not JSON.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), col_of(text), F.lit("]")), "array<string>")
-    return wrapped.isNotNull() & (F.size(wrapped) == 1)
+    wrapped = F.from_json(F.concat(F.lit("["), col_of(text), F.lit(',"end"]')), "array<string>",
+                          {"allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(wrapped) == 2) & F.get(wrapped, F.lit(1)).eqNullSafe(F.lit("end")), F.lit(False))
+
+
+def to_number(text: Column) -> Column:
+    """A decimal number, as in JSON, as a double; other text, such as ``NaN`` or ``4d``, gives null."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def to_whole(text: Column) -> Column:
     """A JSON number or numeric string as a whole number, else null."""
-    as_double = text.try_cast("double")
+    as_double = to_number(text)
     return F.coalesce(
         text.try_cast("bigint"),
         F.when(as_double == F.floor(as_double), as_double.try_cast("bigint")),

@@ -1,9 +1,4 @@
-"""Arrow-batched helpers: term bucketing with 32-bit MurmurHash3 (x86 variant, seed 42) of UTF-8 bytes.
-
-This is the hash that Spark ML's ``HashingTF`` applies to string terms, so a
-bucket computed here equals the feature index the rating model uses.  It runs
-as a vectorised pandas UDF over distinct terms only.
-"""
+"""Arrow-batched helpers for values that Spark SQL cannot express."""
 
 from __future__ import annotations
 
@@ -16,59 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Python workers receive these helpers by value, so the package need not be
-# installed on executors for the two UDFs below.
+# installed on executors for the UDF below.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_C1 = 0xCC9E2D51
-_C2 = 0x1B873593
-_MASK = 0xFFFFFFFF
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _MASK
-
-
-def _mix_k(k: int) -> int:
-    k = (k * _C1) & _MASK
-    k = _rotl(k, 15)
-    return (k * _C2) & _MASK
-
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Standard MurmurHash3 x86 32-bit hash as a signed integer."""
-    h = seed & _MASK
-    n = len(data)
-    whole = n - n % 4
-    for i in range(0, whole, 4):
-        h ^= _mix_k(int.from_bytes(data[i:i + 4], "little"))
-        h = _rotl(h, 13)
-        h = (h * 5 + 0xE6546B64) & _MASK
-    tail = data[whole:]
-    if tail:
-        h ^= _mix_k(int.from_bytes(tail, "little"))
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-def term_bucket(term: str, num_buckets: int) -> int:
-    return murmur3_32(term.encode("utf-8")) % num_buckets
-
-
-def bucket_column(terms: Column, num_buckets: int) -> Column:
-    """The hashed bucket of each term, ``0 .. num_buckets - 1``."""
-
-    @F.pandas_udf("int")
-    def _buckets(s: pd.Series) -> pd.Series:
-        return s.map(lambda t: None if t is None else term_bucket(t, num_buckets)).astype("Int32")
-
-    return _buckets(terms)
-
-
 def format_value(v) -> str:
     """Shortest plain decimal that reads back as the same double; NaN is 'NaN'."""
     if v is None or np.isnan(v):

@@ -76,10 +76,11 @@ def decode_ratings(envelopes: DataFrame) -> DataFrame:
     minus sensor time in whole milliseconds; ``review_length`` counts code points.
     """
     parsed = F.from_json(payload_text("value"), RATED_FIELDS)
+    rating = parsed.getField("rating")
     d = envelopes.select(
         "partition", "offset",
         parsed.getField("review").alias("review"),
-        parsed.getField("rating").alias("rating"),
+        F.when(F.abs(rating) < float("inf"), rating).alias("rating"),
         parse_instant(parsed.getField("sensor_time")).alias("sensor_time"),
         F.col("timestamp").alias("processing_time"),
     )

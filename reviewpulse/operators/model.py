@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, VectorSlicer
+from pyspark.ml.feature import IDF, HashingTF, VarianceThresholdSelector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,31 +53,19 @@ def build_pipeline(text_col: str = "review", label_col: str = "label",
                             classifier(label_col, params)])
 
 
-# Training rows per partition.  Each optimizer step ships one dense gradient of
-# classes x features doubles per partition, so partitions follow the data size
-# instead of the input file layout.
-ROWS_PER_TRAINING_PARTITION = 250_000
-
-
 def train(df: DataFrame, text_col: str = "review", label_col: str = "rating",
           params: ModelParams = ModelParams()) -> PipelineModel:
     """Fit the pipeline on rows with text and label; the label is the class index."""
     data = (df.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
             .select(text_col, F.col(label_col).cast("double").alias("label")))
-    n = data.count()
-    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
-    data = data.repartition(parts) if parts > 1 else data.coalesce(1)
-    features = feature_pipeline(text_col, params).fit(data)
-    # Buckets that no training review uses have zero variance, so the regression
-    # gives them zero weight anyway; fitting over the used buckets only solves the
-    # same problem with vocabulary-sized instead of bucket-sized gradients.  The
-    # list comes from the fitted IDF (one count per bucket, already on the driver).
-    doc_freq = features.stages[-1].docFreq
-    used = [i for i, d in enumerate(doc_freq) if d > 0] or [0]
-    slicer = VectorSlicer(inputCol="features", outputCol="used_features", indices=used)
-    lr = classifier("label", params, features_col="used_features").fit(
-        slicer.transform(features.transform(data)))
-    return PipelineModel(stages=[*features.stages, slicer, lr])
+    pipeline = feature_pipeline(text_col, params).fit(data)
+    features = pipeline.transform(data).select("label", "features").persist()
+    # Buckets that no training review uses have zero variance, so the regression gives them zero
+    # weight anyway. Without them, gradients have the size of the vocabulary.
+    used = VarianceThresholdSelector(featuresCol="features", outputCol="used_features", varianceThreshold=0.0).fit(features)
+    lr = classifier("label", params, features_col="used_features").fit(used.transform(features))
+    features.unpersist()
+    return PipelineModel(stages=[*pipeline.stages, used, lr])
 
 
 def score(model: PipelineModel | None, df: DataFrame, text_col: str = "review",

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.functions.udfs import bucket_column
-
 # Punctuation that may stick to a gap between tokens: , ! ? " ' ` : ; . and U+2014 to U+201D.
 PUNCTUATION = ",!?\"'`:;.\\u2014-\\u201D"
 # Whitespace that separates tokens: space, tab, newline, vertical tab, form feed, carriage return.
@@ -55,15 +53,13 @@ def hashed_counts(df: DataFrame, id_col: str = "review_id", col: str = "tokens",
                   num_buckets: int = NUM_FEATURES) -> DataFrame:
     """``id, bucket, count``: tokens per hashed bucket, one row per non-empty bucket.
 
-    Buckets are computed once per distinct token and joined back, so the hash
-    helper runs on the vocabulary, not on every occurrence.
+    The buckets are the feature numbers of the rating model. A row of ``df`` is one document.
     """
-    occ = df.select(id_col, F.explode(col).alias("token"))
-    per_token = occ.groupBy(id_col, "token").agg(F.count(F.lit(1)).alias("count"))
-    vocab = per_token.select("token").distinct()
-    buckets = vocab.withColumn("bucket", bucket_column(F.col("token"), num_buckets))
-    return (per_token.join(buckets, "token")
-            .groupBy(id_col, "bucket").agg(F.sum("count").alias("count")))
+    vectors = HashingTF(inputCol=col, outputCol="_counts", numFeatures=num_buckets).transform(df.select(id_col, col))
+    sparse = F.unwrap_udt("_counts")
+    entries = F.explode(F.arrays_zip(sparse["indices"].alias("bucket"), sparse["values"].alias("count")))
+    return (vectors.select(id_col, entries.alias("_e"))
+            .select(id_col, F.col("_e.bucket").alias("bucket"), F.col("_e.count").cast("long").alias("count")))
 
 
 def idf_weights(counts: DataFrame, num_docs: int | DataFrame) -> DataFrame:

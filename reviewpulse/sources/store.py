@@ -45,8 +45,11 @@ def write_once(df: DataFrame, path: str) -> bool:
 
     Only an unfinished attempt of the same write (no success marker) is
     replaced, so a repeated batch never doubles and finished output is kept.
+    ``df`` is computed even then: a stream commits the state of a batch only if
+    the batch runs, also when it is repeated after a stop.
     """
     if is_complete(df.sparkSession, path):
+        df.write.format("noop").mode("overwrite").save()
         return False
     df.write.mode("overwrite").parquet(path)
     return True

@@ -50,7 +50,8 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format("kafka").options(**self.reader_options()).load()
 
-    def append(self, messages: DataFrame) -> None:
+    def append(self, messages: DataFrame, batch: int | None = None) -> None:
+        """Send messages; delivery is at least once, so a repeated ``batch`` is sent again."""
         (messages.select("key", "value").write.format("kafka")
          .options(**self.writer_options()).save())
 

@@ -204,3 +204,19 @@ def test_published_timestamps_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert v == {"window_start": "2024-01-01T00:00:30.123Z", "count": 1}
+
+
+def test_non_json_numbers_and_texts_are_not_accepted(spark):
+    from reviewpulse.functions import columns as FC
+    texts = ["1", '{"a": 1}', "null", "1] x", "NaN", "[1", "4d", "1e3f", "-2.5e1", "Infinity", "7 8"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", FC.is_json("t").alias("json"), FC.to_number(F.col("t")).alias("number")).collect()
+    assert {r["t"] for r in rows if r["json"]} == {"1", '{"a": 1}', "null", "-2.5e1"}
+    assert {r["t"]: r["number"] for r in rows if r["number"] is not None} == {"1": 1.0, "-2.5e1": -25.0}
+
+
+def test_sensor_times_may_have_any_fraction(spark):
+    from reviewpulse.functions import columns as FC
+    texts = [f"2024-03-04T05:06:07.{'123456789'[:n]}Z" for n in range(1, 10)]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(FC.parse_instant("t").alias("ts")).collect()
+    assert [r["ts"].microsecond for r in rows] == [int("123456789"[:n][:6].ljust(6, "0")) for n in range(1, 10)]

@@ -1,6 +1,7 @@
 """Streams over several batches and a restart give the batch results."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -32,12 +33,12 @@ def publish(spark, part_dirs, target):
     for d in part_dirs:
         for f in os.listdir(d):
             if f.endswith(".parquet"):
-                os.link(os.path.join(d, f), os.path.join(target, os.path.basename(d) + "-" + f))
+                shutil.copyfile(os.path.join(d, f), os.path.join(target, os.path.basename(d) + "-" + f))
 
 
 def copy_config(tables, out, names):
     for n in names:
-        os.link(f"{tables}/{n}.parquet", f"{out}/{n}.parquet")
+        shutil.copyfile(f"{tables}/{n}.parquet", f"{out}/{n}.parquet")
 
 
 def test_window_statistics_stream_across_restart(spark, tables, scratch):
@@ -165,7 +166,7 @@ def test_alert_stream_follows_silent_series(spark, tables, scratch):
     rows += [("up", {"instance": "b", "job": "j"}, t0 + dt.timedelta(seconds=s), 1.0) for s in range(0, 301, 15)]
     schema = "metric string, labels map<string,string>, ts timestamp, value double"
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/t/metric_samples.parquet")
-    os.link(f"{tables}/alert_rules.parquet", f"{scratch}/t/alert_rules.parquet")
+    shutil.copyfile(f"{tables}/alert_rules.parquet", f"{scratch}/t/alert_rules.parquet")
     s = SA.evaluate_alerts_stream(spark, f"{scratch}/t")
     rules = A.rules_from_rows(spark.read.parquet(f"{tables}/alert_rules.parquet").collect())
     b = A.evaluate(spark.read.parquet(f"{scratch}/t/metric_samples.parquet"), rules)

@@ -1,19 +1,24 @@
 """Tokens, stop words and hashed counts over the review table against a plain-Python version."""
 
+import functools
 import re
 from collections import Counter
 
 import pytest
 
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 
-from reviewpulse.functions.udfs import term_bucket
 from reviewpulse.plans import reviews as R
 
 PUNCT = ",!?\"'`:;.—-”"
 GAP = re.compile(f"(?:['’]s)?[{PUNCT}]*[ \t\n\x0b\f\r]+[{PUNCT}]*")
 
 
+@functools.cache
+def term_bucket(term, buckets):
+    return HashingTF(numFeatures=buckets).indexOf(term)
+
+
 def utf16_len(s):
     return len(s.encode("utf-16-le")) // 2
 
