@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewpulse.llm import (byte_bpe, exact_dedup, page_text, personal_data, shingle_join, source_mix, toxicity,
-                             vector_dedup)
+from reviewpulse.llm import (byte_bpe, exact_dedup, page_text, personal_data, quality, shingle_join, source_mix,
+                             toxicity, vector_dedup)
 from reviewpulse.tables import read_table
 
 
@@ -47,3 +47,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each vector, how many others have a cosine of at least 0.9 with it, and its group."""
     return vector_dedup.linked_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, its expected quality grade and whether it is kept; held-out labels aren't learned."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    return quality.quality_scores(docs, quality.fit(docs, labels.where(~toxicity.held_out(labels["doc_id"]))))
