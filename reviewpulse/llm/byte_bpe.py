@@ -9,9 +9,10 @@ aggregates them in order.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import duckdb
 import numpy as np
@@ -159,6 +160,27 @@ class WordEncoder:
         return out
 
 
+#: What this worker process keeps from one task to the next: by use, the digest of the ranks and the object.
+_KEPT: dict[str, tuple[str, object]] = {}
+
+
+def _kept(use: str, digest: str, make: Callable[[], object]) -> object:
+    """The object that an earlier task of this process made for the same ranks, or else a new one."""
+    if _KEPT.get(use, ("",))[0] != digest:
+        _KEPT[use] = digest, make()
+    return _KEPT[use][1]
+
+
+def _digest(ranks: dict[bytes, int]) -> str:
+    return hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
+
+
+def _vocabulary(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
+    # One character for each byte, as DuckDB joins strings but not byte strings.
+    return _database(vocabulary=pa.table({
+        "token": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]}))
+
+
 def _slices(sizes: list[int], limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes add up to about ``limit``; a larger item has its own."""
     start = total = 0
@@ -181,10 +203,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
     No special tokens: their strings are ordinary text. A row for each row of ``docs``.
     """
+    digest = _digest(ranks)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or WordEncoder(ranks)
+            encoder = _kept("encode", digest, lambda: WordEncoder(ranks))
             sizes = pa.compute.utf8_length(batch["text"]).to_pylist()
             for part in _slices(sizes, SLICE_CHARS):
                 rows = batch.slice(part.start, part.stop - part.start)
@@ -197,12 +220,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded``, the bytes that the ids stand for; empty for a null or empty array."""
+    digest = _digest(ranks)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        con = None
         for batch in batches:
-            # One character for each byte, as DuckDB joins strings but not byte strings.
-            con = con or _database(vocabulary=pa.table({
-                "token": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]}))
+            con = _kept("decode", digest, lambda: _vocabulary(ranks))
             sizes = pa.compute.fill_null(pa.compute.list_value_length(batch["ids"]), 0).to_pylist()
             for part in _slices(sizes, SLICE_TOKENS):
                 rows = batch.slice(part.start, part.stop - part.start)
