@@ -27,7 +27,7 @@ from reviewpulse.llm.common import id_and_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters that a task encodes at a time, tokens that it decodes at a time, and words that it remembers.
-SLICE_CHARS, SLICE_TOKENS, KEPT_WORDS = 2_000_000, 1_000_000, 300_000
+SLICE_CHARS, SLICE_TOKENS, KEPT_WORDS = 700_000, 400_000, 200_000
 #: From this length on, all equal pairs of a word are contracted at once where the order can't matter.
 LONG_WORD = 64
 
