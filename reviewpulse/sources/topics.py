@@ -2,8 +2,9 @@
 
 Both carry the same envelope ``key binary, value binary, topic string,
 partition int, offset long, timestamp timestamp, timestampType int``.  A
-folder topic stores each append under its own ``batch=<n>`` folder; offsets
-grow with the batch number, so readers see Kafka-like ordering.
+folder topic stores each append under its own folder, named by its first
+offset, its producer and the producer's batch number.  Offsets go on after the
+newest append, so readers see Kafka-like ordering.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ ENVELOPE = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-_OFFSET_BATCH_SHIFT = 48
+# Offsets set aside for an append that stopped before its end and may be repeated.
+_UNFINISHED_OFFSETS = 1 << 43
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format("kafka").options(**self.reader_options()).load()
 
-    def append(self, messages: DataFrame, batch: int | None = None) -> None:
+    def append(self, messages: DataFrame, batch: int | None = None, producer: str = "") -> None:
         """Send messages; delivery is at least once, so a repeated ``batch`` is sent again."""
         (messages.select("key", "value").write.format("kafka")
          .options(**self.writer_options()).save())
@@ -58,7 +60,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet envelopes in ``path``; one writer at a time."""
+    """A topic kept as Parquet envelopes in ``path``; any producers, appending one at a time."""
 
     path: str
     name: str
@@ -73,38 +75,47 @@ class FolderTopic:
             r = r.option("maxFilesPerTrigger", max_files)
         return r.parquet(self.path).select(*ENVELOPE.names)
 
-    def _next_batch(self, spark: SparkSession) -> int:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            return 0
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
-        ids = [int(n.split("=", 1)[1]) for n in names if n.startswith("batch=")]
-        return max(ids) + 1 if ids else 0
+    def _appends(self, spark: SparkSession) -> list[str]:
+        from reviewpulse.sources.store import _subfolders
+        return _subfolders(spark, self.path, "batch=")
 
-    def envelopes(self, messages: DataFrame, batch: int) -> DataFrame:
-        """Wrap ``key`` and ``value`` (text or binary) into envelopes of batch ``batch``."""
+    def _next_offset(self, spark: SparkSession, names: list[str]) -> int:
+        from reviewpulse.sources.store import is_complete
+        if not names:
+            return 0
+        start = max(_first_offset(n) for n in names)
+        newest = [f"{self.path}/{n}" for n in names if _first_offset(n) == start]
+        if not all(is_complete(spark, path) for path in newest):
+            return start + _UNFINISHED_OFFSETS
+        last = spark.read.schema(ENVELOPE).parquet(*newest).agg(F.max("offset")).first()[0]
+        return start if last is None else last + 1
+
+    def envelopes(self, messages: DataFrame, first_offset: int) -> DataFrame:
+        """Wrap ``key`` and ``value`` (text or binary) into envelopes from ``first_offset`` on."""
         key = F.col("key").cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")
         value = F.col("value").cast("binary")
-        base = F.lit(batch).cast("long") * F.lit(1 << _OFFSET_BATCH_SHIFT)
         part = F.pmod(F.xxhash64(F.coalesce(key, value)), F.lit(self.partitions)).cast("int")
         ts = F.col("timestamp") if "timestamp" in messages.columns else F.current_timestamp()
         return messages.select(
             key.alias("key"), value.alias("value"), F.lit(self.name).alias("topic"),
-            part.alias("partition"), (base + F.monotonically_increasing_id()).alias("offset"),
+            part.alias("partition"), (F.lit(first_offset) + F.monotonically_increasing_id()).alias("offset"),
             ts.cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
 
-    def append(self, messages: DataFrame, batch: int | None = None) -> int:
-        """Append messages as one batch; a batch number already written is kept, not doubled."""
+    def append(self, messages: DataFrame, batch: int | None = None, producer: str = "") -> int:
+        """Append messages as one batch of ``producer``; one already written is kept, not doubled.
+
+        Batches are told apart by producer and number. Without a number, the batch is a new one.
+        """
         from reviewpulse.sources.store import write_once
         spark = messages.sparkSession
-        if batch is not None:
-            write_once(self.envelopes(messages, batch), f"{self.path}/batch={batch}")
-            return batch
-        b = self._next_batch(spark)
-        # A concurrent writer may have taken the number: move on rather than skip the data.
-        while not write_once(self.envelopes(messages, b), f"{self.path}/batch={b}"):
-            b += 1
-        return b
+        names = self._appends(spark)
+        own = {int(n.rsplit("-", 1)[1]): n for n in names if n.split("-", 1)[1].rsplit("-", 1)[0] == producer}
+        if batch is None:
+            batch = max(own, default=-1) + 1
+        name = own.get(batch) or f"batch={self._next_offset(spark, names):019d}-{producer}-{batch}"
+        write_once(self.envelopes(messages, _first_offset(name)), f"{self.path}/{name}")
+        return batch
+
+
+def _first_offset(name: str) -> int:
+    return int(name.removeprefix("batch=").split("-", 1)[0])

@@ -22,9 +22,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from reviewpulse.operators import alerts as A
 from reviewpulse.operators.series import LOOKBACK_S, STEP_S, label_text, series_key
 from reviewpulse.plans.alerts import rules as load_rules
-from reviewpulse.sources.store import write_once
 from reviewpulse.storage import work_path
-from reviewpulse.streaming.sinks import all_batches, batch_folder, run_until_caught_up
+from reviewpulse.streaming.sinks import all_batches, run_until_caught_up, write_batch
 from reviewpulse.tables import stream_table
 
 # The per-series tracker below runs in Python workers; ship it by value.
@@ -141,7 +140,7 @@ def evaluate_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str |
         d = d.select("alert", "labels", "ts", "active_since",
                      F.when(F.col("_held") < hold, "pending").otherwise("firing").alias("state"),
                      sev.alias("severity"), summ.alias("summary"), desc.alias("description"))
-        write_once(d, batch_folder(out, batch_id))
+        write_batch(d, out, batch_id)
 
     q = (tracked.writeStream.queryName("alerts").outputMode("append")
          .option("checkpointLocation", ckpt).foreachBatch(emit)

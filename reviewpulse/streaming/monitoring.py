@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from reviewpulse.operators import series as S
 from reviewpulse.plans.panels import REVIEW_PANELS, review_panels
-from reviewpulse.plans.statistics import gauge_and_counter_samples
-from reviewpulse.sources.store import SampleStore
 from reviewpulse.sources.topics import FolderTopic
 from reviewpulse.storage import work_path
-from reviewpulse.streaming.jobs import score_review_stream, window_statistics_from
-from reviewpulse.tables import read_table
+from reviewpulse.streaming.jobs import (export_review_gauges_stream, score_review_stream,
+                                        window_statistics_from)
 
 
 def end_to_end_review_monitoring(spark: SparkSession, tables_dir: str,
@@ -32,11 +30,9 @@ def end_to_end_review_monitoring(spark: SparkSession, tables_dir: str,
                         rated_topic=rated)
     window_statistics_from(spark, rated.read_stream(spark), f"{base}/windows",
                            f"{base}/checkpoints/windows", topic=statistics)
-    samples = gauge_and_counter_samples(statistics.read(spark),
-                                        read_table(spark, tables_dir, "scrape_targets"))
-    store = SampleStore(f"{base}/samples")
-    store.append(samples)
-    stored = store.read(spark).where(F.col("metric").isin(list(REVIEW_PANELS.values())))
+    samples = export_review_gauges_stream(spark, tables_dir, f"{base}/samples", f"{base}/checkpoints/samples",
+                                          source=statistics.read_stream(spark))
+    stored = samples.where(F.col("metric").isin(list(REVIEW_PANELS.values())))
     # Draw up to the first grid instant at or after the newest exported sample.
     step_us = S.STEP_S * 1_000_000
     newest = stored.agg(F.max(F.unix_micros("ts")).alias("m")).first()["m"] or 0

@@ -2,8 +2,11 @@
 
 ``foreachBatch`` sinks write each micro-batch to a folder named by its batch
 id, once: a batch retried after a failure keeps the finished output of the
-earlier attempt, or replaces an unfinished one, and never doubles it.  Complete-mode jobs re-emit every window each batch; the
-newest batch folder is then the whole result.
+earlier attempt, or replaces an unfinished one, and never doubles it.  Complete-mode jobs re-emit
+every window each batch; the newest batch folder is then the whole result.
+
+Batch ids count from zero for every new checkpoint, so an output folder belongs to the stream that
+first wrote to it, and a stream with another checkpoint is refused.
 """
 
 from __future__ import annotations
@@ -22,13 +25,34 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
-def folder_per_batch(root: str) -> BatchFn:
-    """A foreachBatch function writing each batch to its own folder under ``root``."""
+def stream_id(spark: SparkSession) -> str:
+    """The id of the stream whose batch is running; it stays the same as long as the checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _claim(spark: SparkSession, root: str) -> None:
+    """Mark ``root`` as the output of the running stream; an error if it is another one's."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{root}/_stream-{stream_id(spark)}")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(marker):
+        return
+    folder = marker.getParent()
+    if fs.exists(folder) and any(s.getPath().getName().startswith("_stream-") for s in fs.listStatus(folder)):
+        raise ValueError(f"{root} holds the output of a stream with another checkpoint")
+    fs.mkdirs(folder)
+    fs.createNewFile(marker)
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write a batch of the running stream to its own folder under ``root``, once."""
+    _claim(df.sparkSession, root)
+    write_once(df, batch_folder(root, batch_id))
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_once(df, batch_folder(root, batch_id))
 
-    return write
+def folder_per_batch(root: str) -> BatchFn:
+    """A foreachBatch function writing each batch to its own folder under ``root``."""
+    return lambda df, batch_id: write_batch(df, root, batch_id)
 
 
 def _list_batches(spark: SparkSession, root: str) -> list[str]:
