@@ -8,6 +8,7 @@ most lookback / step instants, so a long gap in a series never explodes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewpulse.functions.columns import trunc_div
 from reviewpulse.functions.udfs import value_label_column
-from reviewpulse.functions.ordering import with_neighbours, with_running_sum
+from reviewpulse.functions.ordering import with_neighbours
 from reviewpulse.storage import small_side
 
 STEP_S = 15
@@ -193,44 +194,39 @@ def rate(samples: DataFrame, range_s: int = LOOKBACK_S, step_s: int = STEP_S,
     At instant t the samples in (t - range, t] are taken (NaN ignored, one per
     ts, the largest).  Each sample after the first adds v - previous, or v when
     the counter fell; the sum is divided by the seconds between first and last
-    sample.  With ``C`` the running sum of those increases, the rate is
-    (C_last - C_first) / (ts_last - ts_first); the first and last sample of each
-    window are found by two as-of expansions bounded by range / step.
+    sample.  Increases are summed per cell, the step between two instants, and
+    every window folds its own cells, at most range / step of them.  So a huge or
+    infinite sample only reaches the windows that hold it.
     """
     if end_us is None:
         end_us = default_end(samples, step_s)
     step_us, range_us = step_s * _US, range_s * _US
+    # Cells end on the grid, and windows start between two cells also where the range is no multiple of the step.
+    cell_us = math.gcd(step_us, range_us)
     clean = samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
     d = _keyed(clean).groupBy("metric", "sid", "ts_us").agg(F.max("value").alias("value"))
     d = with_neighbours(d, ["metric", "sid"], "ts_us", bucket_s * _US, carry=["value"])
     inc = (F.when(F.col("prev_value").isNull(), F.lit(0.0))
            .when(F.col("value") < F.col("prev_value"), F.col("value"))
            .otherwise(F.col("value") - F.col("prev_value")))
-    d = with_running_sum(d.withColumn("inc", inc), ["metric", "sid"], "ts_us", "inc",
-                         bucket_s * _US, "C")
-    big = F.lit(2 ** 62)
-    last_stop = F.least(F.coalesce(F.col("next_ts_us"), big), F.col("ts_us") + F.lit(range_us))
-    first_start = F.greatest(F.col("ts_us"),
-                             F.coalesce(F.col("prev_ts_us") + F.lit(range_us), F.lit(0)))
-    empty = F.array().cast("array<bigint>")
-    # Each sample is the last of the windows ending in [ts, next ts) and the first of
-    # those starting after its predecessor left the range; one expansion carries both
-    # roles, so a single shuffle on (series, instant) pairs them.
-    roles = F.concat(
-        F.transform(F.coalesce(_grid(F.col("ts_us"), last_stop, end_us, step_us), empty),
-                    lambda t: F.struct(t.alias("t"), F.lit(True).alias("is_last"))),
-        F.transform(F.coalesce(_grid(first_start, F.col("ts_us") + F.lit(range_us), end_us,
-                                     step_us), empty),
-                    lambda t: F.struct(t.alias("t"), F.lit(False).alias("is_last"))))
-    e = d.select("metric", "sid", "ts_us", "C", F.explode(roles).alias("e"))
-    point = F.struct(F.col("ts_us").alias("ts"), F.col("C").alias("c"))
-    g = e.groupBy("metric", "sid", F.col("e.t").alias("t")).agg(
-        F.max(F.when(F.col("e.is_last"), point)).alias("last"),
-        F.max(F.when(~F.col("e.is_last"), point)).alias("first"))
-    g = g.where(F.col("last.ts") > F.col("first.ts"))
-    value = (F.col("last.c") - F.col("first.c")) / ((F.col("last.ts") - F.col("first.ts")) / _US)
-    return g.select("metric", F.map_from_entries("sid").alias("labels"),
-                    F.timestamp_micros("t").alias("ts"), value.alias("value"))
+    cell = F.ceil(F.col("ts_us") / F.lit(cell_us)).cast("long") * F.lit(cell_us)
+    # The first sample of a cell adds to a window only if the window has an earlier cell.
+    opens = F.coalesce(F.col("prev_ts_us") <= cell - F.lit(cell_us), F.lit(True))
+    cells = d.select("metric", "sid", "ts_us", inc.alias("inc"), cell.alias("cell"), opens.alias("opens")).groupBy(
+        "metric", "sid", "cell").agg(
+        F.min("ts_us").alias("first"), F.max("ts_us").alias("last"),
+        F.sum(F.when(F.col("opens"), F.col("inc")).otherwise(0.0)).alias("entry"),
+        F.sum(F.when(F.col("opens"), 0.0).otherwise(F.col("inc"))).alias("rest"))
+    e = cells.select("metric", "sid", F.struct("cell", "first", "last", "entry", "rest").alias("c"), F.explode(
+        _grid(F.col("cell"), F.col("cell") + F.lit(range_us), end_us, step_us)).alias("t"))
+    g = e.groupBy("metric", "sid", "t").agg(F.array_sort(F.collect_list("c")).alias("cells"))
+    first, last = F.col("cells")[0], F.element_at("cells", -1)
+    total = F.aggregate(F.slice("cells", 2, F.size("cells")), first["rest"],
+                        lambda s, c: s + c["entry"] + c["rest"])
+    seconds = (last["last"] - first["first"]) / F.lit(_US)
+    return g.where(last["last"] > first["first"]).select(
+        "metric", F.map_from_entries("sid").alias("labels"), F.timestamp_micros("t").alias("ts"),
+        (total / seconds).alias("value"))
 
 
 def record(series: DataFrame, name: str, by: Sequence[str], agg: str = "avg") -> DataFrame:
