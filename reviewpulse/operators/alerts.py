@@ -61,6 +61,9 @@ def alert_runs(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
     and ends of one series pair up in order, and only those edges (not every
     instant) pass through a per-series window.
     """
+    if not rules:
+        sid = samples.select(series_key().alias("sid")).schema["sid"].dataType.simpleString()
+        return samples.sparkSession.createDataFrame([], f"alert string, sid {sid}, start_k long, end_k long")
     metrics = sorted({r.metric for r in rules})
     grid = resample(samples.where(F.col("metric").isin(metrics)), step_s, lookback_s, end_us)
     step_us = step_s * _US
@@ -81,7 +84,8 @@ def alert_runs(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
 
 
 def rule_columns(rules: list[AlertRule]) -> tuple[Column, Column, Column, Column]:
-    hold = sev = summ = desc = None
+    """The hold time, severity, summary and description of each row's rule; null without rules."""
+    hold, sev, summ, desc = (None,) * 4 if rules else (F.lit(None).cast(t) for t in ("int", *["string"] * 3))
     for r in rules:
         is_r = F.col("alert") == F.lit(r.alert)
         hold = (F.when(is_r, F.lit(r.hold_s)) if hold is None else hold.when(is_r, F.lit(r.hold_s)))

@@ -70,10 +70,14 @@ def relabel(readings: DataFrame, rules: list[tuple[int, str, str, dict]],
     Rules are ``(rule_no, pattern, name_template, label_templates)``; ``$n`` is
     capture group n.  Names are lower-cased and every character outside
     ``a-z 0-9 _ :`` becomes ``_``; label names are lower-cased.  Readings no
-    rule matches are dropped.
+    rule matches are dropped, so without rules there are no rows.
     """
     rules = sorted(rules, key=lambda r: r[0])
     r = F.col(reading_col)
+    if not rules:
+        return readings.where(F.lit(False)).select(
+            *[c for c in readings.columns if c != reading_col], r.alias("metric"),
+            F.create_map().cast("map<string,string>").alias("labels"))
     which = None
     for no, pat, _, _ in rules:
         hit = r.rlike(_anchored(pat))

@@ -1,8 +1,8 @@
 """Stored tables that jobs append to or merge into, safely re-runnable.
 
-``SampleStore`` keeps metric samples in one folder per ingested batch; the
-batch key is derived from the batch's content (or given by the stream's batch
-id), so writing the same batch again replaces it instead of adding a copy.
+``SampleStore`` keeps metric samples in one folder per ingested batch.  Samples
+that are stored already are left out of a new batch, so a job can run again over
+the same input, or over the input and what has come since.
 
 ``WindowTable`` keeps the newest version of each statistics window.  Every
 merge writes a new snapshot folder and records, per topic partition, the
@@ -70,9 +70,25 @@ class SampleStore:
     path: str
 
     def append(self, samples: DataFrame, batch_key: str | None = None) -> str:
-        """Write ``samples`` as one batch; the same key (or content) replaces, never doubles."""
+        """Write the samples that aren't stored yet as one batch; the same key (or content) never doubles."""
+        spark = samples.sparkSession
+        samples = samples.select(*SAMPLE_COLUMNS)
         key = batch_key or content_key(samples)
-        write_once(samples.select(*SAMPLE_COLUMNS), f"{self.path}/batch={key}")
+        path = f"{self.path}/batch={key}"
+        if is_complete(spark, path):
+            return key
+        done = [f"{self.path}/{n}" for n in _subfolders(spark, self.path, "batch=")
+                if is_complete(spark, f"{self.path}/{n}")]
+        if done:
+            first, last = samples.agg(F.min("ts"), F.max("ts")).first()
+            stored = spark.read.parquet(*done).where(F.col("ts").between(F.lit(first), F.lit(last)))
+            same = F.lit(True)
+            for c in SAMPLE_COLUMNS:
+                new, old = (F.array_sort(F.map_entries(f"{side}.{c}")) if c == "labels" else F.col(f"{side}.{c}")
+                            for side in ("new", "old"))
+                same &= new.eqNullSafe(old)
+            samples = samples.alias("new").join(stored.alias("old"), same, "left_anti")
+        write_once(samples, path)
         return key
 
     def read(self, spark: SparkSession) -> DataFrame:
