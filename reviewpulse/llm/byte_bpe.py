@@ -198,11 +198,8 @@ def _lists(ids: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids``, the token ids of the whole text; an empty array for null and empty texts.
-
-    No special tokens: their strings are ordinary text. A row for each row of ``docs``.
-    """
+def _encoding(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of ``doc_id`` and ``text`` to batches of ``doc_id`` and ``ids``."""
     digest = _digest(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,12 +211,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 ids = encoder.encode(rows["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], _lists(ids)], names=["doc_id", "ids"])
 
-    texts = id_and_text(docs, id_col, text_col)
-    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return run
 
 
-def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id``, ``ids`` and ``decoded``, the bytes that the ids stand for; empty for a null or empty array."""
+def _decoding(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of ``doc_id`` and ``ids`` to batches that also hold ``decoded``."""
     digest = _digest(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,13 +232,39 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 out = pa.array([texts.get(i, "").encode("latin-1") for i in range(len(rows))], pa.binary())
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], out], names=["doc_id", "ids", "decoded"])
 
+    return run
+
+
+def _id_type(df: DataFrame) -> str:
+    return df.schema["doc_id"].dataType.simpleString()
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``ids``, the token ids of the whole text; an empty array for null and empty texts.
+
+    No special tokens: their strings are ordinary text. A row for each row of ``docs``.
+    """
+    texts = id_and_text(docs, id_col, text_col)
+    return texts.mapInArrow(_encoding(ranks), f"doc_id {_id_type(texts)}, ids array<int>")
+
+
+def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded``, the bytes that the ids stand for; empty for a null or empty array."""
     rows = tokens.select("doc_id", "ids")
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary")
+    return rows.mapInArrow(_decoding(ranks), f"doc_id {_id_type(rows)}, ids array<int>, decoded binary")
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What ``decode`` returns for the rows of ``encode``, with both in one Python process per task."""
+    texts = id_and_text(docs, id_col, text_col)
+    encoding, decoding = _encoding(ranks), _decoding(ranks)
+    return texts.mapInArrow(lambda batches: decoding(encoding(batches)),
+                            f"doc_id {_id_type(texts)}, ids array<int>, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts and digests of the token ids of each text, and of the bytes decoded from them."""
-    return decode(encode(docs, ranks, id_col, text_col), ranks).select(
+    return round_trip(docs, ranks, id_col, text_col).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
