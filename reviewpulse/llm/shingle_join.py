@@ -15,6 +15,7 @@ count the n-grams of a set by hash range and so bound what two suffixes can shar
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,8 +63,9 @@ def least_overlap(n: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
 
 
 def profile(found: np.ndarray) -> bytes:
-    """Number of n-grams in each hash range, as 32-bit integers."""
-    return np.bincount((found % np.uint64(PROFILE_BINS)).astype(np.int64), minlength=PROFILE_BINS).astype(np.int32).tobytes()
+    """Number of n-grams in each hash range, as compressed 32-bit integers."""
+    counts = np.bincount((found % np.uint64(PROFILE_BINS)).astype(np.int64), minlength=PROFILE_BINS)
+    return zlib.compress(counts.astype(np.int32).tobytes(), 1)
 
 
 def most_common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -72,7 +74,7 @@ def most_common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
 
 
 def as_profiles(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.int32).reshape(-1, PROFILE_BINS)
+    return np.frombuffer(b"".join(map(zlib.decompress, column)), np.int32).reshape(-1, PROFILE_BINS)
 
 
 def ngram_frequencies(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = SKETCH_BITS) -> np.ndarray:
