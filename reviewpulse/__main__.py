@@ -10,13 +10,13 @@ import argparse
 import inspect
 import sys
 
-from reviewpulse.plans import alerts, messages, panels, readings, reviews, series, statistics
+from reviewpulse.plans import alerts, messages, panels, readings, reviews, series, service, statistics
 from reviewpulse.session import build_session
 from reviewpulse.streaming import alerts as stream_alerts
 from reviewpulse.streaming import jobs as stream_jobs
 from reviewpulse.streaming import monitoring
 
-MODULES = (messages, reviews, statistics, series, panels, alerts, readings,
+MODULES = (messages, reviews, statistics, series, panels, alerts, readings, service,
            stream_jobs, stream_alerts, monitoring)
 
 
