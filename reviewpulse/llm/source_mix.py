@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewpulse.llm.common import reliable, word_count
@@ -69,10 +69,41 @@ def shard_quotas(shard: int, n_shards: int, blocks: np.ndarray, seed: int) -> tu
     return first, count
 
 
-def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    return reliable(docs.select(
+def _order_key(docs: DataFrame, seed: int, id_col: str, text_col: str) -> Column:
+    """A row's place in the hashed order of its source, from 0; only rows of equal id and text share one."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]), 1)
+
+
+def _placed(docs: DataFrame, weights: tuple[float, ...], max_repeats: float, seed: int, id_col: str, text_col: str,
+            source_col: str) -> tuple[DataFrame, DataFrame, list[tuple]]:
+    """All rows with their sizes and targets; those that can be taken, with the word of their source's stream
+    at which they ``start``; and for each source its number, name, size, target and words to take."""
+    rows = reliable(docs.select(
         F.monotonically_increasing_id().alias("row_id"), docs[id_col].alias("doc_id"),
-        docs[source_col].cast("string").alias("source"), word_count(docs[text_col]).alias("size")))
+        docs[source_col].cast("string").alias("of"), word_count(docs[text_col]).alias("size"),
+        _order_key(docs, seed, id_col, text_col).alias("key")))
+    found = rows.groupBy("of").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    sizes = {r["of"]: int(r["size"]) for r in found}
+    targets = target_sizes(sizes, weights, max_repeats)
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    sources = [(i, s, sizes[s], float(targets[s]), round(targets[s])) for i, s in enumerate(names)]
+    listed = F.broadcast(docs.sparkSession.createDataFrame(
+        sources, "source_no int, source string, source_size long, target double, words long"))
+    sized = rows.join(listed, F.col("of").eqNullSafe(F.col("source"))).drop("of")
+
+    # A document's place in its source's stream: the words of earlier buckets and of earlier rows in its own.
+    bits = max(1, (max([r["n"] for r in found], default=0) // BUCKET_ROWS).bit_length())
+    placed = (sized.where((F.col("size") > 0) & (F.col("words") > 0))
+              .withColumn("bucket", F.shiftright("key", 63 - bits)))
+    earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (placed.groupBy("source_no", "bucket").agg(F.sum("size").alias("filled"))
+               .select("source_no", "bucket", F.coalesce(F.sum("filled").over(earlier), F.lit(0)).alias("offset")))
+    inside = (Window.partitionBy("source_no", "bucket").orderBy("key", "doc_id", "size", "row_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = (placed.withColumn("start", F.sum("size").over(inside) - F.col("size"))
+              .join(buckets, ["source_no", "bucket"])
+              .withColumn("start", F.col("start") + F.col("offset")))
+    return sized, placed, sources
 
 
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS,
@@ -89,32 +120,9 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats:
     source reaches the driver.
     """
     spark = docs.sparkSession
-    rows = _sized(docs, id_col, text_col, source_col)
-    found = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-    sizes = {r["source"]: int(r["size"]) for r in found}
-    targets = target_sizes(sizes, weights, max_repeats)
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    words = [round(targets[s]) for s in names]
-    schema = "source_no int, source string, source_size long, target double, words long"
-    sources = F.broadcast(spark.createDataFrame(
-        [(i, s, sizes[s], float(targets[s]), w) for i, (s, w) in enumerate(zip(names, words))], schema))
-    sized = (rows.withColumnRenamed("source", "of")
-             .join(sources, F.col("of").eqNullSafe(F.col("source"))).drop("of"))
+    sized, placed, sources = _placed(docs, weights, max_repeats, seed, id_col, text_col, source_col)
     table = sized.select("row_id", "doc_id", "size", "source_size", "target")
-
-    # A document's place in its source's stream: the words of earlier buckets and of earlier rows in its own.
-    bits = max(1, (max([r["n"] for r in found], default=0) // BUCKET_ROWS).bit_length())
-    key = F.xxhash64(F.lit(seed), "doc_id", "size")
-    placed = (sized.where((F.col("size") > 0) & (F.col("words") > 0))
-              .withColumn("key", key).withColumn("bucket", F.shiftrightunsigned("key", 64 - bits)))
-    earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (placed.groupBy("source_no", "bucket").agg(F.sum("size").alias("filled"))
-               .select("source_no", "bucket", F.coalesce(F.sum("filled").over(earlier), F.lit(0)).alias("offset")))
-    inside = (Window.partitionBy("source_no", "bucket").orderBy("key", "doc_id", "size", "row_id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = (placed.withColumn("start", F.sum("size").over(inside) - F.col("size"))
-              .join(buckets, ["source_no", "bucket"])
-              .withColumn("start", F.col("start") + F.col("offset")))
+    words = [s[-1] for s in sources]
     block = lambda at: F.floor(at / F.lit(block_words)).cast("long")
     pieces = (placed
               .withColumn("pass", F.explode(F.sequence(F.lit(0), F.floor((F.col("words") - 1) / F.col("source_size")).cast("int"))))
@@ -155,20 +163,34 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS,
+                    seed: int = 7, id_col: str = "doc_id", text_col: str = "text",
+                    source_col: str = "source") -> DataFrame:
     """The mix itself, with the columns of ``docs``: a row for each time that a document is taken.
 
-    A source's last pass can end within a document; that copy has only the words taken, with one
-    space between them. Rows that repeat an id all follow the draw of one of them.
+    Takes the documents of :func:`mix_plan`, all of them whole: one that a source's last pass only
+    begins is taken to its end, so a source can be above its target by less than that document.
     """
-    _, mixed = mix_plan(docs, id_col=id_col, text_col=text_col, **options)
-    takes = (mixed.groupBy("doc_id", "row_id", "pass").agg(F.sum("n_words").alias("n"))
-             .groupBy("doc_id", "row_id").agg(F.collect_list("n").alias("passes"))
-             .groupBy("doc_id").agg(F.min_by("passes", "row_id").alias("passes")))
-    rows = docs.select(docs[id_col].alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    each = (rows.join(takes, F.col("id").eqNullSafe(F.col("doc_id")))
-            .select("row", F.explode("passes").alias("n")))
-    text = F.col("row").getField(text_col)
-    head = F.array_join(F.slice(F.split(F.ltrim(F.translate(text, "\t\n\x0b\x0c\r", " " * 5)), " +"), 1, F.col("n").cast("int")), " ")
-    cut = F.when(F.col("n") < word_count(text), head).otherwise(text)
-    return each.select(*[(cut if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns])
+    _, placed, sources = _placed(docs, weights, max_repeats, seed, id_col, text_col, source_col)
+    # The last pass takes the rows up to a key. Rows of equal id and text share a key, so it can end among them.
+    begun = placed.where(F.col("start") < F.col("words") % F.col("source_size"))
+    last = begun.groupBy("source_no").agg(F.max("key").alias("last_key"))
+    ends = {r["source_no"]: r for r in placed.join(F.broadcast(last), "source_no").where("key = last_key")
+            .groupBy("source_no", "last_key")
+            .agg(F.count("*").alias("rows"), F.count_if(F.col("start") < F.col("words") % F.col("source_size")).alias("taken"))
+            .collect()}
+    plan = [(name, words // size, ends[i]["last_key"] if i in ends else -1, ends[i]["taken"] if i in ends else 0,
+             i in ends and ends[i]["taken"] < ends[i]["rows"]) for i, name, size, _, words in sources if size]
+    listed = F.broadcast(docs.sparkSession.createDataFrame(
+        plan, "source string, passes long, last_key long, taken long, split boolean"))
+    row = F.struct(*[docs[c].alias(c) for c in docs.columns]).alias("row")
+    rows = (docs.where(word_count(docs[text_col]) > 0)
+            .select(row, docs[source_col].cast("string").alias("of"), _order_key(docs, seed, id_col, text_col).alias("key"))
+            .join(listed, F.col("of").eqNullSafe(F.col("source"))))
+    again = (F.col("key") < F.col("last_key")) | ((F.col("key") == F.col("last_key")) & ~F.col("split"))
+    mixed = rows.select("row", F.explode(F.array_repeat(F.lit(0), (F.col("passes") + again.cast("int")).cast("int")))).select("row")
+    if any(p[-1] for p in plan):
+        copies = Window.partitionBy("source").orderBy(F.to_json("row"))
+        mixed = mixed.union(rows.where(F.col("split") & (F.col("key") == F.col("last_key")))
+                            .withColumn("copy", F.row_number().over(copies)).where("copy <= taken").select("row"))
+    return mixed.select("row.*")

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
@@ -78,6 +78,21 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
 
 
+def test_mix_takes_whole_documents(spark):
+    words = lambda i, n: "\n".join(f"w{i}" for _ in range(n))
+    rows = [(None if i % 3 else i // 6, words(i, 1 + i % 17), f"s{i % 2}") for i in range(90)]
+    rows += [(7, "same  row", "s2")] * 40 + [(8, None, "s2"), (9, " ", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for weights in ((5.0, 2.0, 1.0), (1.0, 6.0, 0.2)):
+        mixed = Counter(map(tuple, source_mix.mixed_documents(docs, weights=weights).collect()))
+        assert mixed == Counter(map(tuple, source_mix.mixed_documents(docs.repartition(5), weights=weights).collect()))
+        copies = Counter(rows)
+        assert all(n <= 3 * copies[row] for row, n in mixed.items())
+        size = lambda counts, s: sum(n * len((t or "").split()) for (_, t, of), n in counts.items() if of == s)
+        targets = source_mix.target_sizes({s: size(copies, s) for s in ("s0", "s1", "s2", None)}, weights)
+        assert all(-1 <= size(mixed, s) - t < 17 for s, t in targets.items())
+
+
 def test_targets_share_what_full_sources_leave():
     got = source_mix.target_sizes({"b": 100, "a": 10, None: 90})
     assert got == {"a": 30.0, "b": pytest.approx(170 * 2 / 3), None: pytest.approx(170 / 3)}
