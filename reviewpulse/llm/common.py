@@ -44,3 +44,21 @@ def reliable(df: DataFrame) -> DataFrame:
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A hint to broadcast ``df`` if it has at most ``max_rows`` narrow rows; else ``df``, for a shuffle join."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def chosen_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``decisions`` (``key``, ``kept``) drops, and with one row for each key that it keeps.
+
+    Rows whose ``key`` isn't in ``decisions`` all stay. Which of several rows stays depends only on their content.
+    """
+    name = fresh_name(docs, "row_key")
+    decided = reliable(decisions.select(F.col("key").alias("decided_key"), "kept"))
+    keyed = docs.withColumn(name, key)
+    rest = keyed.join(checked_broadcast(decided), keyed[name] == decided["decided_key"], "left_anti").select(docs.columns)
+    single = decided.where("kept")
+    if single.isEmpty():
+        return rest
+    row = F.struct(*[keyed[c] for c in docs.columns])
+    one = (keyed.join(checked_broadcast(single), keyed[name] == single["decided_key"], "left_semi")
+           .groupBy(name).agg(F.min_by(row, F.to_json(row)).alias("row")))
+    return rest.union(one.select("row.*"))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.llm.common import SPACES, checked_broadcast, id_and_text, reliable
+from reviewpulse.llm.common import SPACES, checked_broadcast, chosen_rows, id_and_text, reliable
 
 #: Remainders that one merged run holds on average.
 RUN_LENGTH = 1 << 14
@@ -97,9 +97,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document for each text; all columns stay."""
-    dropped = (exact_duplicates(docs, id_col, text_col).where(~F.col("kept") & F.col("doc_id").isNotNull())
-               .select(F.col("doc_id").alias("dropped_id")))
-    gone = reliable(dropped)
-    ids = docs[id_col]
-    return docs.join(checked_broadcast(gone), ids == gone["dropped_id"], "left_anti")
+    """``docs`` with one row for each text, also if ids are null or repeat; all columns stay."""
+    key = lambda doc_id, digest: F.xxhash64(doc_id, digest)
+    decisions = (exact_duplicates(docs, id_col, text_col).where("group_size > 1")
+                 .groupBy(key(F.col("doc_id"), F.col("text_sha256")).alias("key"))
+                 .agg(F.first("kept").alias("kept"), F.count("*").alias("copies")).where("not kept or copies > 1"))
+    text = normalised(F.coalesce(docs[text_col], F.lit("")))
+    return chosen_rows(docs, key(docs[id_col], F.sha2(text, 256)), decisions)

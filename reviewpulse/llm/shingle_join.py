@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.llm.common import checked_broadcast, id_and_text, reliable
+from reviewpulse.llm.common import WORDS, checked_broadcast, chosen_rows, id_and_text, reliable
 from reviewpulse.llm.components import connected_components
 from reviewpulse.llm.tiles import tiled
 
@@ -273,7 +273,21 @@ def _open_pairs(rows: pd.DataFrame, similarity: tuple[int, int]) -> pd.DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; all columns stay."""
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    gone = reliable(found.where("component_id != doc_id").select(F.col("doc_id").alias("dropped_id")))
-    return docs.join(checked_broadcast(gone), docs[id_col] == gone["dropped_id"], "left_anti")
+    """``docs`` with one row of each group of near duplicates, also if ids are null or repeat; all columns stay.
+
+    The row with the smallest id stays; a null id never wins against another.
+    """
+    key = lambda df: F.xxhash64(df[id_col], F.coalesce(df[text_col], F.lit("")))
+    # Rows that repeat both id and text first become one, so that the key names a row.
+    repeated = (docs.where(docs[text_col].rlike(WORDS)).groupBy(key(docs).alias("key")).agg(F.count("*").alias("copies"))
+                .where("copies > 1").select("key", F.lit(True).alias("kept")))
+    docs = chosen_rows(docs, key(docs), repeated)
+    keyed = docs.select(key(docs).alias("doc_id"), docs[text_col].alias("text"))
+    found = reliable(near_duplicates(keyed, **options).where("n_shingles > 0").select(F.col("doc_id").alias("key"), "component_id"))
+    groups = reliable(found.where("key != component_id").select("component_id").distinct())
+    members = reliable(found.join(checked_broadcast(groups), "component_id", "left_semi"))
+    named = reliable(docs.select(key(docs).alias("key"), docs[id_col].alias("id")).join(checked_broadcast(members), "key"))
+    least = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("least"))
+    stays = reliable(least.select(F.col("least.key").alias("key")))
+    gone = named.join(checked_broadcast(stays), "key", "left_anti").select("key", F.lit(False).alias("kept"))
+    return chosen_rows(docs, key(docs), gone)

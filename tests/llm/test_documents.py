@@ -64,6 +64,20 @@ def test_near_duplicates(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(sets[i]), least[i]) for i in rows}
 
 
+def test_one_row_stays_for_each_text_or_group(spark):
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(60)) for k in "abcd")
+    near = a.replace("a59", "other")
+    rows = [(1, a, "x"), (2, a, "x"), (2, b, "x"), (None, c, "x"), (None, c, "y"), (None, a, "x"), (3, d, "x"), (3, d, "x"),
+            (None, b + " ", "z"), (4, None, "x"), (4, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = exact_dedup.drop_exact_duplicates(docs)
+    assert Counter(map(tuple, left.collect())) == Counter(
+        [(1, a, "x"), (2, b, "x"), (None, c, "x"), (3, d, "x"), (None, b + " ", "z"), (4, None, "x")])
+    docs = spark.createDataFrame(rows[:8] + [(2, near, "x"), (None, near, "x")], docs.schema)
+    assert Counter(map(tuple, shingle_join.drop_near_duplicates(docs).collect())) == Counter(
+        [(1, a, "x"), (2, b, "x"), (None, c, "x"), (3, d, "x")])
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     docs = make_docs(spark)
     found = source_mix.words_taken(docs, block_words=16, shard_blocks=8).collect()
