@@ -1,8 +1,9 @@
 """Main text of web pages as a maximum-scoring subsequence.
 
-A page is a sequence of words and tags. Words score by the element that they stand in, positive in
-most, tags score negative. One linear scan finds the contiguous region with the largest sum. The
-weights are log odds counted on labelled pages: those that mark their article themselves.
+A page is a sequence of blocks of text. An article that the page marks itself is taken as it is. On
+other pages, words score by the length of their block and its share of links, and one linear scan finds
+the contiguous region with the largest sum. The weights are log odds counted on pages that mark their
+article, by features that all pages have, whatever their containers are called.
 """
 
 from __future__ import annotations
@@ -32,9 +33,11 @@ ASIDE_NAMES = frozenset(
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split())
-#: Elements that only arrange their content; words in them count as words of the element around.
-NEUTRAL = frozenset("ul ol dl table thead tbody tfoot blockquote figure figcaption pre center".split())
+#: A stricter reading of a page gives way to a looser one that finds more than so many times its words.
+TRUST = 4
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that are often left open, so they never count as parents.
+LEFT_OPEN = frozenset("p li h1 h2 h3 h4 h5 h6 tr td th dt dd".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -45,103 +48,126 @@ _NAME_WORD = re.compile(r"[a-z]+")
 
 @dataclass
 class Weights:
-    """Scores of a word by the element around it, and of tags by name; others have the defaults."""
+    """Scores of a word by the features of its block; others have the score of plain or linked text."""
 
-    words: dict[str, float] = field(default_factory=dict)
-    tags: dict[str, float] = field(default_factory=dict)
-    word: float = 1.0
-    tag: float = -1.0
-    aside: float = -2.0
+    words: dict[tuple[int, int], float] = field(default_factory=dict)
+    plain: float = 1.0
+    linked: float = -1.0
+
+    def score(self, block: Block) -> float:
+        return block.words * self.words.get(block.features, self.linked if block.features[1] > 1 else self.plain)
 
 
 @dataclass
-class Piece:
-    """A run of text (``text``) or a tag (``tag``), the element that it stands in, and its part of the page."""
+class Block:
+    """A block's text and words, how many of these are links, and its part of the page.
+
+    ``aside`` is "tag" or "name" if an element beside an article holds it, by what tells so.
+    """
 
     text: str
-    tag: str
-    element: str
-    aside: bool
+    words: int
+    links: int
+    aside: str
     article: bool
 
+    @property
+    def features(self) -> tuple[int, int]:
+        """Length class and quarters of linked words."""
+        return min(self.words.bit_length(), 7), 4 * self.links // self.words
+
+
+def names_aside(attributes: str) -> bool:
+    """Whether a class, id or role names a thing beside an article."""
+    names = " ".join(n.strip("\"'") for n in _NAMES.findall(attributes)).lower().split()
+    return any(words & ASIDE_NAMES for words in (set(_NAME_WORD.findall(n)) for n in names))
+
+
+def blocks(page: str) -> list[Block]:
+    """The blocks of a page that have words, in order; comments, scripts and the like are left out."""
+    open_ = [("", "", False)]  # open elements: name, aside, article
+    found, runs, links, linked, at = [], [], 0, False, 0
+
+    def close() -> None:
+        nonlocal runs, links
+        if words := "".join(runs).split():
+            found.append(Block(" ".join(words), len(words), min(links, len(words)), *open_[-1][1:]))
+        runs, links = [], 0
+
+    def add(text: str) -> None:
+        nonlocal links
+        runs.append(html.unescape(text))
+        links += len(text.split()) if linked else 0
 
-def pieces(page: str) -> Iterator[Piece]:
-    """The words and tags of a page in order; comments, scripts and the like count as tags."""
-    # Open elements: name, description, whether beside the article, whether in a marked article.
-    open_ = [("", "page", False, False)]
-    at = 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
-            yield Piece(page[at:token.start()], "", *open_[-1][1:])
+            add(page[at:token.start()])
         at = token.end()
         name = (token["name"] or token["raw"] or "!").lower()
-        if not token["name"] or name in INLINE or name in VOID:
-            yield Piece("", name, *open_[-1][1:])
-        elif token["end"]:
-            yield Piece("", name, *open_[-1][1:])
+        if name == "a":
+            linked = not token["end"]
+        if name == "br":
+            runs.append(" ")
+        if not token["name"] or name in INLINE or name == "br":
+            continue
+        close()
+        if token["end"]:
             if any(x[0] == name for x in open_[1:]):
                 while open_.pop()[0] != name:
                     pass
-        elif name in ("p", "li", "br", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "td", "th", "dt", "dd"):
-            yield Piece("", name, *open_[-1][1:])  # often left open, so never a parent
-        else:
-            _, _, aside, article = open_[-1]
-            named = set(_NAME_WORD.findall(" ".join(_NAMES.findall(token["rest"])).lower()))
-            beside = (name in ASIDE and not (name == "header" and article)) or (
-                name not in ("html", "body") and name not in ARTICLE and bool(named & ASIDE_NAMES))
-            known = sorted(named & ASIDE_NAMES)
-            element = open_[-1][1] if name in NEUTRAL and not known else ".".join([name, *known])
-            open_.append((name, element, aside or beside, article or name in ARTICLE))
-            yield Piece("", name, *open_[-1][1:])
-    if at < len(page):
-        yield Piece(page[at:], "", *open_[-1][1:])
+        elif name not in VOID and name not in LEFT_OPEN:
+            _, aside, article = open_[-1]
+            if name in ARTICLE:
+                article = True
+            elif name in ASIDE and not (name == "header" and article):
+                aside = "tag"
+            elif name not in ("html", "body") and names_aside(token["rest"]):
+                aside = aside or "name"
+            open_.append((name, aside, article))
+    add(page[at:])
+    close()
+    return found
 
 
 def fit_weights(pages: list[str]) -> Weights:
     """Log odds of standing in the article, from pages that mark it; pages that don't are not used."""
-    words, tags = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}
+    words = {True: Counter(), False: Counter()}
     for page in pages:
-        found = list(pieces(page))
-        if any(p.article for p in found):
-            for p in found:
-                inside = p.article and not p.aside
-                if p.tag:
-                    tags[inside][p.tag] += 1
-                else:
-                    words[inside][p.element] += len(p.text.split())
-    odds = lambda c, k: math.log((c[True][k] + 1) / (c[False][k] + 1))
-    bound = lambda x, low, high: max(low, min(high, x))
-    return Weights({k: bound(odds(words, k), -2, 2) for k in {**words[True], **words[False]}},
-                   {k: bound(odds(tags, k) - 1, -2, -0.1) for k in {**tags[True], **tags[False]}})
+        found = blocks(page)
+        if any(b.article for b in found):
+            for b in found:
+                words[b.article and not b.aside][b.features] += b.words
+    odds = lambda k: math.log((words[True][k] + 1) / (words[False][k] + 1))
+    # Text without links never counts against a region, however much of it stands beside the labelled articles.
+    return Weights({k: max(-2 if k[1] > 1 else 0.1, min(2, odds(k))) for k in {**words[True], **words[False]}})
 
 
-def main_text(page: str | None, weights: Weights) -> str:
-    """The article's blocks in page order, with an empty line between them; empty if there is none."""
-    found = list(pieces(page or ""))
+def best_region(found: list[Block], weights: Weights) -> list[Block]:
+    """The contiguous blocks with the largest sum of scores; none if no sum is above 0."""
     best, region, total, start = 0.0, (0, 0), 0.0, 0
-    for i, p in enumerate(found):
-        if p.article and p.aside:
-            pass  # a box inside the article neither ends nor extends it
-        elif p.tag:
-            total += weights.tags.get(p.tag, weights.tag)
-        else:
-            total += len(p.text.split()) * (weights.aside if p.aside else weights.words.get(p.element, weights.word))
+    for i, b in enumerate(found):
+        total += weights.score(b)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
-    blocks, block = [], []
-    for p in found[slice(*region)]:
-        if not p.tag:
-            if not p.aside:
-                block.append(html.unescape(p.text))
-        elif p.tag == "br":
-            block.append(" ")
-        elif p.tag not in INLINE and p.tag != "!" and p.tag not in RAW:
-            blocks.append(block)
-            block = []
-    joined = (" ".join("".join(b).split()) for b in [*blocks, block])
-    return "\n\n".join(b for b in joined if b)
+    return found[slice(*region)]
+
+
+def _fuller(strict: list[Block], loose: list[Block]) -> list[Block]:
+    size = lambda part: sum(b.words for b in part)
+    return loose if size(loose) > TRUST * size(strict) else strict
+
+
+def main_text(page: str | None, weights: Weights) -> str:
+    """The article's blocks in page order, with an empty line between them; empty if the page has no text."""
+    found = blocks(page or "")
+    plain = [b for b in found if not b.aside]
+    inside = [b for b in plain if b.article]
+    article = best_region(plain, weights)
+    if inside:
+        article = _fuller(inside, article)
+    return "\n\n".join(b.text for b in article or plain or best_region(found, weights))
 
 
 def labelled_pages(pages: DataFrame, limit: int = LABELLED_PAGES) -> list[str]:

@@ -40,6 +40,16 @@ def test_article_without_its_surroundings(spark):
     assert page_text.extract(pages.limit(0)).count() == 0
 
 
+def test_unmarked_pages_keep_their_text():
+    text = "A paragraph with enough plain words to be a part of the story."
+    menu = "<div><a href='/'>Start page</a> <a href='/all'>All our stories</a></div>"
+    marked = f"<html><body>\n{menu}\n<article>\n<p>{text}</p>\n</article>\n</body></html>"
+    weights = page_text.fit_weights([marked] * 50)
+    for page in (f"<body>\n{menu}\n<p>{text}</p>\n<p>{text}</p></body>", f"<body>{menu}<div>\n<div><p>{text}</div><div>{text}</div></div>"):
+        assert page_text.main_text(page, weights) == f"{text}\n\n{text}"
+    assert page_text.main_text(marked, weights) == text
+
+
 def test_linked_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((5, 16))
