@@ -33,6 +33,8 @@ ASIDE_NAMES = frozenset(
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split())
+#: Words that make a name tell how a page is laid out, as in "has-sidebar", and not what the element is.
+LAYOUT = frozenset("has have no not with without hide show is layout wrapper container page".split())
 #: A stricter reading of a page gives way to a looser one that finds more than so many times its words.
 TRUST = 4
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -62,7 +64,8 @@ class Weights:
 class Block:
     """A block's text and words, how many of these are links, and its part of the page.
 
-    ``aside`` is "tag" or "name" if an element beside an article holds it, by what tells so.
+    ``aside`` is "tag" or "name" if an element beside an article holds it, by what tells so. An article
+    ends the marks of the elements around it; its blocks are then ``wrapped``.
     """
 
     text: str
@@ -70,6 +73,7 @@ class Block:
     links: int
     aside: str
     article: bool
+    wrapped: bool
 
     @property
     def features(self) -> tuple[int, int]:
@@ -80,12 +84,12 @@ class Block:
 def names_aside(attributes: str) -> bool:
     """Whether a class, id or role names a thing beside an article."""
     names = " ".join(n.strip("\"'") for n in _NAMES.findall(attributes)).lower().split()
-    return any(words & ASIDE_NAMES for words in (set(_NAME_WORD.findall(n)) for n in names))
+    return any(words & ASIDE_NAMES and not words & LAYOUT for words in (set(_NAME_WORD.findall(n)) for n in names))
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of a page that have words, in order; comments, scripts and the like are left out."""
-    open_ = [("", "", False)]  # open elements: name, aside, article
+    open_ = [("", "", False, False)]  # open elements: name, aside, article, wrapped
     found, runs, links, linked, at = [], [], 0, False, 0
 
     def close() -> None:
@@ -116,14 +120,15 @@ def blocks(page: str) -> list[Block]:
                 while open_.pop()[0] != name:
                     pass
         elif name not in VOID and name not in LEFT_OPEN:
-            _, aside, article = open_[-1]
+            _, aside, article, wrapped = open_[-1]
             if name in ARTICLE:
-                article = True
+                if not article:
+                    aside, article, wrapped = "", True, bool(aside)
             elif name in ASIDE and not (name == "header" and article):
                 aside = "tag"
             elif name not in ("html", "body") and names_aside(token["rest"]):
                 aside = aside or "name"
-            open_.append((name, aside, article))
+            open_.append((name, aside, article, wrapped))
     add(page[at:])
     close()
     return found
@@ -164,9 +169,12 @@ def main_text(page: str | None, weights: Weights) -> str:
     found = blocks(page or "")
     plain = [b for b in found if not b.aside]
     inside = [b for b in plain if b.article]
-    article = best_region(plain, weights)
+    article = best_region([b for b in plain if not b.wrapped], weights)
     if inside:
-        article = _fuller(inside, article)
+        article = _fuller(_fuller([b for b in inside if not b.wrapped], inside), article)
+    else:
+        # Names are only evidence: if they leave too little of the page, they don't count.
+        article = _fuller(article, best_region([b for b in found if b.aside != "tag"], weights))
     return "\n\n".join(b.text for b in article or plain or best_region(found, weights))
 
 

@@ -50,6 +50,15 @@ def test_unmarked_pages_keep_their_text():
     assert page_text.main_text(marked, weights) == text
 
 
+def test_names_around_an_article_do_not_hide_it():
+    text = "A paragraph with enough plain words to be a part of the story."
+    for around in ("class='has-sidebar'", "class='no-comments'", "id='header-layout'", "id='header-main'"):
+        for inner in ("article", "div"):
+            page = f"<body><div {around}><{inner}><p>{text}</p><div class='newsletter'>no</div></{inner}></div><p>(c) us</p></body>"
+            found = page_text.main_text(page, page_text.Weights())
+            assert text in found and (inner == "div" or found == text)
+
+
 def test_linked_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((5, 16))
