@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewpulse.llm import (byte_bpe, exact_dedup, page_text, personal_data, quality, shingle_join, source_mix,
+from reviewpulse.llm import (byte_bpe, exact_dedup, packing, page_text, personal_data, quality, shingle_join, source_mix,
                              toxicity, vector_dedup)
 from reviewpulse.tables import read_table
 
@@ -53,3 +53,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, its expected quality grade and whether it is kept; held-out labels aren't learned."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     return quality.quality_scores(docs, quality.fit(docs, labels.where(~toxicity.held_out(labels["doc_id"]))))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each piece of a document, its place in a training sequence of at most 2,048 tokens."""
+    return packing.piece_digests(packing.packed_sequences(read_table(spark, tables_dir, "documents"), packing.load_ranks()))
