@@ -38,12 +38,22 @@ def test_sequences_hold_every_token_once(spark):
         assert [o for o, _ in pieces] == np.cumsum([0] + [n for _, n in pieces]).tolist()[:-1]
         total = sum(n for _, n in pieces)
         assert total >= packing.WINDOW - packing.SPARE and total <= packing.WINDOW or total & (total - 1) == 0
-    assert len([d for d in by_doc.values() if d[0].doc_tokens <= packing.WINDOW and len(d) > 1]) <= 20
     assert packing.packed_sequences(docs.limit(0), packing.load_ranks()).count() == 0
     digests = packing.piece_digests(packing.packed_sequences(docs, packing.load_ranks()))
     assert digests.where("length < 1 or length > 2048 or ids_crc32 is null").count() == 0
 
 
+def test_documents_that_fit_stay_whole():
+    rng, packer = random.Random(6), packing._Packer(2048, 0)
+    sizes = [rng.randint(1, 2048) for _ in range(3000)]
+    for i, size in enumerate(sizes):
+        packer.add(i, np.zeros(size, "<u4"))
+    packer.finish()
+    pieces = packer.rows()
+    assert pieces["ids"].map(len).sum() == 4 * sum(sizes)
+    assert len(pieces) - len(sizes) <= 20
+
+
 def test_closest_fill_is_the_best_choice():
     rng = random.Random(5)
     for _ in range(200):
