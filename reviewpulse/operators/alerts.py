@@ -52,27 +52,27 @@ def _condition(rule: AlertRule) -> Column:
     return ops[rule.op] & ~F.isnan(v)
 
 
-def alert_runs(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
-               lookback_s: int = LOOKBACK_S, end_us: int | None = None) -> DataFrame:
-    """Maximal runs of consecutive grid instants where a rule's condition holds.
-
-    Output ``alert, sid, start_k, end_k`` with k = instant / step.  Run edges are
-    true instants whose grid neighbour is not true, found by anti-joins; starts
-    and ends of one series pair up in order, and only those edges (not every
-    instant) pass through a per-series window.
-    """
+def true_instants(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
+                  lookback_s: int = LOOKBACK_S, end_us: int | None = None) -> DataFrame:
+    """``alert, sid, k`` for every grid instant (k = instant / step) where a rule's condition holds."""
     if not rules:
         sid = samples.select(series_key().alias("sid")).schema["sid"].dataType.simpleString()
-        return samples.sparkSession.createDataFrame([], f"alert string, sid {sid}, start_k long, end_k long")
+        return samples.sparkSession.createDataFrame([], f"alert string, sid {sid}, k long")
     metrics = sorted({r.metric for r in rules})
     grid = resample(samples.where(F.col("metric").isin(metrics)), step_s, lookback_s, end_us)
-    step_us = step_s * _US
-    trues = None
-    for r in rules:
-        t = (grid.where((F.col("metric") == r.metric) & _condition(r))
-             .select(F.lit(r.alert).alias("alert"), series_key().alias("sid"),
-                     (F.unix_micros("ts") / F.lit(step_us)).cast("long").alias("k")))
-        trues = t if trues is None else trues.unionByName(t)
+    alerts = F.array_compact(F.array(*[
+        F.when((F.col("metric") == r.metric) & _condition(r), F.lit(r.alert)) for r in rules]))
+    return grid.select(F.explode(alerts).alias("alert"), series_key().alias("sid"),
+                       F.expr(f"unix_micros(ts) div {step_s * _US}").alias("k"))
+
+
+def joined_runs(trues: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive instants: ``alert, sid, start_k, end_k``.
+
+    Run edges are true instants whose grid neighbour is not true, found by
+    anti-joins; starts and ends of one series pair up in order, and only those
+    edges (not every instant) pass through a per-series window.
+    """
     before = trues.select("alert", "sid", (F.col("k") + 1).alias("k"))
     after = trues.select("alert", "sid", (F.col("k") - 1).alias("k"))
     starts = trues.join(before, ["alert", "sid", "k"], "left_anti")
@@ -83,6 +83,12 @@ def alert_runs(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
     return starts.join(ends, ["alert", "sid", "n"]).drop("n")
 
 
+def alert_runs(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
+               lookback_s: int = LOOKBACK_S, end_us: int | None = None) -> DataFrame:
+    """Maximal runs of consecutive grid instants where a rule's condition holds."""
+    return joined_runs(true_instants(samples, rules, step_s, lookback_s, end_us))
+
+
 def rule_columns(rules: list[AlertRule]) -> tuple[Column, Column, Column, Column]:
     """The hold time, severity, summary and description of each row's rule; null without rules."""
     hold, sev, summ, desc = (None,) * 4 if rules else (F.lit(None).cast(t) for t in ("int", *["string"] * 3))
@@ -96,10 +102,8 @@ def rule_columns(rules: list[AlertRule]) -> tuple[Column, Column, Column, Column
     return hold, sev, summ, desc
 
 
-def evaluate(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
-             lookback_s: int = LOOKBACK_S, end_us: int | None = None) -> DataFrame:
-    """One row per rule, series and instant inside a run, with its state and texts."""
-    runs = alert_runs(samples, rules, step_s, lookback_s, end_us)
+def run_states(runs: DataFrame, rules: list[AlertRule], step_s: int = STEP_S) -> DataFrame:
+    """One row per instant of each run, with its state and the rule's texts."""
     step_us = step_s * _US
     inst = runs.select("alert", "sid", "start_k",
                        F.explode(F.sequence("start_k", "end_k")).alias("k"))
@@ -113,6 +117,12 @@ def evaluate(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
                        sev.alias("severity"), summ.alias("summary"), desc.alias("description"))
 
 
+def evaluate(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
+             lookback_s: int = LOOKBACK_S, end_us: int | None = None) -> DataFrame:
+    """One row per rule, series and instant inside a run, with its state and texts."""
+    return run_states(alert_runs(samples, rules, step_s, lookback_s, end_us), rules, step_s)
+
+
 def transitions(samples: DataFrame, rules: list[AlertRule], step_s: int = STEP_S,
                 lookback_s: int = LOOKBACK_S, end_us: int | None = None) -> DataFrame:
     """Notifier events per run: pending at its start, firing once held, resolved after it ends."""

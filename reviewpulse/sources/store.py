@@ -26,7 +26,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -77,7 +77,7 @@ class SampleStore:
         path = f"{self.path}/batch={key}"
         if is_complete(spark, path):
             return key
-        done = [f"{self.path}/{n}" for n in _subfolders(spark, self.path, "batch=")
+        done = [f"{self.path}/{n}" for n in subfolders(spark, self.path, "batch=")
                 if is_complete(spark, f"{self.path}/{n}")]
         if done:
             first, last = samples.agg(F.min("ts"), F.max("ts")).first()
@@ -92,7 +92,7 @@ class SampleStore:
         return key
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not _subfolders(spark, self.path, "batch="):
+        if not subfolders(spark, self.path, "batch="):
             return spark.createDataFrame(
                 [], "metric string, labels map<string,string>, ts timestamp, value double")
         return spark.read.parquet(self.path).select(*SAMPLE_COLUMNS)
@@ -113,7 +113,7 @@ class WindowTable:
     path: str
 
     def _versions(self, spark: SparkSession, folder: str) -> list[int]:
-        return [int(n.split("=", 1)[1]) for n in _subfolders(spark, folder, "version=")]
+        return [int(n.split("=", 1)[1]) for n in subfolders(spark, folder, "version=")]
 
     def _latest_offsets(self, spark: SparkSession) -> tuple[int, str | None]:
         root = f"{self.path}/_offsets"
@@ -125,7 +125,7 @@ class WindowTable:
     def _day_paths(self, spark: SparkSession, committed: int,
                    days: list[str] | None = None) -> list[str]:
         out = []
-        for d in _subfolders(spark, self.path, "day="):
+        for d in subfolders(spark, self.path, "day="):
             if days is not None and d.split("=", 1)[1] not in days:
                 continue
             v = [x for x in self._versions(spark, f"{self.path}/{d}") if x <= committed]

@@ -76,8 +76,8 @@ class FolderTopic:
         return r.parquet(self.path).select(*ENVELOPE.names)
 
     def _appends(self, spark: SparkSession) -> list[str]:
-        from reviewpulse.sources.store import _subfolders
-        return _subfolders(spark, self.path, "batch=")
+        from reviewpulse.sources.store import subfolders
+        return subfolders(spark, self.path, "batch=")
 
     def _next_offset(self, spark: SparkSession, names: list[str]) -> int:
         from reviewpulse.sources.store import is_complete

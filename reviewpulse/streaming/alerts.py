@@ -1,151 +1,67 @@
-"""Alert evaluation as a stateful stream, one state per rule and series.
+"""Alert evaluation as a stream.
 
-Each series keeps its newest sample, the last grid instant it evaluated and the
-start of its current run.  A batch evaluates the instants from the one after
-the last evaluated up to the series' newest sample time, floored to the step;
-samples older than the last evaluated instant are ignored.  Rows are emitted
-once per instant inside a run, with the same states and texts as the batch
-evaluator.
+Each batch derives again the instants that its samples reach, and runs are
+joined from all true instants.  So a late sample corrects the alerts that it
+changes, and the result is that of the batch evaluator over all samples so far.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reviewpulse.operators import alerts as A
-from reviewpulse.operators.series import LOOKBACK_S, STEP_S, label_text, series_key
+from reviewpulse.operators.series import LOOKBACK_S, STEP_S, series_key
 from reviewpulse.plans.alerts import rules as load_rules
 from reviewpulse.storage import work_path
-from reviewpulse.streaming.sinks import all_batches, run_until_caught_up, write_batch
+from reviewpulse.streaming.revisions import NO_END, RevisedSeries
+from reviewpulse.streaming.sinks import CAUGHT_UP, run_until_caught_up
 from reviewpulse.tables import stream_table
 
-# The per-series tracker below runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_US = 1_000_000
-STATE_SCHEMA = ("last_k long, last_ts long, last_value double, run_start long, "
-                "labels_json string")
-OUT_SCHEMA = "alert string, labels_json string, k long, start_k long"
-
 
-def _holds(op: str, threshold: float, v: float) -> bool:
-    if v is None or math.isnan(v):
-        return False
-    return {"==": v == threshold, ">": v > threshold, ">=": v >= threshold,
-            "<": v < threshold, "<=": v <= threshold, "!=": v != threshold}[op]
+def alert_instants(root: str, rules: list[A.AlertRule], step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) -> RevisedSeries:
+    """The instants at which each rule holds for each series, kept under ``root``."""
+    def feeds(samples: DataFrame) -> DataFrame:
+        alerts = F.array_compact(F.array(*[F.when(F.col("metric") == r.metric, F.struct(
+            F.lit(r.alert).alias("name"), series_key().alias("key"))) for r in rules]))
+        return samples.where(F.col("metric").isin(sorted({r.metric for r in rules}))).withColumn("series", alerts)
 
+    def points(samples: DataFrame) -> DataFrame:
+        trues = A.true_instants(samples, rules, step_s, lookback_s, NO_END)
+        return trues.select(F.col("alert").alias("name"), F.col("sid").alias("key"),
+                            (F.col("k") * step_s * 1_000_000).alias("t"), F.lit(1.0).alias("value"))
 
-def run_tracker(rules: dict[str, tuple[str, float]], step_us: int, lookback_us: int):
-    """The per-group function for ``applyInPandasWithState``.
-
-    A data call evaluates up to the newest sample of the series.  When the event
-    time watermark passes the next instant, a timeout call evaluates the
-    instants the last sample still serves (within the lookback), so a series
-    that stops reporting is followed to the end of its lookback, as the batch
-    evaluator does.
-    """
-
-    def track(key, frames, state):
-        alert = key[0]
-        op, threshold = rules[alert]
-        frames = [f for f in frames if len(f)]
-        if state.exists:
-            last_k, last_ts, last_v, run_start, labels_json = state.get
-        else:
-            last_k, last_ts, last_v, run_start, labels_json = None, None, None, -1, None
-        samples = [] if last_ts is None else [(last_ts, last_v)]
-        if frames:
-            pdf = pd.concat(frames, ignore_index=True)
-            labels_json = pdf["labels_json"].iloc[0]
-            pts = pdf[["ts_us", "value"]]
-            if last_k is not None:
-                pts = pts[pts["ts_us"] > last_k * step_us]
-            pts = (pts.assign(_nan=pts["value"].isna())
-                   .sort_values(["ts_us", "_nan", "value"]).drop_duplicates("ts_us", keep="last"))
-            fresh = list(zip(pts["ts_us"].tolist(), pts["value"].tolist()))
-            if samples and fresh and fresh[0][0] == samples[-1][0]:
-                samples = samples[:-1]
-            samples += fresh
-        if not samples:
-            return
-        newest_ts = samples[-1][0]
-        first_k = (last_k + 1) if last_k is not None else -(-samples[0][0] // step_us)
-        end_k = newest_ts // step_us
-        if state.hasTimedOut:
-            wm_us = state.getCurrentWatermarkMs() * 1000
-            end_k = min(wm_us, newest_ts + lookback_us - 1) // step_us
-        out, i, cur = [], 0, None
-        for k in range(first_k, end_k + 1):
-            t = k * step_us
-            while i < len(samples) and samples[i][0] <= t:
-                cur = samples[i]
-                i += 1
-            has = cur is not None and cur[0] > t - lookback_us
-            if has and _holds(op, threshold, cur[1]):
-                if run_start < 0:
-                    run_start = k
-                out.append((alert, labels_json, k, run_start))
-            else:
-                run_start = -1
-        if end_k >= first_k:
-            last_k = end_k
-        state.update((last_k, newest_ts, samples[-1][1], run_start, labels_json))
-        next_t = ((last_k if last_k is not None else first_k - 1) + 1) * step_us
-        if next_t < newest_ts + lookback_us:
-            state.setTimeoutTimestamp(next_t // 1000 + 1)
-        if out:
-            yield pd.DataFrame(out, columns=["alert", "labels_json", "k", "start_k"])
-
-    return track
+    return RevisedSeries(root, feeds, points, lookback_s)
 
 
 def evaluate_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            checkpoint: str | None = None, step_s: int = STEP_S,
                            lookback_s: int = LOOKBACK_S, max_files: int | None = None,
-                           watermark: str = "0 seconds") -> DataFrame:
-    """Alert states per rule, series and instant, evaluated incrementally from a checkpoint.
+                           source: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
+    """Alert states per rule, series and instant, kept up to date from a checkpoint.
 
-    ``watermark`` is how late a sample may arrive; later samples are dropped,
-    and trailing instants of a silent series are evaluated once it passes.
+    Samples may be late by any time and come in any order.  ``alert_states``
+    gives the states at any moment, also while the stream runs.
     """
     base = work_path(spark, "streams", "alerts", fresh=True)
     out, ckpt = out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"
-    rule_list = load_rules(spark, tables_dir)
-    by_alert = {r.alert: (r.op, r.threshold) for r in rule_list}
-    src = stream_table(spark, tables_dir, "metric_samples", max_files).withWatermark("ts", watermark)
-    per_rule = None
-    for r in rule_list:
-        part = src.where(F.col("metric") == r.metric).select(
-            F.lit(r.alert).alias("alert"), label_text(series_key()).alias("sid"),
-            F.to_json("labels").alias("labels_json"),
-            F.unix_micros("ts").alias("ts_us"), "value", "ts")
-        per_rule = part if per_rule is None else per_rule.unionByName(part)
-    tracked = per_rule.groupBy("alert", "sid").applyInPandasWithState(
-        run_tracker(by_alert, step_s * _US, lookback_s * _US), OUT_SCHEMA, STATE_SCHEMA,
-        "append", GroupStateTimeout.EventTimeTimeout)
-    hold, sev, summ, desc = A.rule_columns(rule_list)
-
-    def emit(df: DataFrame, batch_id: int) -> None:
-        d = df.select("alert", F.from_json("labels_json", "map<string,string>").alias("labels"),
-                      F.timestamp_micros(F.col("k") * step_s * _US).alias("ts"),
-                      F.timestamp_micros(F.col("start_k") * step_s * _US).alias("active_since"),
-                      ((F.col("k") - F.col("start_k")) * step_s).alias("_held"))
-        d = d.select("alert", "labels", "ts", "active_since",
-                     F.when(F.col("_held") < hold, "pending").otherwise("firing").alias("state"),
-                     sev.alias("severity"), summ.alias("summary"), desc.alias("description"))
-        write_batch(d, out, batch_id)
-
-    q = (tracked.writeStream.queryName("alerts").outputMode("append")
-         .option("checkpointLocation", ckpt).foreachBatch(emit)
-         .trigger(availableNow=True).start())
-    run_until_caught_up(q)
-    schema = ("alert string, labels map<string,string>, ts timestamp, active_since timestamp, "
-              "state string, severity string, summary string, description string")
-    return all_batches(spark, out, spark.createDataFrame([], schema).schema)
+    rules = load_rules(spark, tables_dir)
+    src = stream_table(spark, tables_dir, "metric_samples", max_files) if source is None else source
+    if rules:
+        query = (src.writeStream.queryName("alerts").option("checkpointLocation", ckpt)
+                 .foreachBatch(alert_instants(out, rules, step_s, lookback_s).add)
+                 .trigger(**(trigger or CAUGHT_UP)).start())
+        run_until_caught_up(query)
+    return alert_states(spark, out, rules, step_s, lookback_s)
+
+
+def alert_states(spark: SparkSession, out_dir: str, rules: list[A.AlertRule], step_s: int = STEP_S,
+                 lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """The rows of ``evaluate_alerts`` for all samples that the stream writing to ``out_dir`` has taken."""
+    points = alert_instants(out_dir, rules, step_s, lookback_s).read(spark) if rules else None
+    if points is None:
+        trues = spark.createDataFrame([], "alert string, sid array<struct<key:string,value:string>>, k long")
+    else:
+        trues = points.select(F.col("name").alias("alert"), F.col("key").alias("sid"),
+                              F.expr(f"t div {step_s * 1_000_000}").alias("k"))
+    return A.run_states(A.joined_runs(trues), rules, step_s)

@@ -29,15 +29,11 @@ from reviewpulse.plans import reviews as PRV
 from reviewpulse.plans.statistics import REVIEW_JOB
 from reviewpulse.sources.topics import FolderTopic
 from reviewpulse.storage import work_path
-from reviewpulse.streaming.sinks import (all_batches, batch_folder, folder_per_batch,
+from reviewpulse.streaming.sinks import (CAUGHT_UP, all_batches, batch_folder, folder_per_batch,
                                          latest_batch, run_until_caught_up, stream_id, write_batch)
 from reviewpulse.tables import read_table, stream_table
 
 
-#: The default trigger: stop when the input that is there now has been read.
-CAUGHT_UP = {"availableNow": True}
-
-
 def _paths(spark: SparkSession, job: str, out_dir: str | None, checkpoint: str | None):
     base = work_path(spark, "streams", job, fresh=True)
     return out_dir or f"{base}/out", checkpoint or f"{base}/checkpoint"

@@ -20,6 +20,9 @@ from reviewpulse.sources.store import write_once
 
 BatchFn = Callable[[DataFrame, int], None]
 
+#: The default trigger: stop when the input that is there now has been read.
+CAUGHT_UP = {"availableNow": True}
+
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
@@ -30,7 +33,7 @@ def stream_id(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _claim(spark: SparkSession, root: str) -> None:
+def claim_folder(spark: SparkSession, root: str) -> None:
     """Mark ``root`` as the output of the running stream; an error if it is another one's."""
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{root}/_stream-{stream_id(spark)}")
@@ -46,7 +49,7 @@ def _claim(spark: SparkSession, root: str) -> None:
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write a batch of the running stream to its own folder under ``root``, once."""
-    _claim(df.sparkSession, root)
+    claim_folder(df.sparkSession, root)
     write_once(df, batch_folder(root, batch_id))
 
 

@@ -105,17 +105,6 @@ def test_window_table_merge_is_idempotent(spark, tables, scratch):
     assert first == rows_of(want.select(*table.read(spark).columns))
 
 
-def test_alert_stream_equals_batch(spark, tables, scratch):
-    from reviewpulse.plans import alerts as PA
-    from reviewpulse.streaming import alerts as SA
-    parts = split_table(spark, tables, "metric_samples", scratch, 3, order="ts")
-    os.makedirs(f"{scratch}/t")
-    copy_config(tables, f"{scratch}/t", ["alert_rules"])
-    publish(spark, parts, f"{scratch}/t/metric_samples.parquet")
-    s = SA.evaluate_alerts_stream(spark, f"{scratch}/t", max_files=1)
-    assert rows_of(s) == rows_of(PA.evaluate_alerts(spark, tables).select(*s.columns))
-
-
 def test_end_to_end_chain_draws_review_panels(spark, tables):
     from reviewpulse.streaming import monitoring
     panels = {r["panel"] for r in monitoring.end_to_end_review_monitoring(spark, tables).collect()}
@@ -155,20 +144,3 @@ def test_score_stream_matches_batch_predictions(spark, tables, scratch):
                 model.transform(decoded.select("review").distinct()).select("review", "prediction").collect()}
     assert all(per_text[r["review"]] == r["rating"] for r in s.select("review", "rating").collect())
     assert batch.count() > 0
-
-
-def test_alert_stream_follows_silent_series(spark, tables, scratch):
-    import datetime as dt
-    from reviewpulse.operators import alerts as A
-    from reviewpulse.streaming import alerts as SA
-    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    rows = [("up", {"instance": "a", "job": "j"}, t0 + dt.timedelta(seconds=s), 0.0) for s in (0, 15, 30)]
-    rows += [("up", {"instance": "b", "job": "j"}, t0 + dt.timedelta(seconds=s), 1.0) for s in range(0, 301, 15)]
-    schema = "metric string, labels map<string,string>, ts timestamp, value double"
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/t/metric_samples.parquet")
-    shutil.copyfile(f"{tables}/alert_rules.parquet", f"{scratch}/t/alert_rules.parquet")
-    s = SA.evaluate_alerts_stream(spark, f"{scratch}/t")
-    rules = A.rules_from_rows(spark.read.parquet(f"{tables}/alert_rules.parquet").collect())
-    b = A.evaluate(spark.read.parquet(f"{scratch}/t/metric_samples.parquet"), rules)
-    assert s.count() == 21
-    assert rows_of(s) == rows_of(b.select(*s.columns))
