@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, VarianceThresholdSelector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewpulse.operators.text import NUM_FEATURES, stop_word_remover, tokenizer
 
 
+#: Reviews that a task of the regression takes at least.
+TASK_ROWS = 4_000
+
+
 @dataclass(frozen=True)
 class ModelParams:
     """Elastic-net logistic regression settings and the feature space size."""
@@ -53,19 +60,62 @@ def build_pipeline(text_col: str = "review", label_col: str = "label",
                             classifier(label_col, params)])
 
 
-def train(df: DataFrame, text_col: str = "review", label_col: str = "rating",
-          params: ModelParams = ModelParams()) -> PipelineModel:
-    """Fit the pipeline on rows with text and label; the label is the class index."""
-    data = (df.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-            .select(text_col, F.col(label_col).cast("double").alias("label")))
+def _labelled(df: DataFrame, text_col: str, label_col: str, *keep: Column) -> DataFrame:
+    return (df.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+            .select(text_col, F.col(label_col).cast("double").alias("label"), *keep))
+
+
+def _fit_features(data: DataFrame, text_col: str, params: ModelParams) -> tuple[PipelineModel, DataFrame]:
+    """Fitted feature stages, and the persisted ``label`` and ``used_features`` of ``data``."""
     pipeline = feature_pipeline(text_col, params).fit(data)
     features = pipeline.transform(data).select("label", "features").persist()
     # Buckets that no training review uses have zero variance, so the regression gives them zero
     # weight anyway. Without them, gradients have the size of the vocabulary.
     used = VarianceThresholdSelector(featuresCol="features", outputCol="used_features", varianceThreshold=0.0).fit(features)
-    lr = classifier("label", params, features_col="used_features").fit(used.transform(features))
+    # Each of up to 100 steps of the regression runs a task for every partition, so none should be tiny.
+    tasks = max(1, -(-features.count() // TASK_ROWS))
+    narrow = used.transform(features).select("label", "used_features").coalesce(tasks).persist()
+    narrow.count()
     features.unpersist()
-    return PipelineModel(stages=[*pipeline.stages, used, lr])
+    return PipelineModel(stages=[*pipeline.stages, used]), narrow
+
+
+def train(df: DataFrame, text_col: str = "review", label_col: str = "rating",
+          params: ModelParams = ModelParams()) -> PipelineModel:
+    """Fit the pipeline on rows with text and label; the label is the class index."""
+    prepared, features = _fit_features(_labelled(df, text_col, label_col), text_col, params)
+    lr = classifier("label", params, features_col="used_features").fit(features)
+    features.unpersist()
+    return PipelineModel(stages=[*prepared.stages, lr])
+
+
+def out_of_fold_predictions(df: DataFrame, candidates: Sequence[ModelParams], folds: int = 3, seed: int = 42,
+                            id_col: str = "review_id", text_col: str = "review", label_col: str = "rating",
+                            parallelism: int = 8) -> list[DataFrame]:
+    """For each candidate, ``label`` and ``prediction`` of every row by a model fitted without the row's fold.
+
+    Folds are dealt by a seeded hash of ``id_col``.  Term weights are fitted
+    anew for each fold, once for all candidates, which differ in the regression
+    only.  Up to ``parallelism`` regressions are fitted at a time.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), F.col(id_col)), F.lit(folds)).alias("fold")
+    data = _labelled(df, text_col, label_col, fold).persist()
+    with ThreadPool(parallelism) as pool:
+        def prepare(k: int) -> tuple[PipelineModel, DataFrame]:
+            return _fit_features(data.where(F.col("fold") != k), text_col, candidates[0])
+
+        def fit(task: tuple[int, ModelParams]) -> PipelineModel:
+            stages, features = prepared[task[0]]
+            lr = classifier("label", task[1], features_col="used_features").fit(features)
+            return PipelineModel(stages=[*stages.stages, lr])
+
+        prepared = pool.map(prepare, range(folds))
+        tasks = [(k, params) for params in candidates for k in range(folds)]
+        models = pool.map(fit, tasks, chunksize=1)
+    for _, features in prepared:
+        features.unpersist()
+    parts = [m.transform(data.where(F.col("fold") == k)).select("label", "prediction") for m, (k, _) in zip(models, tasks)]
+    return [reduce(DataFrame.union, parts[i:i + folds]) for i in range(0, len(parts), folds)]
 
 
 def score(model: PipelineModel | None, df: DataFrame, text_col: str = "review",

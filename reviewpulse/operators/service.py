@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,3 +98,32 @@ def downsample(samples: DataFrame, bucket_s: int = 300) -> DataFrame:
             .agg(F.count("*").alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
                  F.avg("value").alias("avg_value"), F.max_by("value", "ts_us").alias("last_value"))
             .withColumn("sid", F.map_from_entries("sid")).withColumnRenamed("sid", "labels"))
+
+
+def reconcile(published: DataFrame, actual: DataFrame, key: str, columns: Sequence[str],
+              tolerance: float = 1e-6) -> DataFrame:
+    """Match two versions of a table by ``key`` and name the ``columns`` that differ.
+
+    Both tables have each key once.  Returns ``key``, both rows as structs
+    (``published`` and ``actual``, null where a side lacks the key),
+    ``differing`` (names joined by commas) and ``status``: unpublished,
+    unfounded, differs or equal.  Doubles may differ by ``tolerance``, relative
+    to the larger one where that is above 1.  Null equals only null.
+    """
+    kinds = dict(actual.dtypes)
+
+    def differs(c: str) -> Column:
+        a, b = F.col(f"published.{c}"), F.col(f"actual.{c}")
+        same = a.eqNullSafe(b)
+        if kinds[c] in ("double", "float"):
+            near = F.abs(a - b) <= tolerance * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+            # Nothing is near an infinite number but itself.
+            same |= F.coalesce(near & (F.abs(a - b) < float("inf")), F.lit(False))
+        return F.when(~same, F.lit(c))
+
+    one, two = (df.select(key, F.struct(*columns).alias(side)) for df, side in ((published, "published"), (actual, "actual")))
+    both = F.col("published").isNotNull() & F.col("actual").isNotNull()
+    differing = F.when(both, F.concat_ws(",", *map(differs, columns))).otherwise(F.lit(""))
+    return one.join(two, key, "full_outer").select("*", differing.alias("differing")).withColumn(
+        "status", F.when(F.col("published").isNull(), "unpublished").when(F.col("actual").isNull(), "unfounded")
+        .when(F.col("differing") != "", "differs").otherwise("equal"))

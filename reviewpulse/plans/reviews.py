@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -181,6 +182,30 @@ def train_rating_classifier(spark: SparkSession, tables_dir: str,
     return MD.score(model, test, keep=["review_id", "rating"])
 
 
+def tune_rating_classifier(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
+                           candidates: tuple[float, ...] = (0.0001, 0.001, 0.01), folds: int = 3,
+                           params: MD.ModelParams = MD.ModelParams(), model_path: str | None = None) -> DataFrame:
+    """Compare strengths of regularisation by cross-validation, then fit and save the best one's model.
+
+    One row per candidate: its F1 over the out-of-fold predictions of all
+    training rows, beside that of always predicting their most common rating.
+    The highest F1 is chosen, and of equal ones the strongest regularisation.
+    """
+    rows = training_rows(spark, tables_dir, seed).persist()
+    schema = "reg_param double, rows long, f1 double, baseline_f1 double, chosen boolean"
+    common = MD.majority_label(rows).first()
+    if common is None:
+        return spark.createDataFrame([], schema)
+    baseline = MD.weighted_metrics(rows.select("rating", F.lit(common["majority"]).alias("majority")), "rating", "majority").first()
+    settings = [replace(params, reg=reg) for reg in candidates]
+    scores = [MD.weighted_metrics(p).first() for p in MD.out_of_fold_predictions(rows, settings, folds, seed)]
+    best = max(range(len(candidates)), key=lambda i: (scores[i]["f1"], candidates[i]))
+    rows.unpersist()
+    fit_and_save(spark, tables_dir, model_path or work_path(spark, "models", fresh=True), seed, settings[best])
+    return spark.createDataFrame([(reg, m["rows"], m["f1"], baseline["f1"], i == best)
+                                  for i, (reg, m) in enumerate(zip(candidates, scores))], schema)
+
+
 def evaluate_rating_classifier(spark: SparkSession, tables_dir: str,
                                seed: int = DEFAULT_SEED) -> DataFrame:
     """Weighted precision, recall and F1 of the saved model on the held-out rows."""

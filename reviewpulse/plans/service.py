@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewpulse.operators import messages as M
 from reviewpulse.operators import service as S
+from reviewpulse.operators import windows as W
+from reviewpulse.plans.messages import WINDOW_STATISTICS_SQL, review_window_statistics
+from reviewpulse.plans.statistics import UPSERTED_WINDOWS_SQL, upsert_window_statistics
 from reviewpulse.sources.store import SampleStore, content_key, is_complete, write_once
 from reviewpulse.tables import read_table
 
@@ -27,6 +31,14 @@ def store_consumer_lag(spark: SparkSession, tables_dir: str, store_path: str) ->
     return SampleStore(store_path).append(export_consumer_lag(spark, tables_dir))
 
 
+def reconcile_window_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows whose last published statistics are wrong or missing, found by computing them anew from the rated topic."""
+    compared = S.reconcile(upsert_window_statistics(spark, tables_dir), review_window_statistics(spark, tables_dir),
+                           "window_start", W.STATISTICS_COLUMNS[2:])
+    return compared.select("window_start", F.col("published.count").alias("published_count"),
+                           F.col("actual.count").alias("actual_count"), "differing", "status")
+
+
 def target_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily availability, outages and downtime of each monitored target."""
     return S.availability(read_table(spark, tables_dir, "metric_samples"))
@@ -82,3 +94,22 @@ SELECT metric, map_from_entries(sid) AS labels, time_bucket(INTERVAL 5 MINUTE, t
        arg_max(value, ts) AS last_value
 FROM s GROUP BY ALL
 """
+
+
+def _differs_sql(column: str) -> str:
+    a, b = f"CAST(p.{column} AS DOUBLE)", f"CAST(a.{column} AS DOUBLE)"
+    near = f"abs({a} - {b}) <= 1e-6 * greatest(1, abs({a}), abs({b}))" if column.startswith(("avg", "stddev")) or "rating" in column else "false"
+    return f"CASE WHEN NOT ({a} IS NOT DISTINCT FROM {b} OR coalesce({near}, false)) THEN '{column}' END"
+
+
+RECONCILED_SQL = f"""
+WITH p AS ({UPSERTED_WINDOWS_SQL}), a AS ({WINDOW_STATISTICS_SQL}),
+j AS (SELECT coalesce(p.window_start, a.window_start) AS window_start, p."count" AS published_count, a."count" AS actual_count,
+        CASE WHEN p.window_start IS NULL OR a.window_start IS NULL THEN ''
+             ELSE concat_ws(',', {", ".join(map(_differs_sql, W.STATISTICS_COLUMNS[2:]))}) END AS differing,
+        p.window_start IS NULL AS unpublished, a.window_start IS NULL AS unfounded
+      FROM p FULL JOIN a ON p.window_start = a.window_start)
+SELECT window_start, published_count, actual_count, differing,
+       CASE WHEN unpublished THEN 'unpublished' WHEN unfounded THEN 'unfounded' WHEN differing <> '' THEN 'differs' ELSE 'equal' END AS status
+FROM j
+"""

@@ -158,6 +158,35 @@ def score_review_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return all_batches(spark, out, spark.createDataFrame([], RATED_SCHEMA).schema)
 
 
+def rerate_stored_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          checkpoint: str | None = None, model: PipelineModel | None = None,
+                          max_files: int | None = None, source: DataFrame | None = None,
+                          trigger: dict | None = None) -> DataFrame:
+    """Rate the stored history of rated messages again; old and new rating of each message with a review.
+
+    The history is read as a stream, so a run that was stopped goes on where
+    its ``checkpoint`` ends, and messages stored since are rated too.
+    ``out_dir`` gets each message with its new rating and its old position,
+    sensor and processing time, so statistics can be rebuilt from it.  The
+    stored messages stay as they are.  Another model needs another folder and
+    checkpoint.
+    """
+    out, ckpt = _paths(spark, "rerate_reviews", out_dir, checkpoint)
+    if model is None:
+        model, _ = PRV.saved_model(spark, tables_dir)
+    src = stream_table(spark, tables_dir, "rating_messages", max_files) if source is None else source
+    stored = M.decode_ratings(src).withColumnRenamed("rating", "old_rating")
+    rated = MD.score(model, stored, keep=["partition", "offset", "review", "sensor_time", "processing_time", "old_rating"])
+    payload = F.struct("review", F.col("prediction").alias("rating"), iso_utc("sensor_time").alias("sensor_time"))
+    messages = rated.select(
+        "partition", "offset", F.col("processing_time").alias("timestamp"), F.to_json(payload).cast("binary").alias("value"),
+        stable_uuid("partition", "offset").alias("key"), "old_rating", F.col("prediction").alias("new_rating"))
+    query = (messages.writeStream.queryName("rerate_reviews").format("parquet").option("path", out)
+             .option("checkpointLocation", ckpt).trigger(**(trigger or CAUGHT_UP)).start())
+    run_until_caught_up(query)
+    return spark.read.schema(messages.schema).parquet(out).select("partition", "offset", "old_rating", "new_rating")
+
+
 CHAT_SCHEMA = "update_id bigint, chat_id bigint, sent_at timestamp, review string, value string"
 
 

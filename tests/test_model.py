@@ -102,3 +102,26 @@ def test_weighted_metrics_agree_with_spark_evaluator(spark):
     for metric, col in [("weightedPrecision", "precision"), ("weightedRecall", "recall"), ("f1", "f1")]:
         theirs = MulticlassClassificationEvaluator(metricName=metric).evaluate(df)
         assert abs(theirs - ours[col]) < 1e-9
+
+
+def test_candidates_are_compared_out_of_fold(spark, scratch):
+    from dataclasses import replace
+    df = corpus(spark).persist()
+    weak, strong = MD.out_of_fold_predictions(df, [replace(SMALL, reg=0.001), replace(SMALL, reg=50.0)])
+    assert weak.count() == strong.count() == 60
+    assert weak.where("label <> prediction").count() == 0
+    # So strong a regularisation leaves nothing but the most common rating of the other folds.
+    assert strong.where("label <> prediction").count() >= 30
+    # A word that only one fold has can't help to predict it.
+    alone = df.withColumn("review", F.concat(F.lit("word"), F.col("review_id").cast("string")))
+    (lonely,) = MD.out_of_fold_predictions(alone, [SMALL])
+    assert lonely.where("label = prediction").count() <= 30
+
+
+def test_tuning_chooses_one_candidate_and_saves_its_model(spark, scratch):
+    corpus(spark).coalesce(1).write.parquet(f"{scratch}/t/hotel_reviews.parquet")
+    report = R.tune_rating_classifier(spark, f"{scratch}/t", candidates=(0.001, 50.0), params=SMALL, model_path=f"{scratch}/model")
+    rows = {r["reg_param"]: r for r in report.collect()}
+    assert [r["chosen"] for r in rows.values()] == [True, False] and {r["rows"] for r in rows.values()} == {48}
+    assert rows[0.001]["f1"] > rows[0.001]["baseline_f1"] + 0.15 and len({r["baseline_f1"] for r in rows.values()}) == 1
+    assert MD.load_model(f"{scratch}/model").stages[-1].getRegParam() == 0.001

@@ -64,3 +64,14 @@ def test_stored_summaries_are_not_doubled(spark, tables, scratch):
     for _ in range(2):
         PS.store_summaries(spark, tables, f"{scratch}/history")
     assert spark.read.parquet(f"{scratch}/history").count() == PS.downsample_metric_samples(spark, tables).count()
+
+
+def test_each_status_of_reconciled_rows(spark):
+    from reviewpulse.operators.service import reconcile
+    schema = "k int, n long, mean double, top int"
+    nan, inf = float("nan"), float("inf")
+    old = spark.createDataFrame([(1, 5, 2.0, 3), (2, 5, 2.0, 3), (3, 5, 2.0, None), (4, 5, 1e9, 3), (5, 1, None, 1), (7, 1, nan, 1), (8, 1, inf, 1)], schema)
+    new = spark.createDataFrame([(1, 5, 2.0 + 1e-7, 3), (2, 6, 2.1, 3), (3, 5, 2.0, 3), (4, 5, 1e9 + 100, 3), (6, 1, None, 1), (7, 1, nan, 1), (8, 1, 5.0, 1)], schema)
+    got = {r["k"]: (r["differing"], r["status"]) for r in reconcile(old, new, "k", ["n", "mean", "top"]).collect()}
+    assert got == {1: ("", "equal"), 2: ("n,mean", "differs"), 3: ("top", "differs"), 4: ("", "equal"),
+                   5: ("", "unfounded"), 6: ("", "unpublished"), 7: ("", "equal"), 8: ("mean", "differs")}

@@ -144,3 +144,26 @@ def test_score_stream_matches_batch_predictions(spark, tables, scratch):
                 model.transform(decoded.select("review").distinct()).select("review", "prediction").collect()}
     assert all(per_text[r["review"]] == r["rating"] for r in s.select("review", "rating").collect())
     assert batch.count() > 0
+
+
+def test_history_is_rated_again_across_a_stop(spark, tables, scratch):
+    from reviewpulse.operators import messages as M
+    from reviewpulse.operators import windows as W
+    from reviewpulse.plans import reviews as R
+    model, _ = R.saved_model(spark, tables)
+    parts = split_table(spark, tables, "rating_messages", scratch, 3)
+    keep = dict(out_dir=f"{scratch}/out", checkpoint=f"{scratch}/ckpt", model=model, max_files=1)
+    publish(spark, parts[:1], f"{scratch}/t/rating_messages.parquet")
+    first = J.rerate_stored_reviews(spark, f"{scratch}/t", **keep).count()
+    publish(spark, parts[1:], f"{scratch}/t/rating_messages.parquet")
+    rated = J.rerate_stored_reviews(spark, f"{scratch}/t", **keep)
+    decoded = PM.decode_rating_messages(spark, tables).where("review is not null")
+    assert 0 < first < rated.count()
+    assert rows_of(rated.select("partition", "offset", "old_rating")) == rows_of(decoded.select("partition", "offset", "rating"))
+    again = model.transform(decoded.select("partition", "offset", "review")).select("partition", "offset", "prediction")
+    assert rows_of(rated.select("partition", "offset", "new_rating")) == rows_of(again)
+    # The written messages keep their times, so statistics can be rebuilt from them.
+    written = M.decode_ratings(spark.read.parquet(f"{scratch}/out"))
+    times = ["partition", "offset", "sensor_time", "processing_time"]
+    assert rows_of(written.select(*times)) == rows_of(decoded.select(*times))
+    assert W.window_stats(written).count() == W.window_stats(decoded).count()
