@@ -9,6 +9,7 @@ aggregates them in order.
 from __future__ import annotations
 
 import base64
+import ctypes
 import hashlib
 import os
 import re
@@ -109,14 +110,26 @@ class WordEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
-        self._con = _database(merges=merge_table(ranks))
+        self._merges = merge_table(ranks)
+        self._con = None
         self._words = regex.compile(SPLIT_PATTERN).findall
         # Ids of " " + word by word, as int32 bytes; the older half goes when the newer one is full.
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
 
+    def __enter__(self) -> WordEncoder:
+        return self
+
+    def __exit__(self, *error) -> None:
+        """Close the database. The encoder can be used again, with the words that it remembers."""
+        if self._con is not None:
+            self._con.close()
+            self._con = None
+        release_memory()
+
     def _merge(self, words: list[str]) -> dict[str, bytes]:
         out: dict[str, bytes] = {}
+        self._con = self._con or _database(merges=self._merges)
         for hits, some in ((_LEFTMOST, [w for w in words if len(w) < LONG_WORD]),
                            (_ALL_EQUAL, [w for w in words if len(w) >= LONG_WORD])):
             if not some:
@@ -171,14 +184,20 @@ def _kept(use: str, digest: str, make: Callable[[], object]) -> object:
     return _KEPT[use][1]
 
 
+def release_memory() -> None:
+    """Give the system back what a task has used, as its process stays and the next one may need the memory elsewhere."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def _digest(ranks: dict[bytes, int]) -> str:
     return hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
 
-def _vocabulary(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
+def _vocabulary(ranks: dict[bytes, int]) -> pa.Table:
     # One character for each byte, as DuckDB joins strings but not byte strings.
-    return _database(vocabulary=pa.table({
-        "token": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]}))
+    return pa.table({"token": pa.array(ranks.values(), pa.int32()), "piece": [t.decode("latin-1") for t in ranks]})
 
 
 def _slices(sizes: list[int], limit: int) -> Iterator[slice]:
@@ -203,13 +222,13 @@ def _encoding(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], I
     digest = _digest(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            encoder = _kept("encode", digest, lambda: WordEncoder(ranks))
-            sizes = pa.compute.utf8_length(batch["text"]).to_pylist()
-            for part in _slices(sizes, SLICE_CHARS):
-                rows = batch.slice(part.start, part.stop - part.start)
-                ids = encoder.encode(rows["text"].to_pylist())
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], _lists(ids)], names=["doc_id", "ids"])
+        with _kept("encode", digest, lambda: WordEncoder(ranks)) as encoder:
+            for batch in batches:
+                sizes = pa.compute.utf8_length(batch["text"]).to_pylist()
+                for part in _slices(sizes, SLICE_CHARS):
+                    rows = batch.slice(part.start, part.stop - part.start)
+                    ids = encoder.encode(rows["text"].to_pylist())
+                    yield pa.RecordBatch.from_arrays([rows["doc_id"], _lists(ids)], names=["doc_id", "ids"])
 
     return run
 
@@ -219,18 +238,18 @@ def _decoding(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], I
     digest = _digest(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            con = _kept("decode", digest, lambda: _vocabulary(ranks))
-            sizes = pa.compute.fill_null(pa.compute.list_value_length(batch["ids"]), 0).to_pylist()
-            for part in _slices(sizes, SLICE_TOKENS):
-                rows = batch.slice(part.start, part.stop - part.start)
-                ids = rows["ids"].flatten()
-                con.register("tokens", pa.table({
-                    "doc": np.repeat(np.arange(len(rows), dtype=np.int32), sizes[part]),
-                    "pos": np.arange(len(ids), dtype=np.int64), "token": ids}))
-                texts = dict(con.sql(_DECODE).fetchall())
-                out = pa.array([texts.get(i, "").encode("latin-1") for i in range(len(rows))], pa.binary())
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], out], names=["doc_id", "ids", "decoded"])
+        with _database(vocabulary=_kept("decode", digest, lambda: _vocabulary(ranks))) as con:
+            for batch in batches:
+                sizes = pa.compute.fill_null(pa.compute.list_value_length(batch["ids"]), 0).to_pylist()
+                for part in _slices(sizes, SLICE_TOKENS):
+                    rows = batch.slice(part.start, part.stop - part.start)
+                    ids = rows["ids"].flatten()
+                    con.register("tokens", pa.table({
+                        "doc": np.repeat(np.arange(len(rows), dtype=np.int32), sizes[part]),
+                        "pos": np.arange(len(ids), dtype=np.int64), "token": ids}))
+                    texts = dict(con.sql(_DECODE).fetchall())
+                    out = pa.array([texts.get(i, "").encode("latin-1") for i in range(len(rows))], pa.binary())
+                    yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], out], names=["doc_id", "ids", "decoded"])
 
     return run
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewpulse.llm.common import reliable, word_count
@@ -24,6 +24,8 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 1024
 #: Blocks of one output shard: about 32 million words.
 SHARD_BLOCKS = 1 << 15
+#: Parts that the whole documents of a shard are shuffled in.
+SHARD_PARTS = 32
 #: Rows that one bucket of a source's hashed order holds on average at most.
 BUCKET_ROWS = 1 << 15
 
@@ -106,6 +108,23 @@ def _placed(docs: DataFrame, weights: tuple[float, ...], max_repeats: float, see
     return sized, placed, sources
 
 
+def _dealt_blocks(spark: SparkSession, words: list[int], block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+    """``source_no``, ``block`` and the ``shard`` that the splitting tree gives it to, for the words to take from each source."""
+    blocks = np.array([-(-w // block_words) for w in words] or [0], dtype=np.int64)
+    n_shards = max(1, -(-int(blocks.sum()) // shard_blocks))
+
+    def quotas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard in batch["id"]:
+                first, count = shard_quotas(int(shard), n_shards, blocks, seed)
+                yield pd.DataFrame({"source_no": np.arange(len(blocks), dtype=np.int32), "shard": int(shard),
+                                    "first": first, "count": count})[count > 0]
+
+    return (spark.range(n_shards).mapInPandas(quotas, "source_no int, shard long, first long, count long")
+            .select("source_no", "shard",
+                    F.explode(F.sequence(F.col("first"), F.col("first") + F.col("count") - 1)).alias("block")))
+
+
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS,
              block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 7,
              id_col: str = "doc_id", text_col: str = "text",
@@ -135,19 +154,7 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats:
                       (F.col("from") - F.col("low")).alias("first_word"),
                       (F.least("high", (F.col("block") + 1) * block_words) - F.col("from")).alias("n_words")))
 
-    blocks = np.array([-(-w // block_words) for w in words] or [0], dtype=np.int64)
-    n_shards = max(1, -(-int(blocks.sum()) // shard_blocks))
-
-    def quotas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard in batch["id"]:
-                first, count = shard_quotas(int(shard), n_shards, blocks, seed)
-                yield pd.DataFrame({"source_no": np.arange(len(blocks), dtype=np.int32), "shard": int(shard),
-                                    "first": first, "count": count})[count > 0]
-
-    dealt = (spark.range(n_shards).mapInPandas(quotas, "source_no int, shard long, first long, count long")
-             .select("source_no", "shard",
-                     F.explode(F.sequence(F.col("first"), F.col("first") + F.col("count") - 1)).alias("block")))
+    dealt = _dealt_blocks(spark, words, block_words, shard_blocks, seed)
     mixed = pieces.join(dealt, ["source_no", "block"]).select(
         "shard", F.xxhash64(F.lit(seed + 1), "source_no", "block").alias("order_key"),
         "row_id", "doc_id", "pass", "first_word", "n_words")
@@ -164,13 +171,16 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS,
-                    seed: int = 7, id_col: str = "doc_id", text_col: str = "text",
-                    source_col: str = "source") -> DataFrame:
+                    block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 7, id_col: str = "doc_id",
+                    text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself, with the columns of ``docs``: a row for each time that a document is taken.
 
     Takes the documents of :func:`mix_plan`, all of them whole: one that a source's last pass only
     begins is taken to its end, so a source can be above its target by less than that document.
+    A document goes to the shard that the splitting tree gives the block to in which it begins.
+    Partitions hold parts of one shard or several, each in shuffled order.
     """
+    spark = docs.sparkSession
     _, placed, sources = _placed(docs, weights, max_repeats, seed, id_col, text_col, source_col)
     # The last pass takes the rows up to a key. Rows of equal id and text share a key, so it can end among them.
     begun = placed.where(F.col("start") < F.col("words") % F.col("source_size"))
@@ -179,18 +189,30 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
             .groupBy("source_no", "last_key")
             .agg(F.count("*").alias("rows"), F.count_if(F.col("start") < F.col("words") % F.col("source_size")).alias("taken"))
             .collect()}
-    plan = [(name, words // size, ends[i]["last_key"] if i in ends else -1, ends[i]["taken"] if i in ends else 0,
+    plan = [(i, name, words // size, ends[i]["last_key"] if i in ends else -1, ends[i]["taken"] if i in ends else 0,
              i in ends and ends[i]["taken"] < ends[i]["rows"]) for i, name, size, _, words in sources if size]
-    listed = F.broadcast(docs.sparkSession.createDataFrame(
-        plan, "source string, passes long, last_key long, taken long, split boolean"))
+    listed = F.broadcast(spark.createDataFrame(
+        plan, "source_no int, source string, passes long, last_key long, taken long, split boolean"))
     row = F.struct(*[docs[c].alias(c) for c in docs.columns]).alias("row")
     rows = (docs.where(word_count(docs[text_col]) > 0)
             .select(row, docs[source_col].cast("string").alias("of"), _order_key(docs, seed, id_col, text_col).alias("key"))
             .join(listed, F.col("of").eqNullSafe(F.col("source"))))
     again = (F.col("key") < F.col("last_key")) | ((F.col("key") == F.col("last_key")) & ~F.col("split"))
-    mixed = rows.select("row", F.explode(F.array_repeat(F.lit(0), (F.col("passes") + again.cast("int")).cast("int")))).select("row")
+    times = F.sequence(F.lit(1).cast("long"), F.col("passes") + again.cast("long"))
+    taken = rows.where((F.col("passes") > 0) | again).select("source_no", "key", "row", F.explode(times).alias("pass"))
     if any(p[-1] for p in plan):
-        copies = Window.partitionBy("source").orderBy(F.to_json("row"))
-        mixed = mixed.union(rows.where(F.col("split") & (F.col("key") == F.col("last_key")))
-                            .withColumn("copy", F.row_number().over(copies)).where("copy <= taken").select("row"))
-    return mixed.select("row.*")
+        copies = Window.partitionBy("source_no").orderBy(F.to_json("row"))
+        taken = taken.union(rows.where(F.col("split") & (F.col("key") == F.col("last_key")))
+                            .withColumn("copy", F.row_number().over(copies)).where("copy <= taken")
+                            .select("source_no", "key", "row", F.col("passes") + 1))
+
+    begins = (placed.groupBy("source_no", "key", "source_size", "words").agg(F.min("start").alias("start"))
+              .withColumn("pass", F.explode(F.sequence(F.lit(1).cast("long"), F.floor((F.col("words") - 1 - F.col("start"))
+                                                                                     / F.col("source_size")) + 1)))
+              .withColumn("block", F.floor(((F.col("pass") - 1) * F.col("source_size") + F.col("start")) / block_words)))
+    shards = (begins.where("start < words").join(_dealt_blocks(spark, [s[-1] for s in sources], block_words, shard_blocks, seed),
+                                                 ["source_no", "block"]).select("source_no", "key", "pass", "shard"))
+    order = F.xxhash64(F.lit(seed + 1), "source_no", "key", "pass")
+    return (taken.join(shards, ["source_no", "key", "pass"]).withColumn("order_key", order)
+            .repartition("shard", F.pmod("order_key", F.lit(SHARD_PARTS))).sortWithinPartitions("shard", "order_key")
+            .select("row.*"))
