@@ -9,9 +9,11 @@ from reviewpulse.plans import panels as PP
 from reviewpulse.plans import readings as PRD
 from reviewpulse.plans import reviews as PR
 from reviewpulse.plans import series as PSe
+from reviewpulse.plans import service as PSv
 from reviewpulse.plans import statistics as PS
 
 CASES = [
+    (PSv.reconcile_window_statistics, PSv.RECONCILED_SQL),
     (PM.decode_rating_messages, PM.DECODED_RATINGS_SQL),
     (PM.rating_distribution_per_hour, PM.RATING_DISTRIBUTION_SQL),
     (PM.review_window_statistics, PM.WINDOW_STATISTICS_SQL),
