@@ -9,7 +9,6 @@ aggregates them in order.
 from __future__ import annotations
 
 import base64
-import ctypes
 import hashlib
 import os
 import re
@@ -22,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.llm.common import id_and_text
+from reviewpulse.llm.common import id_and_text, release_memory
 
 #: Words are split by this pattern and encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -184,13 +183,6 @@ def _kept(use: str, digest: str, make: Callable[[], object]) -> object:
     return _KEPT[use][1]
 
 
-def release_memory() -> None:
-    """Give the system back what a task has used, as its process stays and the next one may need the memory elsewhere."""
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-        trim(0)
-
-
 def _digest(ranks: dict[bytes, int]) -> str:
     return hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 

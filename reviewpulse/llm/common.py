@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +65,10 @@ def chosen_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     one = (keyed.join(checked_broadcast(single), keyed[name] == single["decided_key"], "left_semi")
            .groupBy(name).agg(F.min_by(row, F.to_json(row)).alias("row")))
     return rest.union(one.select("row.*"))
+
+
+def release_memory() -> None:
+    """Give the system back what a task has used, as its process stays and the next one may need the memory elsewhere."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.llm.common import WORDS, checked_broadcast, chosen_rows, id_and_text, reliable
+from reviewpulse.llm.common import WORDS, checked_broadcast, chosen_rows, id_and_text, release_memory, reliable
 from reviewpulse.llm.components import connected_components
 from reviewpulse.llm.tiles import tiled
 
@@ -88,6 +88,7 @@ def ngram_frequencies(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = S
                 found = [shingles(t, words) for t in batch["text"].iloc[start:start + 500]]
                 total += np.bincount((np.concatenate(found) >> shift).astype(np.int64), minlength=1 << bits)
         yield pd.DataFrame({"part": np.arange(_SLICES), "counts": list(total.reshape(_SLICES, width))})
+        release_memory()
 
     def add(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"part": [key[0]], "counts": [np.sum(list(parts["counts"]), axis=0)]})
@@ -119,6 +120,7 @@ def shingle_sets(docs: DataFrame, frequencies: np.ndarray, words: int, similarit
                 out = pd.DataFrame(rows, columns=["class", "n_shingles", "prefix", "profile"])
                 out.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield out
+        release_memory()
 
     return docs.mapInPandas(run, f"doc_id {kind}, class long, n_shingles long, prefix array<long>, profile binary")
 
@@ -154,7 +156,10 @@ def shared_prefixes(sets: DataFrame, rows_per_task: int = 1_000_000) -> DataFram
         token, owner = rows["token"].to_numpy(), rows["class"].to_numpy()
         rows = rows[np.r_[True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])]]
         same = np.r_[False, np.diff(rows["token"].to_numpy()) == 0, False]
-        return rows[same[1:] | same[:-1]]
+        found = rows[same[1:] | same[:-1]]
+        del rows, token, owner
+        release_memory()
+        return found
 
     dealt = sets.select("class", "n_shingles", "prefix").mapInPandas(
         deal, "task long, token array<long>, class array<long>, n array<long>, place array<long>")
@@ -179,6 +184,7 @@ def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, words: int, s
                 common = len(np.intersect1d(one, two, assume_unique=True))
                 keep.append(common * similarity[1] >= (len(one) + len(two) - common) * similarity[0])
             yield batch.loc[keep, ["a", "b"]]
+        release_memory()
 
     return reliable(pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(check, "a long, b long"))
 
@@ -233,7 +239,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: tup
     open_cells = labelled.join(mixed.select("hub"), "hub").join(profiles, "class")
 
     def cross(rows: pd.DataFrame) -> pd.DataFrame:
-        return _open_pairs(rows, similarity)
+        found = _open_pairs(rows, similarity)
+        release_memory()
+        return found
 
     rest = tiled(open_cells, "hub", "class").groupBy("task").applyInPandas(cross, "a long, b long").distinct()
     more = verified(reliable(rest.join(stars, ["a", "b"], "left_anti")), texts, owners, words, similarity)
