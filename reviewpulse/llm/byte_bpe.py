@@ -28,7 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Characters that a task encodes at a time, tokens that it decodes at a time, and words that it remembers.
 SLICE_CHARS, SLICE_TOKENS, KEPT_WORDS = 700_000, 400_000, 200_000
-#: From this length on, all equal pairs of a word are contracted at once where the order can't matter.
+#: From this length on, a word is first cut where no token could reach across. In parts that are still as
+#: long, all equal pairs are contracted at once where the order can't matter.
 LONG_WORD = 64
 
 _STEP = """
@@ -110,28 +111,51 @@ class WordEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self._con = _database(merges=merge_table(ranks))
+        self._ranks = ranks
+        self._beginnings = {token[:i] for token in ranks for i in range(2, len(token) + 1)}
         self._words = regex.compile(SPLIT_PATTERN).findall
         # Ids of " " + word by word, as int32 bytes; the older half goes when the newer one is full.
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
 
     def _merge(self, words: list[str]) -> dict[str, bytes]:
-        out: dict[str, bytes] = {}
-        for hits, some in ((_LEFTMOST, [w for w in words if len(w) < LONG_WORD]),
-                           (_ALL_EQUAL, [w for w in words if len(w) >= LONG_WORD])):
-            if not some:
-                continue
-            coded = [w.encode() for w in some]
-            lengths = np.array([len(c) for c in coded])
-            tokens = self._bytes[np.frombuffer(b"".join(coded), dtype=np.uint8)]
-            self._con.register("pieces", pa.table({
-                "word": np.repeat(np.arange(len(some), dtype=np.int64), lengths),
-                "pos": np.arange(len(tokens), dtype=np.int64), "token": tokens}))
-            done = self._con.sql(_STEP.format(hits=hits)).to_arrow_table()
-            ends = np.cumsum(np.bincount(done["word"].to_numpy(), minlength=len(some))) * 4
-            ids, start = done["token"].to_numpy().astype(np.int32).tobytes(), 0
-            for word, end in zip(some, ends.tolist()):
-                out[word], start = ids[start:end], end
+        cut = {w: self._independent(w.encode()) for w in words if len(w) >= LONG_WORD}
+        out = self._contract(_LEFTMOST, [w for w in words if w not in cut] if cut else words)
+        if cut:
+            parts = {p for found in cut.values() for p in found}
+            ids = self._contract(_LEFTMOST, [p for p in parts if len(p) < LONG_WORD])
+            ids |= self._contract(_ALL_EQUAL, [p for p in parts if len(p) >= LONG_WORD])
+            out |= {w: b"".join([ids[p] for p in found]) for w, found in cut.items()}
+        return out
+
+    def _independent(self, word: bytes) -> list[bytes]:
+        """A word cut wherever no token could reach across, so that its parts merge on their own."""
+        found, start, reach = [], 0, 0
+        for at in range(len(word)):
+            if at >= reach and at > start:
+                found.append(word[start:at])
+                start = at
+            end = at + 2
+            while end <= len(word) and (part := word[at:end]) in self._beginnings:
+                if end > reach and part in self._ranks:
+                    reach = end
+                end += 1
+        return [*found, word[start:]]
+
+    def _contract(self, hits: str, words: list[str] | list[bytes]) -> dict[str | bytes, bytes]:
+        if not words:
+            return {}
+        coded = [w.encode() for w in words] if isinstance(words[0], str) else words
+        lengths = np.array([len(c) for c in coded])
+        tokens = self._bytes[np.frombuffer(b"".join(coded), dtype=np.uint8)]
+        self._con.register("pieces", pa.table({
+            "word": np.repeat(np.arange(len(words), dtype=np.int64), lengths),
+            "pos": np.arange(len(tokens), dtype=np.int64), "token": tokens}))
+        done = self._con.sql(_STEP.format(hits=hits)).to_arrow_table()
+        ends = np.cumsum(np.bincount(done["word"].to_numpy(), minlength=len(words))) * 4
+        ids, start, out = done["token"].to_numpy().astype(np.int32).tobytes(), 0, {}
+        for word, end in zip(words, ends.tolist()):
+            out[word], start = ids[start:end], end
         return out
 
     def _parts(self, text: str) -> list[str]:

@@ -1,9 +1,10 @@
 """Main text of web pages as a maximum-scoring subsequence.
 
-A page is a sequence of blocks of text. An article that the page marks itself is taken as it is. On
-other pages, words score by the length of their block and its share of links, and one linear scan finds
-the contiguous region with the largest sum. The weights are log odds counted on pages that mark their
-article, by features that all pages have, whatever their containers are called.
+A page is a sequence of blocks of text with the tags before each. Words score by the length of their
+block, its share of links and whether it stands in an element that marks an article; tags score
+negative. One linear scan finds the contiguous region with the largest sum. The weights are log odds
+counted on pages that mark their article, both with that mark and without it, so pages without such
+an element are scored as well.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -33,36 +34,24 @@ ASIDE_NAMES = frozenset(
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split())
-#: Words that make a name tell how a page is laid out, as in "has-sidebar", and not what the element is.
-LAYOUT = frozenset("has have no not with without hide show is layout wrapper container page".split())
-#: A stricter reading of a page gives way to a looser one that finds more than so many times its words.
-TRUST = 4
+#: Words that make a name tell how a page is laid out, as in "has-sidebar", or what is told, as in "share-story".
+LAYOUT = frozenset("has have no not with without hide show is layout wrapper container page story".split())
+#: What a region's score counts for if it needs text whose names, and nothing else, speak against it.
+NAMED = 0.25
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are often left open, so they never count as parents.
 LEFT_OPEN = frozenset("p li h1 h2 h3 h4 h5 h6 tr td th dt dd".split())
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))|<(?P<raw>" + "|".join(RAW) + r")\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|(?P<open_raw>\Z))"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*|[^>]*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _NAME_WORD = re.compile(r"[a-z]+")
 
 
-@dataclass
-class Weights:
-    """Scores of a word by the features of its block; others have the score of plain or linked text."""
-
-    words: dict[tuple[int, int], float] = field(default_factory=dict)
-    plain: float = 1.0
-    linked: float = -1.0
-
-    def score(self, block: Block) -> float:
-        return block.words * self.words.get(block.features, self.linked if block.features[1] > 1 else self.plain)
-
-
 @dataclass
 class Block:
-    """A block's text and words, how many of these are links, and its part of the page.
+    """A block's text and words, how many of these are links, the tags before it, and its part of the page.
 
     ``aside`` is "tag" or "name" if an element beside an article holds it, by what tells so. An article
     ends the marks of the elements around it; its blocks are then ``wrapped``.
@@ -71,6 +60,7 @@ class Block:
     text: str
     words: int
     links: int
+    tags: int
     aside: str
     article: bool
     wrapped: bool
@@ -81,6 +71,23 @@ class Block:
         return min(self.words.bit_length(), 7), 4 * self.links // self.words
 
 
+@dataclass
+class Weights:
+    """Scores of a word by its place and the features of its block, and of a tag by its place.
+
+    A place is "in" or "out" of the marked article, or "" on a page that marks none.
+    """
+
+    words: dict[tuple[str, int, int], float] = field(default_factory=dict)
+    tags: dict[str, float] = field(default_factory=dict)
+
+    def score(self, block: Block, place: str) -> float:
+        word = self.words.get((place, *block.features))
+        if word is None:
+            word = 1.0 if place == "in" or not place and block.features[1] <= 1 else -1.0
+        return block.words * word + block.tags * self.tags.get(place, -0.01)
+
+
 def names_aside(attributes: str) -> bool:
     """Whether a class, id or role names a thing beside an article."""
     names = " ".join(n.strip("\"'") for n in _NAMES.findall(attributes)).lower().split()
@@ -90,12 +97,14 @@ def names_aside(attributes: str) -> bool:
 def blocks(page: str) -> list[Block]:
     """The blocks of a page that have words, in order; comments, scripts and the like are left out."""
     open_ = [("", "", False, False)]  # open elements: name, aside, article, wrapped
-    found, runs, links, linked, at = [], [], 0, False, 0
+    found, runs, links, linked, at, tags = [], [], 0, False, 0, 0
+    depth = Counter()  # open elements by name
 
     def close() -> None:
-        nonlocal runs, links
+        nonlocal runs, links, tags
         if words := "".join(runs).split():
-            found.append(Block(" ".join(words), len(words), min(links, len(words)), *open_[-1][1:]))
+            found.append(Block(" ".join(words), len(words), min(links, len(words)), tags, *open_[-1][1:]))
+            tags = 0
         runs, links = [], 0
 
     def add(text: str) -> None:
@@ -103,10 +112,13 @@ def blocks(page: str) -> list[Block]:
         runs.append(html.unescape(text))
         links += len(text.split()) if linked else 0
 
-    for token in _TOKEN.finditer(page):
+    # Behind the last ">" there are no tags, only text and perhaps a comment without an end.
+    end, unfinished = page.rfind(">") + 1, False
+    for token in _TOKEN.finditer(page, 0, end):
         if token.start() > at:
             add(page[at:token.start()])
         at = token.end()
+        unfinished = token["open_comment"] is not None or token["open_raw"] is not None
         name = (token["name"] or token["raw"] or "!").lower()
         if name == "a":
             linked = not token["end"]
@@ -115,10 +127,13 @@ def blocks(page: str) -> list[Block]:
         if not token["name"] or name in INLINE or name == "br":
             continue
         close()
+        tags += 1
         if token["end"]:
-            if any(x[0] == name for x in open_[1:]):
-                while open_.pop()[0] != name:
-                    pass
+            while depth[name]:
+                last = open_.pop()[0]
+                depth[last] -= 1
+                if last == name:
+                    break
         elif name not in VOID and name not in LEFT_OPEN:
             _, aside, article, wrapped = open_[-1]
             if name in ARTICLE:
@@ -129,60 +144,76 @@ def blocks(page: str) -> list[Block]:
             elif name not in ("html", "body") and names_aside(token["rest"]):
                 aside = aside or "name"
             open_.append((name, aside, article, wrapped))
-    add(page[at:])
+            depth[name] += 1
+    if not unfinished:
+        add(page[at:end] + page[end:].partition("<!--")[0])
     close()
     return found
 
 
-def fit_weights(pages: list[str]) -> Weights:
+def places(found: list[Block]) -> list[str]:
+    """Where each block stands, see ``Weights``. Articles in elements beside an article count only if there are no others."""
+    inside = [b.article and not b.aside and not b.wrapped for b in found]
+    if not any(inside):
+        inside = [b.article and not b.aside for b in found]
+    return ["in" if i else "out" for i in inside] if any(inside) else [""] * len(found)
+
+
+def fit_weights(pages: Iterable[str]) -> Weights:
     """Log odds of standing in the article, from pages that mark it; pages that don't are not used."""
-    words = {True: Counter(), False: Counter()}
+    words, tags = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}
     for page in pages:
         found = blocks(page)
-        if any(b.article for b in found):
-            for b in found:
-                words[b.article and not b.aside][b.features] += b.words
-    odds = lambda k: math.log((words[True][k] + 1) / (words[False][k] + 1))
-    # Text without links never counts against a region, however much of it stands beside the labelled articles.
-    return Weights({k: max(-2 if k[1] > 1 else 0.1, min(2, odds(k))) for k in {**words[True], **words[False]}})
-
-
-def best_region(found: list[Block], weights: Weights) -> list[Block]:
-    """The contiguous blocks with the largest sum of scores; none if no sum is above 0."""
-    best, region, total, start = 0.0, (0, 0), 0.0, 0
-    for i, b in enumerate(found):
-        total += weights.score(b)
+        for b, place in zip(found, places(found)):
+            for seen in (place, "") if place else ():
+                words[place == "in"][(seen, *b.features)] += b.words
+                tags[place == "in"][seen] += b.tags
+    odds = lambda counts, k: math.log((counts[True][k] + 1) / (counts[False][k] + 1))
+    # Tags cost little, as a last short line must not be lost. Text in the article never counts against a region, nor does text without links on a page that marks none.
+    least = lambda place, links: 0.1 if place == "in" or not place and links <= 1 else -2
+    most = lambda place: -0.1 if place == "out" else 2
+    return Weights({k: max(least(k[0], k[2]), min(most(k[0]), odds(words, k))) for k in {**words[True], **words[False]}},
+                   {k: max(-0.05, min(-0.01, odds(tags, k))) for k in {**tags[True], **tags[False]}})
+
+
+def best_region(scores: list[float]) -> tuple[float, int, int]:
+    """Sum, start and end of the contiguous scores with the largest sum; zeros if no sum is above 0."""
+    best, total, start = (0.0, 0, 0), 0.0, 0
+    for i, score in enumerate(scores):
+        total += score
         if total <= 0:
             total, start = 0.0, i + 1
-        elif total > best:
-            best, region = total, (start, i + 1)
-    return found[slice(*region)]
-
-
-def _fuller(strict: list[Block], loose: list[Block]) -> list[Block]:
-    size = lambda part: sum(b.words for b in part)
-    return loose if size(loose) > TRUST * size(strict) else strict
+        elif total > best[0]:
+            best = total, start, i + 1
+    return best
 
 
 def main_text(page: str | None, weights: Weights) -> str:
     """The article's blocks in page order, with an empty line between them; empty if the page has no text."""
     found = blocks(page or "")
-    plain = [b for b in found if not b.aside]
-    inside = [b for b in plain if b.article]
-    article = best_region([b for b in plain if not b.wrapped], weights)
-    if inside:
-        article = _fuller(_fuller([b for b in inside if not b.wrapped], inside), article)
-    else:
-        # Names are only evidence: if they leave too little of the page, they don't count.
-        article = _fuller(article, best_region([b for b in found if b.aside != "tag"], weights))
-    return "\n\n".join(b.text for b in article or plain or best_region(found, weights))
+    where = places(found)
+
+    def region(asides: tuple[str, ...]) -> tuple[float, list[Block]]:
+        seen = [(b, place) for b, place in zip(found, where) if b.aside in asides]
+        total, start, end = best_region([weights.score(*s) for s in seen])
+        # What stands between two parts of a marked article isn't a part of it.
+        return total, [b for b, place in seen[start:end] if place != "out"]
+
+    total, article = region(("",))
+    if "in" not in where:
+        # Names are only evidence: the region may hold what they speak against, at a lower score.
+        named, looser = region(("", "name"))
+        article = looser if NAMED * named > total else article
+    return "\n\n".join(b.text for b in article or [b for b in found if not b.aside] or region(("", "name", "tag"))[1])
 
 
 def labelled_pages(pages: DataFrame, limit: int = LABELLED_PAGES) -> list[str]:
-    """At most ``limit`` pages that mark their article, chosen by a hash of their id."""
-    marked = pages.where(pages["html"].rlike("(?i)<(article|main)[ >]"))
-    return [r["html"] for r in marked.select(pages["page_id"], pages["html"])
-            .orderBy(F.xxhash64("page_id"), "page_id").limit(limit).select("html").toLocalIterator()]
+    """At most ``limit`` different pages that mark their article, chosen by a hash of their id and content."""
+    marked = (pages.where(pages["html"].rlike("(?i)<(article|main)[ >]"))
+              .select(F.xxhash64(pages["page_id"], pages["html"]).alias("key"), pages["html"].alias("html")))
+    # Only keys are sorted; pages are fetched for the chosen ones.
+    chosen = marked.select("key").distinct().orderBy("key").limit(limit)
+    return [r["html"] for r in marked.join(F.broadcast(chosen), "key", "left_semi").dropDuplicates(["key"]).toLocalIterator()]
 
 
 def extract(pages: DataFrame, weights: Weights | None = None) -> DataFrame:

@@ -25,6 +25,8 @@ KINDS = BASE_KINDS + CUED_KINDS
 
 SCHEMES = ("http://", "https://", "ftp://")
 CUES = ("iban", "account", "acct", "passport", "ssn", "konto", "cuenta", "compte")
+#: The most digits of an account number, and the most characters from the start of a cue to its number.
+ACCOUNT_DIGITS, CUE_GAP = 34, 24
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -101,15 +103,27 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
                     used["url"] = end
                     spans["url"].append((at, end))
         elif at >= used["account"] and not text[at - 1:at].isalnum() and (m := _ACCOUNT.match(text, last + 1)):
-            if 6 <= _count_digits(m[1]) <= 34:
+            n = _count_digits(m[1])
+            if 6 <= n <= ACCOUNT_DIGITS:
                 used["account"] = m.end(1)
                 spans["account"].append(m.span(1))
+            elif n > ACCOUNT_DIGITS:
+                # A cue inside has the same end, so its number is short enough only near that end.
+                used["account"] = _last_digits(text, m.end(1), ACCOUNT_DIGITS) - CUE_GAP
     return [(kind, *span) for kind in KINDS for span in spans[kind]]
 
 
 _NUMBER = re.compile(r"[0-9]+")
 
 
+def _last_digits(text: str, end: int, count: int) -> int:
+    """Where the last ``count`` digits before ``end`` begin."""
+    while count:
+        end -= 1
+        count -= "0" <= text[end] <= "9"
+    return end
+
+
 def _digits_end(text: str, at: int) -> int:
     return _NUMBER.match(text, at).end()
 

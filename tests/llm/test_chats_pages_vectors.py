@@ -1,5 +1,7 @@
 """Chat, page and vector operators on rows built here. All turns and pages are made up."""
 
+import time
+
 import numpy as np
 
 from reviewpulse.llm import chat_format, page_text, vector_dedup
@@ -59,6 +61,40 @@ def test_names_around_an_article_do_not_hide_it():
             assert text in found and (inner == "div" or found == text)
 
 
+def test_region_has_the_largest_sum():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        scores = rng.integers(-5, 5, rng.integers(0, 12)).astype(float).tolist()
+        total, start, end = page_text.best_region(scores)
+        assert total == sum(scores[start:end]) == max([0.0] + [sum(scores[i:j]) for j in range(len(scores) + 1) for i in range(j)])
+
+
+def test_weights_decide_on_marked_pages():
+    teaser = "Words beside the story. " * 22
+    page = f"<body><article><p>A story of eight words, all in here.</p></article><div><p>{teaser}</p></div></body>"
+    assert page_text.main_text(page, page_text.Weights()) == "A story of eight words, all in here."
+    assert page_text.main_text(page, page_text.fit_weights([page] * 9)) == "A story of eight words, all in here."
+    parts = "<body><article><p>one two three</p></article><p>x y</p><article><p>four five</p></article></body>"
+    both = page_text.Weights({("out", 2, 0): -0.5})
+    assert page_text.main_text(parts, both) == "one two three\n\nfour five"
+    assert page_text.main_text(parts, page_text.Weights({("out", 2, 0): -9.0})) == "one two three"
+
+
+def test_names_of_what_is_told_keep_their_words():
+    for name in ("share-story", "social-story", "related-story", "ad-story"):
+        page = f"<article><p>Before it.</p><div class='{name}'><p>The story.</p></div><div class='ad'>Buy</div></article>"
+        assert page_text.main_text(page, page_text.Weights()) == "Before it.\n\nThe story."
+
+
+def test_broken_markup_takes_no_longer_than_its_length():
+    began = time.process_time()
+    for part in ("<a ", "<div>", "</b>", "<div></b>", "<script", "<!-- "):
+        page_text.main_text(part * 50_000, page_text.Weights())
+    assert time.process_time() - began < 20
+    assert page_text.main_text("<p>one</p>two <a three", page_text.Weights()) == "one\n\ntwo <a three"
+    assert page_text.main_text("<p>one</p>two <!-- <b>three</b> four", page_text.Weights()) == "one\n\ntwo"
+
+
 def test_linked_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((5, 16))

@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -124,6 +126,10 @@ def test_tokens_equal_tiktoken_and_decode_back(spark):
     odd = ["a\n  b ", "a   b", "ab" * 400, "日本" * 50] + ["".join(rng.choice("ab \n.1'é") for _ in range(30)) for _ in range(500)]
     encoded = byte_bpe.WordEncoder(ranks).encode(odd)
     assert [len(e) // 4 for e in encoded] == [len(known.encode_ordinary(t)) for t in odd]
+    # Words without an end, such as an embedded file, are made up here.
+    endless = ["".join(rng.choice(signs) for _ in range(60_000)) for signs in ("abcdefghijklmnopqrstuvwxyz", "aBcDeFgHiJkLmNoPqRsTu", "éüß日本語")]
+    encoded = byte_bpe.WordEncoder(ranks).encode(endless)
+    assert [np.frombuffer(e, np.int32).tolist() for e in encoded] == [known.encode_ordinary(t) for t in endless]
 
 
 def test_anchors_find_what_patterns_find():
@@ -145,6 +151,13 @@ def test_anchors_find_what_patterns_find():
     assert [text[a:b] for _, a, b in personal_data.find_spans(text, anchors)] == ["https://a.example/x?y=1", "DE00 1234 5678"]
 
 
+def test_runs_of_cues_take_no_longer_than_their_length():
+    anchors = personal_data.anchor_automaton()
+    began = time.process_time()
+    assert personal_data.find_spans("account1 " * 100_000, anchors)[0][0] == "account"  # made-up values
+    assert time.process_time() - began < 20
+
+
 def test_toxicity_of_unseen_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     found = toxicity.toxicity_scores(docs, labels).where("held_out").join(labels, "doc_id").where("toxic is not null")
