@@ -149,8 +149,8 @@ class WordEncoder:
         lengths = np.array([len(c) for c in coded])
         tokens = self._bytes[np.frombuffer(b"".join(coded), dtype=np.uint8)]
         self._con.register("pieces", pa.table({
-            "word": np.repeat(np.arange(len(words), dtype=np.int64), lengths),
-            "pos": np.arange(len(tokens), dtype=np.int64), "token": tokens}))
+            "word": np.repeat(np.arange(len(words), dtype=np.int32), lengths),
+            "pos": np.arange(len(tokens), dtype=np.int32), "token": tokens}))
         done = self._con.sql(_STEP.format(hits=hits)).to_arrow_table()
         ends = np.cumsum(np.bincount(done["word"].to_numpy(), minlength=len(words))) * 4
         ids, start, out = done["token"].to_numpy().astype(np.int32).tobytes(), 0, {}
