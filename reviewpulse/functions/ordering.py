@@ -84,7 +84,7 @@ def with_running_sum(df: DataFrame, keys: Sequence[str], order_col: str, value_c
         b, "_rs_local", "_rs_before")
 
 
-def with_global_rank(df: DataFrame, order_cols: Sequence[str], out_col: str,
+def with_global_rank(df: DataFrame, order_cols: Sequence[str | Column], out_col: str,
                      partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order_cols`` order over the whole table.
 

@@ -33,28 +33,30 @@ def split(df: DataFrame, id_col: str, seed: int, test_fraction: float = 0.2,
 
     Rows are ordered by a seeded 64-bit hash of ``id_col`` (ties by the id), and
     the first rows in that order form the test side, so the sides depend only on
-    the seed and the rows.  No global sort: rows are counted per hash prefix
-    (``2 ** hash_bits`` buckets), the bucket holding the cut is found from that
-    small histogram, and only the rows of that one bucket are ranked.
+    the seed and the rows.  No global sort: ids are counted per hash prefix
+    (``2 ** hash_bits`` buckets), the last test row is looked up in the one bucket
+    that holds the cut, and then a single pass compares each row with it.
     """
-    h = F.xxhash64(F.lit(seed), F.col(id_col))
-    base = df.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 64 - hash_bits))
     n = df.count()
     k = test_size(n, test_fraction)
-    if k == 0:
-        return base.drop("_h", "_b").withColumn("side", F.lit("train"))
-    if k >= n:
-        return base.drop("_h", "_b").withColumn("side", F.lit("test"))
-    hist = base.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    if k == 0 or k >= n:
+        return df.withColumn("side", F.lit("test" if k else "train"))
+    h = F.xxhash64(F.lit(seed), F.col(id_col))
+    ids = df.select(h.alias("h"), F.col(id_col).alias("id")).withColumn("b", F.shiftright("h", 64 - hash_bits))
+    through = lambda *order: F.sum("n").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # At most 2 ** hash_bits rows: the running count is cheap in one task.
-    wc = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_through", F.sum("_n").over(wc))
-    cut = (hist.where(F.col("_through") >= k).orderBy("_b").limit(1)
-           .select("_b", (F.lit(k) - (F.col("_through") - F.col("_n"))).alias("_need")).first())
-    cut_b, need = cut["_b"], cut["_need"]
-    below = base.where(F.col("_b") < cut_b).withColumn("side", F.lit("test"))
-    above = base.where(F.col("_b") > cut_b).withColumn("side", F.lit("train"))
-    wr = Window.partitionBy("_b").orderBy("_h", id_col)
-    at = (base.where(F.col("_b") == cut_b)
-          .withColumn("side", F.when(F.row_number().over(wr) <= need, "test").otherwise("train")))
-    return below.unionByName(at).unionByName(above).drop("_h", "_b")
+    hist = ids.groupBy("b").agg(F.count("*").alias("n")).withColumn("through", through("b"))
+    bucket = hist.where(F.col("through") >= k).orderBy("b").first()
+    need = k - (bucket["through"] - bucket["n"])
+    cut = (ids.where(F.col("b") == bucket["b"]).groupBy("h", "id").agg(F.count("*").alias("n"))
+           .withColumn("through", through("h", "id")).where(F.col("through") >= need).orderBy("h", "id").first())
+    last = F.struct(F.lit(cut["h"]).alias("h"), F.lit(cut["id"]).cast(df.schema[id_col].dataType).alias("id"))
+    place = F.struct(h.alias("h"), F.col(id_col).alias("id"))
+    if cut["through"] == need:
+        return df.withColumn("side", F.when(place <= last, "test").otherwise("train"))
+    # The cut falls between rows that repeat one id: only those are numbered.
+    rest = df.where(place != last).withColumn("side", F.when(place < last, "test").otherwise("train"))
+    tied = df.where(place == last)
+    number = F.row_number().over(Window.partitionBy(id_col).orderBy(F.to_json(F.struct(*df.columns))))
+    taken = need - (cut["through"] - cut["n"])
+    return rest.unionByName(tied.withColumn("side", F.when(number <= taken, "test").otherwise("train")))

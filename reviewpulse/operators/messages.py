@@ -150,16 +150,18 @@ def partition_offsets(envelopes: DataFrame, bucket_offsets: int = 1 << 20) -> Da
 BOT_COMMANDS = ("/start", "/help")
 
 
-def chat_to_review_messages(updates: DataFrame, commands: Sequence[str] = BOT_COMMANDS) -> DataFrame:
+def chat_to_review_messages(updates: DataFrame, commands: Sequence[str] = BOT_COMMANDS,
+                            unique: bool = False) -> DataFrame:
     """Chat updates to review messages: skip repeats, non-text updates and bot commands.
 
     A command is text whose first whitespace-separated word, without an
     ``@bot`` suffix, is exactly one of ``commands``.  The review is the text
-    with one space appended, and ``value`` is its JSON message.
+    with one space appended, and ``value`` is its JSON message.  Updates known
+    to be ``unique`` aren't searched for repeats again.
     """
     alts = "|".join(c.replace("/", "\\/") for c in commands)
     is_command = F.col("text").rlike(f"^(?:{alts})(?:@\\S*)?(?:\\s|$)")
-    once = updates.dropDuplicates(["update_id"])
+    once = updates if unique else updates.dropDuplicates(["update_id"])
     kept = once.where(F.col("text").isNotNull() & ~is_command)
     review = F.concat(F.col("text"), F.lit(" "))
     return kept.select("update_id", "chat_id", "sent_at", review.alias("review"),

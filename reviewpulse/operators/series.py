@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewpulse.functions.columns import trunc_div
 from reviewpulse.functions.udfs import value_label_column
-from reviewpulse.functions.ordering import with_neighbours
+from reviewpulse.functions.ordering import with_global_rank, with_neighbours
 from reviewpulse.storage import small_side
 
 STEP_S = 15
@@ -239,8 +239,7 @@ def label_values(samples: DataFrame, metric: str, name: str) -> DataFrame:
     """Sorted distinct values of label ``name`` among samples of ``metric`` that carry it."""
     vals = (samples.where((F.col("metric") == metric) & label(name).isNotNull())
             .select(label(name).alias("value")).distinct())
-    # One row per distinct value: the ranking window is bounded by the label's cardinality.
-    return vals.withColumn("position", F.row_number().over(Window.orderBy("value")).cast("int"))
+    return with_global_rank(vals, ["value"], "position").withColumn("position", F.col("position").cast("int"))
 
 
 def current(samples: DataFrame, metric: str, at_us: int | None = None,
@@ -258,8 +257,7 @@ def current(samples: DataFrame, metric: str, at_us: int | None = None,
     d = _keyed(m).where((F.col("ts_us") > lo) & (F.col("ts_us") <= at_us))
     newest = d.groupBy("sid").agg(F.max(F.struct("ts_us", "value")).alias("_n"))
     newest = newest.select("sid", F.col("_n.ts_us").alias("ts_us"), F.col("_n.value").alias("value"))
-    # One row per series of one metric: a bounded report ranking.
-    w = Window.orderBy(F.isnan("value").asc(), F.col("value").desc(), label_text("sid").asc())
-    return newest.select(F.map_from_entries("sid").alias("labels"),
+    order = [F.isnan("value").asc(), F.col("value").desc(), label_text("sid").asc()]
+    return with_global_rank(newest, order, "rank").select(F.map_from_entries("sid").alias("labels"),
                          F.timestamp_micros("ts_us").alias("ts"), "value",
-                         F.row_number().over(w).cast("int").alias("rank"))
+                         F.col("rank").cast("int").alias("rank"))

@@ -10,7 +10,7 @@ from reviewpulse.operators import service as S
 from reviewpulse.operators import windows as W
 from reviewpulse.plans.messages import WINDOW_STATISTICS_SQL, review_window_statistics
 from reviewpulse.plans.statistics import UPSERTED_WINDOWS_SQL, upsert_window_statistics
-from reviewpulse.sources.store import SampleStore, content_key, is_complete, write_once
+from reviewpulse.sources.store import SampleStore, SummaryHistory
 from reviewpulse.tables import read_table
 
 
@@ -49,13 +49,9 @@ def downsample_metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.downsample(read_table(spark, tables_dir, "metric_samples"))
 
 
-def store_summaries(spark: SparkSession, tables_dir: str, history_dir: str) -> str:
-    """Write the five-minute summaries as one batch of ``history_dir``; the same summaries are never added twice."""
-    summaries = downsample_metric_samples(spark, tables_dir)
-    path = f"{history_dir}/batch={content_key(summaries)}"
-    if not is_complete(spark, path):
-        write_once(summaries, path)
-    return path
+def store_summaries(spark: SparkSession, tables_dir: str, history_dir: str) -> None:
+    """Add the five-minute summaries that are new or have changed to ``history_dir``."""
+    SummaryHistory(history_dir).merge(downsample_metric_samples(spark, tables_dir))
 
 
 # Reference SQL (DuckDB) for the same results, used by the test suite.

@@ -98,6 +98,41 @@ class SampleStore:
         return spark.read.parquet(self.path).select(*SAMPLE_COLUMNS)
 
 
+@dataclass(frozen=True)
+class SummaryHistory:
+    """Summaries of series by time bucket.  Each merge adds a folder with what is new or has changed; the newest counts."""
+
+    path: str
+
+    def _versions(self, spark: SparkSession) -> list[str]:
+        return [n for n in subfolders(spark, self.path, "version=") if is_complete(spark, f"{self.path}/{n}")]
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """One summary for each series and bucket; None before the first merge."""
+        names = self._versions(spark)
+        if not names:
+            return None
+        stored = spark.read.option("basePath", self.path).parquet(*[f"{self.path}/{n}" for n in names])
+        columns = [c for c in stored.columns if c != "version"]
+        return (stored.groupBy("metric", F.array_sort(F.map_entries("labels")).alias("series"), "bucket_start")
+                .agg(F.max_by(F.struct(*columns), "version").alias("newest")).select("newest.*"))
+
+    def merge(self, summaries: DataFrame) -> None:
+        spark = summaries.sparkSession
+        stored = self.read(spark)
+        if stored is not None:
+            same = F.lit(True)
+            for c in summaries.columns:
+                new, old = (F.array_sort(F.map_entries(f"{side}.{c}")) if c == "labels" else F.col(f"{side}.{c}")
+                            for side in ("new", "old"))
+                same &= new.eqNullSafe(old)
+            summaries = summaries.alias("new").join(stored.alias("old"), same, "left_anti")
+            if summaries.isEmpty():
+                return
+        last = max((int(n.split("=")[1]) for n in self._versions(spark)), default=-1)
+        write_once(summaries, f"{self.path}/version={last + 1:08d}")
+
+
 @dataclass(frozen=True)
 class WindowTable:
     """The newest version of each statistics window, stored per UTC day of window_start.

@@ -52,9 +52,13 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format("kafka").options(**self.reader_options()).load()
 
+    def outgoing(self, messages: DataFrame) -> DataFrame:
+        """The columns that Kafka takes; messages without a ``key`` are sent keyless."""
+        return messages.select(*[c for c in ("key", "value") if c in messages.columns])
+
     def append(self, messages: DataFrame, batch: int | None = None, producer: str = "") -> None:
         """Send messages; delivery is at least once, so a repeated ``batch`` is sent again."""
-        (messages.select("key", "value").write.format("kafka")
+        (self.outgoing(messages).write.format("kafka")
          .options(**self.writer_options()).save())
 
 

@@ -205,7 +205,7 @@ def chat_review_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     src = stream_table(spark, tables_dir, "chat_updates", max_files) if source is None else source
     if dedupe_within:
         src = src.withWatermark("sent_at", dedupe_within).dropDuplicatesWithinWatermark(["update_id"])
-    msgs = M.chat_to_review_messages(src)
+    msgs = M.chat_to_review_messages(src, unique=bool(dedupe_within))
 
     def emit(df: DataFrame, batch_id: int) -> None:
         write_batch(df, out, batch_id)

@@ -32,6 +32,13 @@ def test_split_is_exact_and_stable(spark):
     assert c != a
 
 
+def test_split_is_exact_with_repeated_and_missing_ids(spark):
+    for ids in ([1] * 10, [None] * 6 + [2] * 7, [1, 1, 2, 2, 3, 3, None]):
+        df = spark.createDataFrame([(i, str(n)) for n, i in enumerate(ids)], "review_id long, review string")
+        sides = D.split(df, "review_id", seed=3)
+        assert sides.count() == len(ids) and sides.where("side = 'test'").count() == D.test_size(len(ids), 0.2)
+
+
 def test_split_of_tables_counts(spark, tables):
     sides = R.split_review_dataset(spark, tables)
     n = spark.read.parquet(f"{tables}/hotel_reviews.parquet").count()

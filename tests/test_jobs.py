@@ -38,6 +38,13 @@ def test_feed_lands_in_topic_once_per_line(spark, tables, scratch):
     assert topic.read(spark).count() == feed.count()
 
 
+def test_messages_without_a_key_are_sent_keyless(spark):
+    topic = KafkaTopic("broker:9092", "reviews")
+    values = spark.createDataFrame([("{}", 1)], "value string, batch int")
+    assert topic.outgoing(values).columns == ["value"]
+    assert topic.outgoing(values.withColumn("key", values["value"])).columns == ["key", "value"]
+
+
 def test_kafka_topic_options():
     t = KafkaTopic("broker:9092", "statistics")
     assert t.reader_options() == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "statistics",

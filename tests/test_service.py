@@ -7,7 +7,7 @@ import pytest
 from conftest import duck_rows, rows_of
 from reviewpulse.operators import service as S
 from reviewpulse.plans import service as PS
-from reviewpulse.sources.store import SampleStore
+from reviewpulse.sources.store import SampleStore, SummaryHistory
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -61,9 +61,12 @@ def test_stored_lag_is_not_doubled(spark, tables, scratch):
 
 
 def test_stored_summaries_are_not_doubled(spark, tables, scratch):
-    for _ in range(2):
-        PS.store_summaries(spark, tables, f"{scratch}/history")
-    assert spark.read.parquet(f"{scratch}/history").count() == PS.downsample_metric_samples(spark, tables).count()
+    samples = spark.read.parquet(f"{tables}/metric_samples.parquet")
+    middle = samples.selectExpr("timestamp_micros(cast(avg(unix_micros(ts)) as long)) as t").first()["t"]
+    samples.where(samples["ts"] < middle).write.parquet(f"{scratch}/tables/metric_samples.parquet")
+    for folder in (f"{scratch}/tables", tables, tables):
+        PS.store_summaries(spark, folder, f"{scratch}/history")
+        assert rows_of(SummaryHistory(f"{scratch}/history").read(spark)) == rows_of(PS.downsample_metric_samples(spark, folder))
 
 
 def test_each_status_of_reconciled_rows(spark):
