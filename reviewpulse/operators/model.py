@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, VarianceThresholdSelector
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from reviewpulse.operators.text import NUM_FEATURES, stop_word_remover, tokenizer
 
 
-#: Reviews that a task of the regression takes at least.
-TASK_ROWS = 4_000
+#: Reviews that a task takes at least, as each step of the regression runs all tasks, and at most.
+TASK_ROWS, MOST_TASK_ROWS = 4_000, 100_000
 
 
 @dataclass(frozen=True)
@@ -65,28 +65,45 @@ def _labelled(df: DataFrame, text_col: str, label_col: str, *keep: Column) -> Da
             .select(text_col, F.col(label_col).cast("double").alias("label"), *keep))
 
 
-def _fit_features(data: DataFrame, text_col: str, params: ModelParams) -> tuple[PipelineModel, DataFrame]:
-    """Fitted feature stages, and the persisted ``label`` and ``used_features`` of ``data``."""
-    pipeline = feature_pipeline(text_col, params).fit(data)
-    features = pipeline.transform(data).select("label", "features").persist()
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly over as many tasks as its rows can keep busy.
+
+    A table may come in a few large row groups. Each is read by one task, which would then also
+    do all the work on its rows.
+    """
+    rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    full = cores * -(-rows // (cores * MOST_TASK_ROWS))
+    return df.repartition(max(1, min(full, -(-rows // TASK_ROWS))))
+
+
+def _hash_terms(data: DataFrame, text_col: str, params: ModelParams) -> tuple[list[Transformer], DataFrame]:
+    """The feature stages that need no fitting, and ``data`` with ``tf`` for the text, persisted."""
+    stages = feature_pipeline(text_col, params).getStages()[:-1]
+    hashed = PipelineModel(stages=stages).transform(spread(data))
+    return stages, hashed.drop(text_col, "tokens", "tokens_clean").persist()
+
+
+def _fit_weights(hashed: DataFrame, params: ModelParams) -> tuple[list[Transformer], DataFrame]:
+    """The fitted feature stages, and the persisted ``label`` and ``used_features`` of ``hashed``."""
+    idf = feature_pipeline(params=params).getStages()[-1].fit(hashed)
+    features = idf.transform(hashed).select("label", "features")
     # Buckets that no training review uses have zero variance, so the regression gives them zero
     # weight anyway. Without them, gradients have the size of the vocabulary.
     used = VarianceThresholdSelector(featuresCol="features", outputCol="used_features", varianceThreshold=0.0).fit(features)
-    # Each of up to 100 steps of the regression runs a task for every partition, so none should be tiny.
-    tasks = max(1, -(-features.count() // TASK_ROWS))
-    narrow = used.transform(features).select("label", "used_features").coalesce(tasks).persist()
+    narrow = used.transform(features).select("label", "used_features").persist()
     narrow.count()
-    features.unpersist()
-    return PipelineModel(stages=[*pipeline.stages, used]), narrow
+    return [idf, used], narrow
 
 
 def train(df: DataFrame, text_col: str = "review", label_col: str = "rating",
           params: ModelParams = ModelParams()) -> PipelineModel:
     """Fit the pipeline on rows with text and label; the label is the class index."""
-    prepared, features = _fit_features(_labelled(df, text_col, label_col), text_col, params)
+    words, hashed = _hash_terms(_labelled(df, text_col, label_col), text_col, params)
+    weights, features = _fit_weights(hashed, params)
+    hashed.unpersist()
     lr = classifier("label", params, features_col="used_features").fit(features)
     features.unpersist()
-    return PipelineModel(stages=[*prepared.stages, lr])
+    return PipelineModel(stages=[*words, *weights, lr])
 
 
 def out_of_fold_predictions(df: DataFrame, candidates: Sequence[ModelParams], folds: int = 3, seed: int = 42,
@@ -96,26 +113,25 @@ def out_of_fold_predictions(df: DataFrame, candidates: Sequence[ModelParams], fo
 
     Folds are dealt by a seeded hash of ``id_col``.  Term weights are fitted
     anew for each fold, once for all candidates, which differ in the regression
-    only.  Up to ``parallelism`` regressions are fitted at a time.
+    only.  Up to ``parallelism`` regressions of one fold are fitted at a time, so
+    that the features of one fold are in memory.  The results are persisted.
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), F.col(id_col)), F.lit(folds)).alias("fold")
-    data = _labelled(df, text_col, label_col, fold).persist()
+    _, hashed = _hash_terms(_labelled(df, text_col, label_col, fold), text_col, candidates[0])
+    parts = []
     with ThreadPool(parallelism) as pool:
-        def prepare(k: int) -> tuple[PipelineModel, DataFrame]:
-            return _fit_features(data.where(F.col("fold") != k), text_col, candidates[0])
-
-        def fit(task: tuple[int, ModelParams]) -> PipelineModel:
-            stages, features = prepared[task[0]]
-            lr = classifier("label", task[1], features_col="used_features").fit(features)
-            return PipelineModel(stages=[*stages.stages, lr])
-
-        prepared = pool.map(prepare, range(folds))
-        tasks = [(k, params) for params in candidates for k in range(folds)]
-        models = pool.map(fit, tasks, chunksize=1)
-    for _, features in prepared:
-        features.unpersist()
-    parts = [m.transform(data.where(F.col("fold") == k)).select("label", "prediction") for m, (k, _) in zip(models, tasks)]
-    return [reduce(DataFrame.union, parts[i:i + folds]) for i in range(0, len(parts), folds)]
+        for k in range(folds):
+            weights, features = _fit_weights(hashed.where(F.col("fold") != k), candidates[0])
+            models = pool.map(lambda params: classifier("label", params, features_col="used_features").fit(features),
+                              candidates, chunksize=1)
+            features.unpersist()
+            rest = PipelineModel(stages=weights).transform(hashed.where(F.col("fold") == k))
+            parts.append([m.transform(rest).select("label", "prediction") for m in models])
+    found = [reduce(DataFrame.union, of_candidate).persist() for of_candidate in zip(*parts)]
+    for predictions in found:
+        predictions.count()
+    hashed.unpersist()
+    return found
 
 
 def score(model: PipelineModel | None, df: DataFrame, text_col: str = "review",

@@ -125,3 +125,11 @@ def test_tuning_chooses_one_candidate_and_saves_its_model(spark, scratch):
     assert [r["chosen"] for r in rows.values()] == [True, False] and {r["rows"] for r in rows.values()} == {48}
     assert rows[0.001]["f1"] > rows[0.001]["baseline_f1"] + 0.15 and len({r["baseline_f1"] for r in rows.values()}) == 1
     assert MD.load_model(f"{scratch}/model").stages[-1].getRegParam() == 0.001
+
+
+def test_folds_of_one_partition_are_fitted_in_several_tasks(spark):
+    df = spark.range(0, 9_000, 1, 1).selectExpr(
+        "id AS review_id", "concat('word', id % 50) AS review", "CAST(id % 3 + 1 AS INT) AS rating")
+    (found,) = MD.out_of_fold_predictions(df, [MD.ModelParams(max_iter=1, num_features=1 << 10)])
+    assert found.count() == 9_000
+    assert found.rdd.getNumPartitions() == 3 * min(3, spark.sparkContext.defaultParallelism)
