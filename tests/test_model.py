@@ -133,3 +133,11 @@ def test_folds_of_one_partition_are_fitted_in_several_tasks(spark):
     (found,) = MD.out_of_fold_predictions(df, [MD.ModelParams(max_iter=1, num_features=1 << 10)])
     assert found.count() == 9_000
     assert found.rdd.getNumPartitions() == 3 * min(3, spark.sparkContext.defaultParallelism)
+
+
+def test_reviews_of_one_file_are_scored_in_several_tasks(spark, scratch):
+    model = MD.train(corpus(spark), params=SMALL)
+    spark.range(0, 9_000, 1, 1).selectExpr(
+        "id AS review_id", "concat('superb room', id % 50) AS review", "5 AS rating").write.parquet(f"{scratch}/t/hotel_reviews.parquet")
+    found = R.score_reviews_batch(spark, f"{scratch}/t", model=model)
+    assert found.count() == 9_000 and found.rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
