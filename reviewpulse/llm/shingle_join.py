@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ SIMILARITY = (75, 100)
 #: Counters of the frequency sketch, as a power of two. It only orders n-grams, so it never changes a result.
 SKETCH_BITS = 18
 _SLICES = 64
+#: Texts, and classes with their prefixes, that a task unpacks at a time.
+TEXTS, CLASSES = 500, 2_000
 #: Hash ranges of a set's profile.
 PROFILE_BINS = 128
 
@@ -81,20 +84,21 @@ def ngram_frequencies(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = S
     """Documents that hold an n-gram of each hash range, counted over all of ``docs``. Its size is fixed."""
     shift, width = np.uint64(64 - bits), (1 << bits) // _SLICES
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << bits, np.int64)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                found = [shingles(t, words) for t in batch["text"].iloc[start:start + 500]]
+            for start in range(0, len(batch), TEXTS):
+                found = [shingles(t, words) for t in batch.slice(start, TEXTS)["text"].to_pylist()]
                 total += np.bincount((np.concatenate(found) >> shift).astype(np.int64), minlength=1 << bits)
-        yield pd.DataFrame({"part": np.arange(_SLICES), "counts": list(total.reshape(_SLICES, width))})
+        yield pa.record_batch({"part": pa.array(range(_SLICES), pa.int32()),
+                               "counts": pa.array(list(total.reshape(_SLICES, width)), pa.list_(pa.int64()))})
         release_memory()
 
     def add(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"part": [key[0]], "counts": [np.sum(list(parts["counts"]), axis=0)]})
 
     schema = "part int, counts array<long>"
-    rows = docs.select("text").mapInPandas(count, schema).groupBy("part").applyInPandas(add, schema).collect()
+    rows = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInPandas(add, schema).collect()
     out = np.zeros((_SLICES, width), np.int64)
     for row in rows:
         out[row["part"]] = row["counts"]
@@ -106,23 +110,31 @@ def shingle_sets(docs: DataFrame, frequencies: np.ndarray, words: int, similarit
     shift = np.uint64(64 - (len(frequencies) - 1).bit_length())
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part, rows = batch.iloc[start:start + 1000], []
-                for text in part["text"]:
+            for start in range(0, len(batch), TEXTS):
+                part, rows = batch.slice(start, TEXTS), []
+                for text in part["text"].to_pylist():
                     found = shingles(text, words)
                     n = len(found)
                     order = np.lexsort((found, frequencies[(found >> shift).astype(np.int64)]))
                     rows.append((xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63), n,
                                  found[order[:n - least_overlap(n, similarity) + 1 if n else 0]].view(np.int64),
                                  profile(found)))
-                out = pd.DataFrame(rows, columns=["class", "n_shingles", "prefix", "profile"])
-                out.insert(0, "doc_id", part["doc_id"].to_numpy())
-                yield out
+                kinds = {"class": pa.int64(), "n_shingles": pa.int64(), "prefix": pa.list_(pa.int64()), "profile": pa.binary()}
+                yield pa.record_batch({"doc_id": part["doc_id"]}
+                                      | {name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), zip(*rows))})
         release_memory()
 
-    return docs.mapInPandas(run, f"doc_id {kind}, class long, n_shingles long, prefix array<long>, profile binary")
+    return docs.mapInArrow(run, f"doc_id {kind}, class long, n_shingles long, prefix array<long>, profile binary")
+
+
+def _row_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row of each class in a batch, a few at a time, as every n-gram of a slice takes several numbers in memory."""
+    for batch in batches:
+        batch = batch.drop_duplicates("class")
+        for start in range(0, len(batch), CLASSES):
+            yield batch.iloc[start:start + CLASSES]
 
 
 def shared_prefixes(sets: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
@@ -135,8 +147,7 @@ def shared_prefixes(sets: DataFrame, rows_per_task: int = 1_000_000) -> DataFram
     n_tasks = max(8, entries // rows_per_task)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.drop_duplicates("class")
+        for batch in _row_slices(batches):
             sizes = batch["prefix"].map(len).to_numpy()
             if not sizes.sum():
                 continue
@@ -151,13 +162,17 @@ def shared_prefixes(sets: DataFrame, rows_per_task: int = 1_000_000) -> DataFram
                                | {k: np.split(v[order], cuts) for k, v in columns.items()})
 
     def match(parts: pd.DataFrame) -> pd.DataFrame:
-        rows = pd.DataFrame({k: np.concatenate(list(parts[k])) for k in ("token", "class", "n", "place")})
-        rows = rows.iloc[np.lexsort((rows["class"], rows["token"]))]
-        token, owner = rows["token"].to_numpy(), rows["class"].to_numpy()
-        rows = rows[np.r_[True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])]]
-        same = np.r_[False, np.diff(rows["token"].to_numpy()) == 0, False]
-        found = rows[same[1:] | same[:-1]]
-        del rows, token, owner
+        whole = lambda column: np.concatenate(list(parts[column]))
+        token, owner = whole("token"), whole("class")
+        order = np.lexsort((owner, token))
+        token, owner = token[order], owner[order]
+        first = np.r_[True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])]
+        order, token, owner = order[first], token[first], owner[first]
+        same = np.r_[False, token[1:] == token[:-1], False]
+        shared = same[1:] | same[:-1]
+        found = pd.DataFrame({"token": token[shared], "class": owner[shared]}
+                             | {k: whole(k)[order[shared]] for k in ("n", "place")})
+        del token, owner, order
         release_memory()
         return found
 

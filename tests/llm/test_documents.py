@@ -7,6 +7,7 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -66,6 +67,12 @@ def test_near_duplicates(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(sets[i]), least[i]) for i in rows}
 
 
+def test_prefixes_are_unpacked_for_a_few_classes_at_a_time():
+    batch = pd.DataFrame({"class": [i % 4_500 for i in range(9_000)]})
+    parts = list(shingle_join._row_slices(iter([batch])))
+    assert max(map(len, parts)) <= 2_000 and sorted(pd.concat(parts)["class"]) == list(range(4_500))
+
+
 def test_one_row_stays_for_each_text_or_group(spark):
     a, b, c, d = (" ".join(f"{k}{i}" for i in range(60)) for k in "abcd")
     near = a.replace("a59", "other")
