@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import duckdb
 import numpy as np
@@ -21,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.llm.common import id_and_text, release_memory
+from reviewpulse.llm.common import id_and_text, kept, release_memory
 
 #: Words are split by this pattern and encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -112,12 +113,16 @@ class WordEncoder:
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self._con = _database(merges=merge_table(ranks))
         self._ranks = ranks
-        self._beginnings = {token[:i] for token in ranks for i in range(2, len(token) + 1)}
         self._words = regex.compile(SPLIT_PATTERN).findall
         # Ids of " " + word by word, as int32 bytes; the older half goes when the newer one is full.
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
 
+    @cached_property
+    def _beginnings(self) -> set[bytes]:
+        """Beginnings of all tokens. Only long words need them."""
+        return {token[:i] for token in self._ranks for i in range(2, len(token) + 1)}
+
     def _merge(self, words: list[str]) -> dict[str, bytes]:
         cut = {w: self._independent(w.encode()) for w in words if len(w) >= LONG_WORD}
         out = self._contract(_LEFTMOST, [w for w in words if w not in cut] if cut else words)
@@ -184,17 +189,6 @@ class WordEncoder:
         return out
 
 
-#: What this worker process keeps from one task to the next: by use, the digest of the ranks and the object.
-_KEPT: dict[str, tuple[str, object]] = {}
-
-
-def _kept(use: str, digest: str, make: Callable[[], object]) -> object:
-    """The object that an earlier task of this process made for the same ranks, or else a new one."""
-    if _KEPT.get(use, ("",))[0] != digest:
-        _KEPT[use] = digest, make()
-    return _KEPT[use][1]
-
-
 def _digest(ranks: dict[bytes, int]) -> str:
     return hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
@@ -227,7 +221,7 @@ def _encoding(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], I
     digest = _digest(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _kept("encode", digest, lambda: WordEncoder(ranks))
+        encoder = kept("encode", digest, lambda: WordEncoder(ranks))
         for batch in batches:
             sizes = pa.compute.utf8_length(batch["text"]).to_pylist()
             for part in _slices(sizes, SLICE_CHARS):
@@ -244,7 +238,7 @@ def _decoding(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], I
     digest = _digest(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        con = _kept("decode", digest, lambda: _vocabulary(ranks))
+        con = kept("decode", digest, lambda: _vocabulary(ranks))
         for batch in batches:
             sizes = pa.compute.fill_null(pa.compute.list_value_length(batch["ids"]), 0).to_pylist()
             for part in _slices(sizes, SLICE_TOKENS):

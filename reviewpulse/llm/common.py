@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ WORDS = r"[^\x20\x09-\x0D]+"
 #: Rows of two numbers that a broadcast may hold: about 30 MB in each executor.
 BROADCAST_ROWS = 1_000_000
 
+#: What this worker process keeps from one task to the next: by use, the digest of what it was made from and the object.
+_KEPT: dict[str, tuple[str, object]] = {}
+
 
 def fresh_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores added until no column of ``df`` has that name."""
@@ -67,6 +71,20 @@ def chosen_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     return rest.union(one.select("row.*"))
 
 
+def kept(use: str, digest: str, make: Callable[[], object]) -> object:
+    """The object that an earlier task of this process made from the same input, or else a new one."""
+    if _KEPT.get(use, ("",))[0] != digest:
+        _KEPT[use] = digest, make()
+    return _KEPT[use][1]
+
+
+def drop_kept() -> None:
+    """Drop what tasks of another operator have kept in this process, as Spark hands its processes on from job to job."""
+    if _KEPT:
+        _KEPT.clear()
+        release_memory()
+
+
 def release_memory() -> None:
     """Give the system back what a task has used, as its process stays and the next one may need the memory elsewhere."""
     pa.default_memory_pool().release_unused()

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.llm.common import SPACES, checked_broadcast, chosen_rows, id_and_text, reliable
+from reviewpulse.llm.common import SPACES, checked_broadcast, chosen_rows, drop_kept, id_and_text, reliable
 
 #: Remainders that one merged run holds on average.
 RUN_LENGTH = 1 << 14
@@ -42,6 +42,7 @@ def partition_filters(prints: DataFrame, bits: int) -> DataFrame:
     low = np.uint64(64 - bits)
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        drop_kept()
         parts = [b["fingerprint"].to_numpy(np.int64) for b in batches]
         if not sum(map(len, parts)):
             return

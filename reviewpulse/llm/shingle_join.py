@@ -25,7 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.llm.common import WORDS, checked_broadcast, chosen_rows, id_and_text, release_memory, reliable
+from reviewpulse.llm.common import (WORDS, checked_broadcast, chosen_rows, drop_kept, id_and_text, release_memory,
+                                    reliable)
 from reviewpulse.llm.components import connected_components
 from reviewpulse.llm.tiles import tiled
 
@@ -85,6 +86,7 @@ def ngram_frequencies(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = S
     shift, width = np.uint64(64 - bits), (1 << bits) // _SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept()
         total = np.zeros(1 << bits, np.int64)
         for batch in batches:
             for start in range(0, len(batch), TEXTS):
@@ -111,6 +113,7 @@ def shingle_sets(docs: DataFrame, frequencies: np.ndarray, words: int, similarit
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept()
         for batch in batches:
             for start in range(0, len(batch), TEXTS):
                 part, rows = batch.slice(start, TEXTS), []
@@ -276,11 +279,12 @@ def _open_pairs(rows: pd.DataFrame, similarity: tuple[int, int]) -> pd.DataFrame
     ids, labels, part = (rows[c].to_numpy() for c in ("class", "label", "part"))
     profiles = as_profiles(rows["profile"])
     sizes = profiles.sum(axis=1)
-    prefixes = [set(t) for t in rows["tokens"]]
+    tokens = rows["tokens"].to_numpy()
     behind = least_overlap(sizes, similarity) - 1  # n-grams behind the prefix
     one, two = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for (_, row, column), tile in rows.groupby(["hub", "row_tile", "column_tile"]).indices.items():
         mates = tile[part[tile] == column]
+        prefixes = {i: set(tokens[i]) for i in tile}  # of one tile at a time: a set takes many times the room of its array
         for i in tile[part[tile] == row]:
             others = mates[(labels[mates] != labels[i]) & ((ids[mates] > ids[i]) | (row != column))]
             if len(others):

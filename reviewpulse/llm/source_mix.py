@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +77,11 @@ def _order_key(docs: DataFrame, seed: int, id_col: str, text_col: str) -> Column
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]), 1)
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], **columns: pa.DataType) -> DataFrame:
+    """``rows`` as part of the plan. As a list, they would start a second set of Python processes on the executors."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns)))
+
+
 def _placed(docs: DataFrame, weights: tuple[float, ...], max_repeats: float, seed: int, id_col: str, text_col: str,
             source_col: str) -> tuple[DataFrame, DataFrame, list[tuple]]:
     """All rows with their sizes and targets; those that can be taken, with the word of their source's stream
@@ -89,8 +95,8 @@ def _placed(docs: DataFrame, weights: tuple[float, ...], max_repeats: float, see
     targets = target_sizes(sizes, weights, max_repeats)
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     sources = [(i, s, sizes[s], float(targets[s]), round(targets[s])) for i, s in enumerate(names)]
-    listed = F.broadcast(docs.sparkSession.createDataFrame(
-        sources, "source_no int, source string, source_size long, target double, words long"))
+    listed = F.broadcast(_small_table(docs.sparkSession, sources, source_no=pa.int32(), source=pa.string(),
+                                      source_size=pa.int64(), target=pa.float64(), words=pa.int64()))
     sized = rows.join(listed, F.col("of").eqNullSafe(F.col("source"))).drop("of")
 
     # A document's place in its source's stream: the words of earlier buckets and of earlier rows in its own.
@@ -191,8 +197,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
             .collect()}
     plan = [(i, name, words // size, ends[i]["last_key"] if i in ends else -1, ends[i]["taken"] if i in ends else 0,
              i in ends and ends[i]["taken"] < ends[i]["rows"]) for i, name, size, _, words in sources if size]
-    listed = F.broadcast(spark.createDataFrame(
-        plan, "source_no int, source string, passes long, last_key long, taken long, split boolean"))
+    listed = F.broadcast(_small_table(spark, plan, source_no=pa.int32(), source=pa.string(), passes=pa.int64(),
+                                      last_key=pa.int64(), taken=pa.int64(), split=pa.bool_()))
     row = F.struct(*[docs[c].alias(c) for c in docs.columns]).alias("row")
     rows = (docs.where(word_count(docs[text_col]) > 0)
             .select(row, docs[source_col].cast("string").alias("of"), _order_key(docs, seed, id_col, text_col).alias("key"))

@@ -19,7 +19,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.llm.common import reliable
+from reviewpulse.llm.common import drop_kept, reliable
 
 BUCKETS = 1 << 22
 #: Lengths of the word beginnings that count as terms, so that inflected forms share one.
@@ -70,6 +70,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows_per_class: int = CLAS
     joined = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select("label", "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        drop_kept()
         for batch in batches:
             found = [sorted({b for w in set(_words(t.lower())) for b in word_terms(w)}) for t in batch["text"]]
             yield pd.DataFrame({"label": batch["label"].astype(float), "buckets": found})
@@ -111,6 +112,7 @@ def scorer(model: ToxicityModel) -> Callable[[Column], Column]:
     """A column function: the score of a whole text, from 0 to 1. Null and empty texts get the score of no terms."""
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        drop_kept()
         plain: set[str] = set()  # words without a term of the model
         for batch in batches:
             out = []

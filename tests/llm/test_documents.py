@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from reviewpulse.llm import byte_bpe, exact_dedup, personal_data, shingle_join, source_mix, toxicity
+from reviewpulse.llm import byte_bpe, common, exact_dedup, personal_data, shingle_join, source_mix, toxicity
 
 SCHEMA = "doc_id long, text string, source string, fingerprint string, n_words int"
 
@@ -139,6 +140,25 @@ def test_tokens_equal_tiktoken_and_decode_back(spark):
     assert [np.frombuffer(e, np.int32).tolist() for e in encoded] == [known.encode_ordinary(t) for t in endless]
 
 
+def test_encoders_go_when_their_process_serves_another_operator():
+    ranks = {bytes([b]): b for b in range(256)}
+    batch = pa.record_batch({"doc_id": [1], "text": ["a made-up text"]})
+    encode = byte_bpe._encoding(ranks)
+    list(encode(iter([batch])))
+    first = common._KEPT["encode"][1]
+    list(encode(iter([batch])))
+    assert common._KEPT["encode"][1] is first
+    score = toxicity.scorer(toxicity.ToxicityModel({}, 0.0, np.zeros(0), np.zeros((0, 4)))).func
+    assert [s.tolist() for s in score(iter([pd.Series(["a"])]))] == [[0.5]]
+    assert not common._KEPT
+
+
+def test_sources_are_listed_without_python_processes(spark):
+    listed = source_mix._small_table(spark, [(1, None), (2, "a")], source_no=pa.int32(), source=pa.string())
+    assert "LocalRelation" in listed._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, listed.collect())) == [(1, None), (2, "a")]
+
+
 def test_anchors_find_what_patterns_find():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+){3}",
                 "card": r"[0-9](?:[\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
